@@ -12,6 +12,7 @@ step, which keeps each step's plan short however long the chain of runs.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -36,6 +37,9 @@ STORED_TABLES = [
 ]
 
 
+_COMPLETE = "_complete"
+
+
 class BuildStepError(RuntimeError):
     """A build step failed; the message names the step."""
 
@@ -62,16 +66,24 @@ class Warehouse:
 
     def __post_init__(self):
         self.store = TableStore(self.spark, self.root)
+        self._tables: dict[str, DataFrame] = {}
+        self.timings: dict[str, float] = {}
 
     # -- tables --------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
+        if name not in self._tables:
+            self._tables[name] = self.store.read(name)
+        return self._tables[name]
+
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
+        self._tables[name] = self.store.write(name, df)
+        return self._tables[name]
 
     def processed(self, entity: str) -> DataFrame:
-        return self.store.read(f"processed_{entity}")
+        return self.table(f"processed_{entity}")
 
     def history(self, entity: str) -> DataFrame:
-        return self.store.read(f"history_{entity}")
+        return self.table(f"history_{entity}")
 
     # -- steps ---------------------------------------------------------------------
     def _marker(self, step: str) -> str:
@@ -99,19 +111,31 @@ class Warehouse:
         out.append(("quality_report", self._quality))
         return out
 
-    def build(self, until: str | None = None) -> DataFrame:
-        """Run every step not yet done (up to and including ``until``); return row counts."""
+    def build(self, until: str | None = None) -> DataFrame | None:
+        """Run every step not yet done (up to and including ``until``).
+
+        Returns the row counts of the stored tables once the build is complete."""
+        if self.done(_COMPLETE):
+            return self.row_counts()
         for name, run in self.steps():
             if not self.done(name):
+                started = time.monotonic()
                 try:
                     run()
                 except Exception as exc:
                     raise BuildStepError(f"warehouse build step '{name}' failed: {exc}") from exc
+                self.timings[name] = time.monotonic() - started
                 fs.write_text(self.spark, self._marker(name), f"{dt.datetime.now().isoformat()}\n")
             if until is not None and name == until:
                 return None
+        fs.write_text(self.spark, self._marker(_COMPLETE), f"{dt.datetime.now().isoformat()}\n")
         return self.row_counts()
 
+    def ensure_built(self) -> "Warehouse":
+        if not self.done(_COMPLETE):
+            self.build()
+        return self
+
     def row_counts(self) -> DataFrame:
         parts = [
             self.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -127,17 +151,17 @@ class Warehouse:
     # -- step bodies ---------------------------------------------------------------
     def _clean(self, entity: str) -> None:
         raw = read_raw(self.spark, self.raw_folder, entity)
-        self.store.write(f"processed_{entity}", clean(raw, ENTITIES[entity]))
+        self._write(f"processed_{entity}", clean(raw, ENTITIES[entity]))
 
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
         ent = dimensions.DIMENSION_ENTITIES[entity]
-        history = self.store.read_or_none(f"history_{entity}")
+        history = self.table(f"history_{entity}") if self.store.exists(f"history_{entity}") else None
         if history is not None:
             last = latest_change(history)
             if last is not None and last >= t:
                 return  # this run (or a later one) is already in the history
         new = apply_extract(history, extract, dimensions.natural_key(ent), dimensions.check_columns(ent), t)
-        self.store.write(f"history_{entity}", new)
+        self._write(f"history_{entity}", new)
 
     def _snapshot_customers(self) -> None:
         self._apply("customers", self.processed("customers"), self.config.customer_snapshot_time)
@@ -148,18 +172,18 @@ class Warehouse:
         self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)
 
     def _dimension(self, entity: str) -> None:
-        current = self.store.read_or_none(f"dim_{entity}")
+        current = self.table(f"dim_{entity}") if self.store.exists(f"dim_{entity}") else None
         updated = dimensions.update_dimension(current, self.history(entity), entity)
-        self.store.write(f"dim_{entity}", updated)
+        self._write(f"dim_{entity}", updated)
 
     def _translation(self) -> None:
-        self.store.write(
+        self._write(
             "dim_category_translation",
             dimensions.dim_category_translation(self.processed("product_category_name_translation")),
         )
 
     def _dates(self) -> None:
-        self.store.write(
+        self._write(
             "dim_dates", calendar.dim_dates(self.spark, self.config.calendar_start, self.config.calendar_end)
         )
 
@@ -180,18 +204,18 @@ class Warehouse:
     def _fact(self, fact: str) -> None:
         # The candidate rows are computed once and stored, so the fact merge and the
         # rejects table read them instead of repeating the joins.
-        staged = self.store.write(f"candidates_{fact}", self.candidates(fact))
-        target = self.store.read_or_none(f"fact_{fact}")
+        staged = self._write(f"candidates_{fact}", self.candidates(fact))
+        target = self.table(f"fact_{fact}") if self.store.exists(f"fact_{fact}") else None
         merged = merge_by_key(target, facts.kept(staged, fact), facts.FACT_KEYS[fact])
-        self.store.write(f"fact_{fact}", merged)
+        self._write(f"fact_{fact}", merged)
 
     def _rejects(self) -> None:
-        parts = [facts.rejected(self.store.read(f"candidates_{f}")) for f in facts.FACT_KEYS]
-        self.store.write("fact_rejects", parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        parts = [facts.rejected(self.table(f"candidates_{f}")) for f in facts.FACT_KEYS]
+        self._write("fact_rejects", parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
     def _quality(self) -> None:
         from orderstar.plans import quality
 
         report = quality.quality_report(self.spark, self.raw_folder, processed=self.processed)
         run_time = F.lit(dt.datetime.now()).cast("timestamp_ntz")
-        self.store.write("quality_report", report.withColumn("run_time", run_time))
+        self._write("quality_report", report.withColumn("run_time", run_time))

@@ -97,3 +97,9 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` (scheme and authority added)."""
     fs = _fs(spark, path)
     return str(fs.makeQualified(_path(spark, path)).toString())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
