@@ -46,3 +46,11 @@ def merge_by_key(target: DataFrame | None, source: DataFrame, key: str | Sequenc
     src = src.select(*target.columns)
     kept = target.join(src.select(*keys), keys, "left_anti")
     return kept.unionByName(src)
+
+
+def upsert_table(store, table: str, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Merge ``source`` into the stored ``table`` by key and store the result as the table's
+    next version; a missing table is created from the source.  The previous version stays
+    readable until the new one is committed."""
+    target = store.read_or_none(table)
+    return store.write(table, merge_by_key(target, source, key))

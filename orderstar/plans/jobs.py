@@ -414,3 +414,77 @@ def approx_distinct_buyers(spark, folder):
 def approx_heavy_sellers(spark, folder):
     wh, lines = _star(spark, folder)
     return measures.approx_heavy_sellers(lines, wh.table("dim_sellers"))
+
+
+# -- models -----------------------------------------------------------------------------------------
+def predict_delivery_days(spark, folder):
+    from orderstar.plans import models
+
+    wh, lines = _star(spark, folder)
+    path = new_run_folder(spark, "delivery_days_model")
+    return models.predict_delivery_days(
+        lines, wh.table("dim_products"), wh.table("dim_customers"), wh.table("dim_sellers"), path
+    )
+
+
+def predict_review_score(spark, folder):
+    """Score later reviews for a low rating; the model and the scored rows are stored."""
+    from orderstar.plans import models
+    from orderstar.sources.store import TableStore
+
+    wh, lines = _star(spark, folder)
+    root = new_run_folder(spark, "low_review_model")
+    scores = models.predict_low_review(
+        wh.table("fact_order_reviews"), lines, wh.table("dim_products"), wh.table("dim_customers"),
+        wh.table("dim_sellers"), f"{root}/model",
+    )
+    return TableStore(spark, root).write("scores", scores)
+
+
+def segment_customers(spark, folder):
+    from orderstar.plans import models
+
+    wh, lines = _star(spark, folder)
+    return models.segment_customers(lines, wh.table("dim_customers"))
+
+
+# -- streams ----------------------------------------------------------------------------------------
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_folder(spark, job)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_land_orders(spark, folder):
+    from orderstar.streaming.exports import land_orders
+
+    out, ckpt = _stream_folders(spark, "stream_land_orders")
+    return land_orders(spark, table_path(folder, RAW_TABLES["orders"]), out, ckpt)
+
+
+def stream_order_status_latest(spark, folder):
+    from orderstar.streaming.exports import latest_order_rows
+
+    out, ckpt = _stream_folders(spark, "stream_order_status_latest")
+    return latest_order_rows(spark, table_path(folder, RAW_TABLES["orders"]), out, ckpt)
+
+
+def stream_daily_revenue(spark, folder):
+    from orderstar.streaming.exports import daily_revenue
+
+    out, ckpt = _stream_folders(spark, "stream_daily_revenue")
+    orders = clean(read_raw(spark, folder, "orders"), ENTITIES["orders"])
+    return daily_revenue(spark, table_path(folder, RAW_TABLES["order_items"]), orders, out, ckpt)
+
+
+def stream_review_dedup(spark, folder):
+    from orderstar.streaming.exports import current_reviews
+
+    out, ckpt = _stream_folders(spark, "stream_review_dedup")
+    return current_reviews(spark, table_path(folder, RAW_TABLES["order_reviews"]), out, ckpt)
+
+
+def stream_hourly_orders_watermark(spark, folder, lateness: str = "6 hours"):
+    from orderstar.streaming.exports import hourly_orders
+
+    out, ckpt = _stream_folders(spark, "stream_hourly_orders_watermark")
+    return hourly_orders(spark, table_path(folder, RAW_TABLES["orders"]), out, ckpt, lateness)

@@ -40,8 +40,11 @@ CSV_OPTIONS = {
 
 
 def csv_files(spark: SparkSession, path: str) -> list[str]:
-    names = [p for p, _, _ in fs.files_under(spark, path)]
-    return [p for p in names if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
+    """Non-empty, non-hidden files under ``path``."""
+    return [
+        p for p, size, _ in fs.files_under(spark, path)
+        if size > 0 and not p.rsplit("/", 1)[-1].startswith((".", "_"))
+    ]
 
 
 def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:

@@ -15,7 +15,9 @@ from orderstar.sources import fs
 
 
 def storage_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """``<spark.checkpoint.dir>/orderstar``, or below the context's checkpoint folder when
+    that was set with ``SparkContext.setCheckpointDir`` instead."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/") + "/orderstar"
