@@ -592,3 +592,335 @@ def approx_heavy_sellers(lines: DataFrame, sellers: DataFrame, support: float =
         F.col("item").alias("seller_id"), F.col("approx_count").cast("bigint").alias("approx_lines"),
         F.col("approx_share").cast("double"),
     )
+
+
+# -- reference SQL -------------------------------------------------------------------------------
+# Independent DuckDB statements over the export tables (registered as views under their
+# names) that state what the report jobs return; the tests compare the jobs with them.
+# Current dimension versions are taken directly from the last extract (products, sellers)
+# or the customer export, and the latest order row by a window ranking, so the statements
+# share no logic with the Spark jobs.
+STAR_LINES_SQL = r"""
+WITH cust AS (
+  SELECT DISTINCT customer_id, customer_unique_id,
+         upper(regexp_replace(customer_state, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS customer_state
+  FROM raw_customers WHERE customer_id IS NOT NULL
+), orders_clean AS (
+  SELECT DISTINCT order_id, customer_id,
+         lower(regexp_replace(order_status, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS order_status,
+         order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+         order_delivered_customer_date, order_estimated_delivery_date
+  FROM raw_orders
+), ord AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+      order_delivered_customer_date DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
+      order_approved_at DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
+      order_estimated_delivery_date DESC NULLS LAST, order_status DESC NULLS LAST,
+      customer_id DESC NULLS LAST) AS rn
+    FROM orders_clean WHERE order_id IS NOT NULL) WHERE rn = 1
+), products_now AS (
+  SELECT DISTINCT product_id,
+         regexp_replace(product_category_name, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS product_category_name
+  FROM product_extracts
+  WHERE extracted_at = (SELECT max(extracted_at) FROM product_extracts) AND product_id IS NOT NULL
+), sellers_now AS (
+  SELECT DISTINCT seller_id, upper(regexp_replace(seller_state, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS seller_state
+  FROM seller_extracts
+  WHERE extracted_at = (SELECT max(extracted_at) FROM seller_extracts) AND seller_id IS NOT NULL
+), names AS (
+  SELECT product_category_name, min(product_category_name_english) AS english FROM (
+    SELECT DISTINCT regexp_replace(product_category_name, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS product_category_name,
+           regexp_replace(product_category_name_english, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS product_category_name_english
+    FROM raw_category_translation) WHERE product_category_name IS NOT NULL GROUP BY 1
+), items AS (
+  SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value
+  FROM raw_order_items
+), lines AS (
+  SELECT i.order_id, i.order_item_id, i.price, i.freight_value,
+         CAST(i.shipping_limit_date AS DATE) AS shipping_limit_date, o.order_status,
+         CAST(o.order_purchase_timestamp AS DATE) AS order_purchase_date,
+         CAST(o.order_delivered_carrier_date AS DATE) AS delivered_carrier_date,
+         CAST(o.order_delivered_customer_date AS DATE) AS delivered_customer_date,
+         CAST(o.order_estimated_delivery_date AS DATE) AS estimated_delivery_date,
+         c.customer_id, c.customer_unique_id, c.customer_state, i.product_id, p.product_category_name,
+         coalesce(n.english, p.product_category_name, 'unknown') AS label, i.seller_id, s.seller_state
+  FROM items i JOIN ord o ON i.order_id = o.order_id
+  JOIN cust c ON o.customer_id = c.customer_id
+  JOIN products_now p ON i.product_id = p.product_id
+  JOIN sellers_now s ON i.seller_id = s.seller_id
+  LEFT JOIN names n ON p.product_category_name = n.product_category_name
+  WHERE i.order_item_id IS NOT NULL
+), order_rows AS (
+  SELECT order_id, max(order_purchase_date) AS p, max(delivered_customer_date) AS d,
+         max(estimated_delivery_date) AS e, max(customer_state) AS customer_state,
+         max(customer_unique_id) AS person
+  FROM lines GROUP BY order_id
+), reviews_fact AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.review_id ORDER BY r.review_answer_timestamp DESC NULLS LAST,
+        r.order_id ASC NULLS FIRST, r.review_score DESC NULLS LAST, r.review_comment_title DESC NULLS LAST,
+        r.review_comment_message DESC NULLS LAST, r.review_creation_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT review_id, order_id, review_score,
+            regexp_replace(review_comment_title, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS review_comment_title,
+            regexp_replace(review_comment_message, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS review_comment_message,
+            review_creation_date, review_answer_timestamp FROM raw_order_reviews) r
+    JOIN ord o ON r.order_id = o.order_id JOIN cust c ON o.customer_id = c.customer_id
+    WHERE r.review_id IS NOT NULL) WHERE rn = 1
+), payments_fact AS (
+  SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
+         CAST(o.order_purchase_timestamp AS DATE) AS order_purchase_date
+  FROM (SELECT DISTINCT order_id, payment_sequential,
+          lower(regexp_replace(payment_type, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS payment_type,
+          payment_installments, payment_value FROM raw_order_payments) p
+  JOIN ord o ON p.order_id = o.order_id JOIN cust c ON o.customer_id = c.customer_id
+  WHERE p.payment_sequential IS NOT NULL
+)
+"""
+
+_MONEY = "CAST(sum(CAST(coalesce({0}, 0) AS DECIMAL(18,2))) AS DOUBLE)"
+
+TOTAL_ORDERS_SQL = STAR_LINES_SQL + "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders FROM lines"
+
+TOTAL_REVENUE_SQL = STAR_LINES_SQL + f"""
+SELECT {_MONEY.format('price')} AS revenue,
+       CAST(sum(CAST(coalesce(price, 0) AS DECIMAL(18,2)) + CAST(coalesce(freight_value, 0) AS DECIMAL(18,2)))
+            AS DOUBLE) AS revenue_with_freight
+FROM lines"""
+
+AVERAGE_ORDER_VALUE_SQL = STAR_LINES_SQL + f"""
+SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders, {_MONEY.format('price')} AS revenue,
+       {_MONEY.format('price')} / NULLIF(count(DISTINCT order_id), 0) AS average_order_value
+FROM lines"""
+
+ORDERS_PER_CUSTOMER_SQL = STAR_LINES_SQL + """
+SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS buying_persons,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS buying_accounts,
+       CAST(count(*) AS BIGINT) AS total_lines,
+       count(DISTINCT order_id) / NULLIF(count(DISTINCT customer_unique_id), 0) AS orders_per_person,
+       count(DISTINCT order_id) / NULLIF(count(DISTINCT customer_id), 0) AS orders_per_account,
+       count(*) / NULLIF(count(DISTINCT customer_unique_id), 0) AS lines_per_person
+FROM lines"""
+
+MONTHLY_DELIVERY_TIME_SQL = STAR_LINES_SQL + """
+SELECT CAST(date_trunc('month', p) AS DATE) AS purchase_month, CAST(count(*) AS BIGINT) AS delivered_orders,
+       avg(date_diff('day', p, d)) AS mean_delivery_days
+FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+TOP_CATEGORIES_SQL = STAR_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, label) AS INTEGER) AS rank, label, CAST(rev AS DOUBLE) AS revenue
+FROM (SELECT label, sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev FROM lines GROUP BY label)
+ORDER BY rev DESC, label LIMIT 10"""
+
+REVENUE_YTD_SQL = STAR_LINES_SQL + """
+SELECT day, CAST(rev AS DOUBLE) AS daily_revenue,
+       CAST(sum(rev) OVER (PARTITION BY year(day) ORDER BY day) AS DOUBLE) AS ytd_revenue
+FROM (SELECT order_purchase_date AS day, sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev
+      FROM lines WHERE order_purchase_date IS NOT NULL GROUP BY 1)"""
+
+DISTINCT_COUNTS_SQL = STAR_LINES_SQL + """
+SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS persons,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products, CAST(count(DISTINCT seller_id) AS BIGINT) AS sellers
+FROM lines GROUP BY 1"""
+
+SLICE_REVENUE_BY_STATE_SQL = STAR_LINES_SQL + f"""
+SELECT customer_state, CAST(year(order_purchase_date) AS INTEGER) AS purchase_year,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS persons,
+       {_MONEY.format('price')} AS revenue,
+       {_MONEY.format('price')} / NULLIF(count(DISTINCT order_id), 0) AS average_order_value
+FROM lines GROUP BY 1, 2"""
+
+OVERVIEW_KPIS_SQL = STAR_LINES_SQL + f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM order_rows) AS total_orders,
+       (SELECT {_MONEY.format('price')} FROM lines) AS revenue,
+       (SELECT {_MONEY.format('price')} FROM lines) / NULLIF((SELECT count(*) FROM order_rows), 0)
+         AS average_order_value,
+       (SELECT count(*) FROM order_rows) / NULLIF((SELECT count(DISTINCT person) FROM order_rows), 0)
+         AS orders_per_person,
+       (SELECT avg(date_diff('day', p, d)) FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL)
+         AS mean_delivery_days,
+       (SELECT count(*) FILTER (WHERE d > e) / NULLIF(count(*), 0) FROM order_rows
+         WHERE p IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL) AS late_share"""
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = STAR_LINES_SQL + """
+SELECT customer_state, CAST(count(*) AS BIGINT) AS delivered_orders,
+       avg(date_diff('day', p, d)) AS mean_delivery_days,
+       CAST(count(*) FILTER (WHERE e IS NOT NULL AND d > e) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE e IS NOT NULL AND d > e) / NULLIF(count(*) FILTER (WHERE e IS NOT NULL), 0)
+         AS late_share
+FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY 1"""
+
+LATE_DELIVERY_RATE_SQL = STAR_LINES_SQL + """
+SELECT CAST(date_trunc('month', p) AS DATE) AS purchase_month, CAST(count(*) AS BIGINT) AS orders_with_estimate,
+       CAST(count(*) FILTER (WHERE d > e) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE d > e) / count(*) AS late_share,
+       avg(date_diff('day', e, d)) FILTER (WHERE d > e) AS mean_days_late
+FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL GROUP BY 1"""
+
+TOP_SELLERS_PER_STATE_SQL = STAR_LINES_SQL + """
+SELECT seller_state, CAST(rank AS INTEGER) AS rank, seller_id, CAST(rev AS DOUBLE) AS revenue FROM (
+  SELECT seller_state, seller_id, rev,
+         row_number() OVER (PARTITION BY seller_state ORDER BY rev DESC, seller_id) AS rank
+  FROM (SELECT seller_state, seller_id, sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev
+        FROM lines GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+SHIPPING_LIMIT_BREACHES_SQL = STAR_LINES_SQL + """
+SELECT seller_id, CAST(count(*) AS BIGINT) AS checked_lines,
+       CAST(count(*) FILTER (WHERE delivered_carrier_date > shipping_limit_date) AS BIGINT) AS breached_lines,
+       count(*) FILTER (WHERE delivered_carrier_date > shipping_limit_date) / count(*) AS breach_share
+FROM lines WHERE shipping_limit_date IS NOT NULL AND delivered_carrier_date IS NOT NULL GROUP BY 1"""
+
+FREIGHT_BY_ROUTE_SQL = STAR_LINES_SQL + f"""
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS lines, avg(freight_value) AS mean_freight,
+       {_MONEY.format('freight_value')} / NULLIF({_MONEY.format('price')}, 0) AS freight_to_price
+FROM lines GROUP BY 1, 2"""
+
+SELLER_REVENUE_GROWTH_SQL = STAR_LINES_SQL + """
+SELECT seller_id, purchase_month, CAST(rev AS DOUBLE) AS revenue,
+       lag(purchase_month) OVER w AS previous_month, CAST(lag(rev) OVER w AS DOUBLE) AS previous_revenue,
+       CAST(rev - lag(rev) OVER w AS DOUBLE) / CAST(NULLIF(lag(rev) OVER w, 0) AS DOUBLE) AS growth
+FROM (SELECT seller_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month,
+             sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev
+      FROM lines WHERE order_purchase_date IS NOT NULL GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY seller_id ORDER BY purchase_month)"""
+
+NEW_VS_RETURNING_REVENUE_SQL = STAR_LINES_SQL + """
+SELECT CAST(date_trunc('month', l.order_purchase_date) AS DATE) AS purchase_month,
+       CAST(count(DISTINCT l.order_id) FILTER (WHERE l.order_purchase_date = f.first_day) AS BIGINT) AS new_orders,
+       CAST(count(DISTINCT l.order_id) FILTER (WHERE l.order_purchase_date <> f.first_day) AS BIGINT)
+         AS returning_orders,
+       CAST(coalesce(sum(CAST(coalesce(price, 0) AS DECIMAL(18,2)))
+            FILTER (WHERE l.order_purchase_date = f.first_day), 0) AS DOUBLE) AS new_revenue,
+       CAST(coalesce(sum(CAST(coalesce(price, 0) AS DECIMAL(18,2)))
+            FILTER (WHERE l.order_purchase_date <> f.first_day), 0) AS DOUBLE) AS returning_revenue
+FROM lines l JOIN (SELECT customer_unique_id, min(order_purchase_date) AS first_day FROM lines
+                   WHERE customer_unique_id IS NOT NULL AND order_purchase_date IS NOT NULL GROUP BY 1) f
+  ON l.customer_unique_id = f.customer_unique_id
+WHERE l.order_purchase_date IS NOT NULL GROUP BY 1"""
+
+CUSTOMER_RFM_SQL = STAR_LINES_SQL + f"""
+SELECT customer_unique_id, max(order_purchase_date) AS last_purchase_date,
+       CAST(date_diff('day', max(order_purchase_date), DATE '2019-09-01') AS INTEGER) AS recency_days,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS frequency, {_MONEY.format('price')} AS monetary
+FROM lines WHERE customer_unique_id IS NOT NULL GROUP BY 1"""
+
+REPEAT_PURCHASE_COHORTS_SQL = STAR_LINES_SQL + """
+, active AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS month
+             FROM lines WHERE customer_unique_id IS NOT NULL AND order_purchase_date IS NOT NULL)
+, cohort AS (SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY 1)
+, sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS month_offset,
+       CAST(count(*) AS BIGINT) AS active_persons, CAST(max(s.cohort_size) AS BIGINT) AS cohort_size
+FROM active a JOIN cohort c USING (customer_unique_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2"""
+
+DELIVERY_PERCENTILES_SQL = STAR_LINES_SQL + """
+, days AS (SELECT CAST(date_trunc('quarter', p) AS DATE) AS q, date_diff('day', p, d) AS x
+           FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL)
+, ranked AS (SELECT q, x, count(*) OVER (PARTITION BY q) AS n,
+                    count(*) OVER (PARTITION BY q ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le
+             FROM days)
+SELECT q AS purchase_quarter, CAST(max(n) AS BIGINT) AS delivered_orders,
+       CAST(min(x) FILTER (WHERE le * 2 >= n) AS INTEGER) AS median_days,
+       CAST(min(x) FILTER (WHERE le * 10 >= n * 9) AS INTEGER) AS p90_days
+FROM ranked GROUP BY q"""
+
+CATEGORY_MONTHLY_RANK_SQL = STAR_LINES_SQL + """
+SELECT purchase_month, CAST(rank AS INTEGER) AS rank, label, CAST(rev AS DOUBLE) AS revenue,
+       CAST(rev AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS month_share
+FROM (SELECT *, row_number() OVER (PARTITION BY purchase_month ORDER BY rev DESC, label) AS rank,
+             sum(rev) OVER (PARTITION BY purchase_month) AS total
+      FROM (SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month, label,
+                   sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev
+            FROM lines WHERE order_purchase_date IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3"""
+
+REVENUE_MOVING_AVERAGE_SQL = STAR_LINES_SQL + """
+, daily AS (SELECT order_purchase_date AS day, sum(CAST(coalesce(price, 0) AS DECIMAL(18,2))) AS rev
+            FROM lines WHERE order_purchase_date IS NOT NULL GROUP BY 1)
+, span AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily)
+SELECT s.day, CAST(coalesce(d.rev, 0) AS DOUBLE) AS daily_revenue,
+       avg(CAST(coalesce(d.rev, 0) AS DOUBLE)) OVER (ORDER BY s.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS trailing_7d_mean
+FROM span s LEFT JOIN daily d ON s.day = d.day"""
+
+CATEGORY_PAIRS_SQL = STAR_LINES_SQL + """
+, ol AS (SELECT DISTINCT order_id, label FROM lines)
+SELECT a.label AS label_a, b.label AS label_b, CAST(count(*) AS BIGINT) AS orders,
+       count(*) / (SELECT count(DISTINCT order_id) FROM lines) AS support
+FROM ol a JOIN ol b ON a.order_id = b.order_id AND a.label < b.label GROUP BY 1, 2"""
+
+SELLER_SCORECARD_SQL = STAR_LINES_SQL + f"""
+, so AS (SELECT DISTINCT seller_id, order_id FROM lines)
+, scores AS (SELECT so.seller_id, avg(r.review_score) AS mean_review_score
+             FROM so JOIN reviews_fact r ON so.order_id = r.order_id GROUP BY 1)
+, late AS (SELECT so.seller_id, count(*) FILTER (WHERE o.d > o.e) / count(*) AS late_share
+           FROM so JOIN order_rows o ON so.order_id = o.order_id
+           WHERE o.p IS NOT NULL AND o.d IS NOT NULL AND o.e IS NOT NULL GROUP BY 1)
+SELECT b.seller_id, b.orders, b.lines, b.revenue, b.freight, s.mean_review_score, l.late_share
+FROM (SELECT seller_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+             {_MONEY.format('price')} AS revenue, {_MONEY.format('freight_value')} AS freight
+      FROM lines GROUP BY 1) b
+LEFT JOIN scores s ON b.seller_id = s.seller_id LEFT JOIN late l ON b.seller_id = l.seller_id"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = STAR_LINES_SQL + """
+, ol AS (SELECT DISTINCT order_id, label FROM lines)
+SELECT ol.label, CAST(count(*) AS BIGINT) AS reviews, avg(r.review_score) AS mean_score,
+       count(*) FILTER (WHERE r.review_score <= 2) / count(*) AS low_share
+FROM reviews_fact r JOIN ol ON r.order_id = ol.order_id WHERE r.review_score IS NOT NULL GROUP BY 1"""
+
+PAYMENT_MIX_MONTHLY_SQL = STAR_LINES_SQL + """
+SELECT purchase_month, payment_type, payments, CAST(v AS DOUBLE) AS total_value,
+       CAST(v AS DOUBLE) / NULLIF(CAST(sum(v) OVER (PARTITION BY purchase_month) AS DOUBLE), 0) AS value_share
+FROM (SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month, payment_type,
+             CAST(count(*) AS BIGINT) AS payments, sum(CAST(coalesce(payment_value, 0) AS DECIMAL(18,2))) AS v
+      FROM payments_fact GROUP BY 1, 2)"""
+
+INSTALLMENT_PROFILE_SQL = STAR_LINES_SQL + f"""
+SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS payments,
+       {_MONEY.format('payment_value')} AS total_value, avg(payment_value) AS mean_value
+FROM payments_fact GROUP BY 1, 2"""
+
+# Reports over the processed (cleaned) layer.
+CANCELLATION_RATE_SQL = STAR_LINES_SQL + """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS BIGINT) AS canceled_orders,
+       count(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) / count(*) AS cancel_share
+FROM ord WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""
+
+ORDER_STATUS_FUNNEL_SQL = STAR_LINES_SQL + """
+SELECT order_status, CAST(count(*) AS BIGINT) AS orders, count(*) / (SELECT count(*) FROM ord) AS share
+FROM ord GROUP BY 1"""
+
+PAYMENT_RECONCILIATION_SQL = r"""
+WITH i AS (
+  SELECT order_id, sum(CAST(coalesce(price, 0) AS DECIMAL(18,2)) + CAST(coalesce(freight_value, 0) AS DECIMAL(18,2))) AS t
+  FROM (SELECT DISTINCT * FROM raw_order_items) WHERE order_id IS NOT NULL GROUP BY 1
+), p AS (
+  SELECT order_id, sum(CAST(coalesce(payment_value, 0) AS DECIMAL(18,2))) AS t
+  FROM (SELECT DISTINCT order_id, payment_sequential,
+          lower(regexp_replace(payment_type, '^\p{Zs}+|\p{Zs}+$', '', 'g')), payment_installments, payment_value
+        FROM raw_order_payments) x
+  WHERE order_id IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(i.order_id, p.order_id) AS order_id, CAST(i.t AS DOUBLE) AS items_total,
+       CAST(p.t AS DOUBLE) AS paid_total, CAST(p.t - i.t AS DOUBLE) AS difference
+FROM i FULL OUTER JOIN p ON i.order_id = p.order_id
+WHERE i.t IS NULL OR p.t IS NULL OR abs(p.t - i.t) > 0.01"""
+
+REVIEW_RESPONSE_TIME_SQL = r"""
+SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS creation_month,
+       CAST(count(*) AS BIGINT) AS reviews, CAST(count(review_answer_timestamp) AS BIGINT) AS answered,
+       avg(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS mean_response_hours,
+       max(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS max_response_hours
+FROM (SELECT DISTINCT review_id, order_id, review_score,
+        regexp_replace(review_comment_title, '^\p{Zs}+|\p{Zs}+$', '', 'g'),
+        regexp_replace(review_comment_message, '^\p{Zs}+|\p{Zs}+$', '', 'g'),
+        review_creation_date, review_answer_timestamp FROM raw_order_reviews)
+WHERE review_creation_date IS NOT NULL GROUP BY 1"""
