@@ -5,13 +5,17 @@ import math
 import duckdb
 import pytest
 
-from orderstar.plans import jobs, measures
+from orderstar.plans import dimensions, jobs, measures
 
 TABLES = [
     "raw_customers", "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
     "raw_products", "raw_sellers", "raw_category_translation", "product_extracts", "seller_extracts",
 ]
-REPORTS = sorted(k[:-4].lower() for k in dir(measures) if k.endswith("_SQL") and k != "STAR_LINES_SQL")
+REPORTS = sorted(
+    [(measures, k) for k in dir(measures) if k.endswith("_SQL") and k != "STAR_LINES_SQL"]
+    + [(dimensions, k) for k in dir(dimensions) if k.endswith("_SQL") and not k.startswith("_")],
+    key=lambda p: p[1],
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +32,10 @@ def _close(a, b):
     return a == b
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
-    want = sorted(duck.execute(getattr(measures, name.upper() + "_SQL")).fetchall(), key=repr)
+@pytest.mark.parametrize("module,constant", REPORTS, ids=[k for _, k in REPORTS])
+def test_job_matches_reference_sql(spark, data_dir, duck, module, constant):
+    name = constant[:-4].lower()
+    want = sorted(duck.execute(getattr(module, constant)).fetchall(), key=repr)
     got = sorted((tuple(r) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.001").collect()), key=repr)
     assert len(want) == len(got)
     for w, g in zip(want, got):
