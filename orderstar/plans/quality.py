@@ -219,13 +219,22 @@ def quality_report(
     )
     null_parts = []
     for name, entity in ENTITIES.items():
-        df = processed(name)
-        for k in entity.key:
-            null_parts.append(
-                df.agg(F.count_if(F.col(k).isNull()).cast("bigint").alias("violations")).select(
-                    F.lit("not_null").alias("check_name"), F.lit(f"{name}.{k}").alias("subject"), "violations"
-                )
+        # One scan per entity counts the NULLs of all its key columns.
+        counts = processed(name).agg(
+            *[F.count_if(F.col(k).isNull()).cast("bigint").alias(f"_n{i}") for i, k in enumerate(entity.key)]
+        )
+        null_parts.append(
+            counts.select(
+                F.inline(F.array(*[
+                    F.struct(
+                        F.lit("not_null").alias("check_name"),
+                        F.lit(f"{name}.{k}").alias("subject"),
+                        F.col(f"_n{i}").alias("violations"),
+                    )
+                    for i, k in enumerate(entity.key)
+                ]))
             )
+        )
     rel = check_relationships(processed).select(
         F.lit("relationships").alias("check_name"),
         F.concat(F.col("child"), F.lit("->"), F.col("parent")).alias("subject"),
