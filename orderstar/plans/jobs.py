@@ -43,8 +43,12 @@ def warehouse_for(spark: SparkSession, folder: str, config: WarehouseConfig | No
 
 # -- build entry points ----------------------------------------------------------------------
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the whole star schema from scratch in a fresh folder; rows per stored table."""
-    return Warehouse(spark, folder, new_run_folder(spark, "warehouse_build")).build()
+    """Build the whole star schema for the current input files; rows per stored table.
+
+    The warehouse is keyed by the inputs' fingerprint: a repeated call with unchanged
+    inputs finds the build complete and only reports its row counts, and a call after an
+    interrupted build finishes it."""
+    return warehouse_for(spark, folder).row_counts()
 
 
 def resume_interrupted_build(spark: SparkSession, folder: str, stop_after: str = "dim_sellers") -> DataFrame:
