@@ -130,6 +130,14 @@ def union_exports(spark: SparkSession, folder: str) -> DataFrame:
     return current.unionByName(extracts)
 
 
+# Reference SQL: the seller export stacked on all seller extracts, uncleaned.
+UNION_EXPORTS_SQL = (
+    "SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state, 'export' AS source FROM raw_sellers "
+    "UNION ALL SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state, "
+    "strftime(extracted_at, '%Y-%m-%d') FROM seller_extracts"
+)
+
+
 def filter_order_status(spark: SparkSession, folder: str, status: str = "canceled") -> DataFrame:
     return measures.filter_order_status(warehouse_for(spark, folder).processed("orders"), status)
 

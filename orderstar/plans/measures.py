@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import MONEY, money, money_sum, ratio
+from orderstar.operators.clean import CLEAN_ORDERS_SQL as _CLEAN_ORDERS_SQL
 from orderstar.operators.ranking import latest_orders
 from orderstar.plans.dimensions import category_labels, label_column
 
@@ -924,3 +925,7 @@ FROM (SELECT DISTINCT review_id, order_id, review_score,
         regexp_replace(review_comment_message, '^\p{Zs}+|\p{Zs}+$', '', 'g'),
         review_creation_date, review_answer_timestamp FROM raw_order_reviews)
 WHERE review_creation_date IS NOT NULL GROUP BY 1"""
+
+# Cleaned orders with one status, here 'canceled'.
+
+FILTER_ORDER_STATUS_SQL = "SELECT * FROM (" + _CLEAN_ORDERS_SQL + ") WHERE order_status = 'canceled'"

@@ -5,6 +5,7 @@ import math
 import duckdb
 import pytest
 
+from orderstar.operators import clean
 from orderstar.plans import dimensions, jobs, measures
 
 TABLES = [
@@ -12,8 +13,10 @@ TABLES = [
     "raw_products", "raw_sellers", "raw_category_translation", "product_extracts", "seller_extracts",
 ]
 REPORTS = sorted(
-    [(measures, k) for k in dir(measures) if k.endswith("_SQL") and k != "STAR_LINES_SQL"]
-    + [(dimensions, k) for k in dir(dimensions) if k.endswith("_SQL") and not k.startswith("_")],
+    [(measures, k) for k in dir(measures) if k.endswith("_SQL") and k != "STAR_LINES_SQL" and not k.startswith("_")]
+    + [(dimensions, k) for k in dir(dimensions) if k.endswith("_SQL") and not k.startswith("_")]
+    + [(clean, k) for k in dir(clean) if k.endswith("_SQL")]
+    + [(jobs, "UNION_EXPORTS_SQL")],
     key=lambda p: p[1],
 )
 
