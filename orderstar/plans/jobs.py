@@ -395,6 +395,11 @@ def order_summary(spark, folder):
     )
 
 
+def seller_delivery_sla(spark, folder):
+    wh, lines = _star(spark, folder)
+    return measures.seller_delivery_sla(lines, wh.table("dim_sellers"))
+
+
 def seller_revenue_growth(spark, folder):
     wh, lines = _star(spark, folder)
     return measures.seller_revenue_growth(lines, wh.table("dim_sellers"))

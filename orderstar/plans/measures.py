@@ -447,6 +447,48 @@ def shipping_limit_breaches(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     return a.select("*", ratio(F.col("breached_lines"), F.col("checked_lines")).alias("breach_share"))
 
 
+def seller_delivery_sla(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines handed to the carrier after the shipping limit and
+    orders delivered after the estimate, to rank sellers for logistics follow-up.
+
+    Two aggregations: first one row per (seller, month, order) carrying the order's line
+    counts and lateness flags, then one row per (seller, month).  Both combine map-side, so a
+    seller holding a large share of lines is summed in many tasks, never in one; an order with
+    many lines from the same seller counts once in the order figures.
+    """
+    checked = F.col("shipping_limit_date").isNotNull() & F.col("delivered_carrier_date").isNotNull()
+    breached = checked & (F.col("delivered_carrier_date") > F.col("shipping_limit_date"))
+    with_estimate = (
+        F.col("order_purchase_date").isNotNull()
+        & F.col("delivered_customer_date").isNotNull()
+        & F.col("estimated_delivery_date").isNotNull()
+    )
+    late = with_estimate & (F.col("delivered_customer_date") > F.col("estimated_delivery_date"))
+    per_order = with_seller(lines, sellers).groupBy(
+        "seller_id", _month("order_purchase_date").alias("purchase_month"), "order_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(checked).alias("_checked"),
+        F.count_if(breached).alias("_breached"),
+        F.bool_or(with_estimate).alias("_with_estimate"),
+        F.bool_or(late).alias("_late"),
+    )
+    a = per_order.groupBy("seller_id", "purchase_month").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_checked").cast("bigint").alias("checked_lines"),
+        F.sum("_breached").cast("bigint").alias("breached_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count_if("_with_estimate").cast("bigint").alias("orders_with_estimate"),
+        F.count_if("_late").cast("bigint").alias("late_orders"),
+    )
+    return a.select(
+        "seller_id", "purchase_month", "lines", "checked_lines", "breached_lines",
+        ratio(F.col("breached_lines"), F.col("checked_lines")).alias("breach_share"),
+        "orders", "orders_with_estimate", "late_orders",
+        ratio(F.col("late_orders"), F.col("orders_with_estimate")).alias("late_share"),
+    )
+
+
 def seller_revenue_growth(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     s = with_seller(lines.where(F.col("order_purchase_date").isNotNull()), sellers)
     m = s.groupBy("seller_id", _month("order_purchase_date").alias("purchase_month")).agg(
@@ -776,6 +818,24 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS checked_lines,
        count(*) FILTER (WHERE delivered_carrier_date > shipping_limit_date) / count(*) AS breach_share
 FROM lines WHERE shipping_limit_date IS NOT NULL AND delivered_carrier_date IS NOT NULL GROUP BY 1"""
 
+SELLER_DELIVERY_SLA_SQL = STAR_LINES_SQL + """
+, so AS (
+  SELECT seller_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month, order_id,
+         count(*) AS n,
+         count(*) FILTER (WHERE shipping_limit_date IS NOT NULL AND delivered_carrier_date IS NOT NULL) AS c,
+         count(*) FILTER (WHERE delivered_carrier_date > shipping_limit_date) AS b,
+         bool_or(order_purchase_date IS NOT NULL AND delivered_customer_date IS NOT NULL
+                 AND estimated_delivery_date IS NOT NULL) AS est,
+         bool_or(order_purchase_date IS NOT NULL AND delivered_customer_date > estimated_delivery_date) AS late
+  FROM lines GROUP BY 1, 2, 3)
+SELECT seller_id, purchase_month, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(c) AS BIGINT) AS checked_lines,
+       CAST(sum(b) AS BIGINT) AS breached_lines, CASE WHEN sum(c) > 0 THEN sum(b) / sum(c) END AS breach_share,
+       CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE est) AS BIGINT) AS orders_with_estimate,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders,
+       CASE WHEN count(*) FILTER (WHERE est) > 0
+            THEN count(*) FILTER (WHERE late) / count(*) FILTER (WHERE est) END AS late_share
+FROM so GROUP BY 1, 2"""
+
 FREIGHT_BY_ROUTE_SQL = STAR_LINES_SQL + f"""
 SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS lines, avg(freight_value) AS mean_freight,
        {_MONEY.format('freight_value')} / NULLIF({_MONEY.format('price')}, 0) AS freight_to_price

@@ -77,3 +77,32 @@ def test_moving_average_fills_missing_days(spark):
                                "order_id string, price double, order_purchase_date date")
     rows = sorted(measures.revenue_moving_average(df).collect())
     assert [(r.daily_revenue, r.trailing_7d_mean) for r in rows] == [(7.0, 7.0), (0.0, 3.5), (14.0, 7.0)]
+
+
+def test_seller_delivery_sla_counts_lines_and_orders(spark):
+    rows = [
+        # order, seller version, purchase, shipping limit, carrier, delivered, estimate
+        ("A", "s1", d(2018, 1, 3), d(2018, 1, 5), d(2018, 1, 6), d(2018, 1, 9), d(2018, 1, 8)),
+        ("A", "s1", d(2018, 1, 3), d(2018, 1, 5), d(2018, 1, 6), d(2018, 1, 9), d(2018, 1, 8)),
+        ("A", "s2", d(2018, 1, 3), d(2018, 1, 7), d(2018, 1, 6), d(2018, 1, 9), d(2018, 1, 8)),
+        ("B", "s1", d(2018, 1, 20), None, d(2018, 1, 21), d(2018, 1, 25), d(2018, 1, 30)),
+        ("C", "s1", d(2018, 2, 1), d(2018, 2, 2), None, None, d(2018, 2, 9)),
+        ("D", "gone", d(2018, 2, 1), d(2018, 2, 2), d(2018, 2, 3), d(2018, 2, 4), d(2018, 2, 9)),
+    ]
+    lines = spark.createDataFrame(
+        rows, "order_id string, seller_fk string, order_purchase_date date, shipping_limit_date date, "
+              "delivered_carrier_date date, delivered_customer_date date, estimated_delivery_date date")
+    sellers = spark.createDataFrame(
+        [("s1", "x", "SP"), ("s2", "y", "RJ")], "seller_pk string, seller_id string, seller_state string")
+    got = {(r.seller_id, r.purchase_month): r for r in measures.seller_delivery_sla(lines, sellers).collect()}
+    x_jan = got[("x", d(2018, 1, 1))]
+    assert (x_jan.lines, x_jan.checked_lines, x_jan.breached_lines, x_jan.breach_share) == (3, 2, 2, 1.0)
+    assert (x_jan.orders, x_jan.orders_with_estimate, x_jan.late_orders, x_jan.late_share) == (2, 2, 1, 0.5)
+    x_feb = got[("x", d(2018, 2, 1))]
+    assert (x_feb.lines, x_feb.checked_lines, x_feb.breach_share, x_feb.orders_with_estimate, x_feb.late_share) == (
+        1, 0, None, 0, None)
+    y_jan = got[("y", d(2018, 1, 1))]
+    assert (y_jan.breached_lines, y_jan.orders, y_jan.late_orders) == (0, 1, 1)
+    # A line whose seller version is not in the dimension stays, under a NULL seller.
+    assert got[(None, d(2018, 2, 1))].lines == 1
+    assert sum(r.lines for r in got.values()) == len(rows)
