@@ -332,6 +332,11 @@ def installment_profile(spark, folder):
     return measures.installment_profile(warehouse_for(spark, folder).table("fact_order_payments"))
 
 
+def customer_lifetime_value(spark, folder):
+    wh, lines = _star(spark, folder)
+    return measures.customer_lifetime_value(lines, wh.table("dim_customers"))
+
+
 def repeat_purchase_cohorts(spark, folder):
     wh, lines = _star(spark, folder)
     return measures.repeat_purchase_cohorts(lines, wh.table("dim_customers"))

@@ -356,6 +356,39 @@ def repeat_purchase_cohorts(lines: DataFrame, customers: DataFrame) -> DataFrame
     return act.join(sizes, "cohort_month").select("cohort_month", "month_offset", "active_persons", "cohort_size")
 
 
+def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Per person: item revenue in the first 90 and 365 days from the first purchase (day 0
+    is the first purchase day), total revenue, and whether the data reach the end of the
+    365-day window (``as_of``, by default the last purchase day in the data).
+
+    Lines are first reduced to one row per (person, purchase day), so the join with each
+    person's first day and the per-person sums see at most one row per day of a person, however
+    many lines a heavy buyer has; the join and the final aggregation share one partitioning.
+    """
+    p = with_person(lines, customers).where(
+        F.col("customer_unique_id").isNotNull() & F.col("order_purchase_date").isNotNull()
+    )
+    days = p.groupBy("customer_unique_id", "order_purchase_date").agg(
+        F.count_distinct("order_id").alias("_orders"), money_sum(F.col("price")).alias("_rev")
+    )
+    first = days.groupBy("customer_unique_id").agg(F.min("order_purchase_date").alias("first_purchase_date"))
+    offset = F.datediff("order_purchase_date", "first_purchase_date")
+    zero = F.lit(0).cast(MONEY)
+    a = days.join(first, "customer_unique_id").groupBy("customer_unique_id", "first_purchase_date").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.sum(F.when(offset < 90, F.col("_rev")).otherwise(zero)).alias("_r90"),
+        F.sum(F.when(offset < 365, F.col("_rev")).otherwise(zero)).alias("_r365"),
+        F.sum("_rev").alias("_all"),
+    )
+    end = F.lit(as_of) if as_of is not None else F.lit(p.agg(F.max("order_purchase_date")).first()[0])
+    return a.select(
+        "customer_unique_id", _month("first_purchase_date").alias("cohort_month"), "first_purchase_date", "orders",
+        _double(F.col("_r90")).alias("revenue_90d"), _double(F.col("_r365")).alias("revenue_365d"),
+        _double(F.col("_all")).alias("revenue_total"),
+        (F.date_add("first_purchase_date", 364) <= end).alias("complete_365d"),
+    )
+
+
 def new_vs_returning_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     p = with_person(lines, customers).where(
         F.col("customer_unique_id").isNotNull() & F.col("order_purchase_date").isNotNull()
@@ -880,6 +913,18 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEG
 FROM active a JOIN cohort c USING (customer_unique_id) JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY 1, 2"""
 
+CUSTOMER_LIFETIME_VALUE_SQL = STAR_LINES_SQL + f"""
+, pl AS (SELECT customer_unique_id, order_purchase_date AS day, order_id, price FROM lines
+         WHERE customer_unique_id IS NOT NULL AND order_purchase_date IS NOT NULL)
+, firsts AS (SELECT customer_unique_id, min(day) AS first_day FROM pl GROUP BY 1)
+SELECT f.customer_unique_id, CAST(date_trunc('month', f.first_day) AS DATE) AS cohort_month,
+       f.first_day AS first_purchase_date, CAST(count(DISTINCT pl.order_id) AS BIGINT) AS orders,
+       {_MONEY.format("CASE WHEN date_diff('day', f.first_day, pl.day) < 90 THEN price END")} AS revenue_90d,
+       {_MONEY.format("CASE WHEN date_diff('day', f.first_day, pl.day) < 365 THEN price END")} AS revenue_365d,
+       {_MONEY.format('price')} AS revenue_total,
+       f.first_day + INTERVAL 364 DAY <= (SELECT max(day) FROM pl) AS complete_365d
+FROM pl JOIN firsts f USING (customer_unique_id) GROUP BY f.customer_unique_id, f.first_day"""
+
 DELIVERY_PERCENTILES_SQL = STAR_LINES_SQL + """
 , days AS (SELECT CAST(date_trunc('quarter', p) AS DATE) AS q, date_diff('day', p, d) AS x
            FROM order_rows WHERE p IS NOT NULL AND d IS NOT NULL)

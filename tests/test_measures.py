@@ -106,3 +106,30 @@ def test_seller_delivery_sla_counts_lines_and_orders(spark):
     # A line whose seller version is not in the dimension stays, under a NULL seller.
     assert got[(None, d(2018, 2, 1))].lines == 1
     assert sum(r.lines for r in got.values()) == len(rows)
+
+
+def test_customer_lifetime_value_windows(spark):
+    start = d(2018, 1, 10)
+    rows = [
+        # order, customer version, purchase day, price
+        ("A", "pk1", start, 10.0),
+        ("A", "pk1", start, 5.0),
+        ("B", "pk2", start + dt.timedelta(days=89), 20.0),
+        ("C", "pk1", start + dt.timedelta(days=90), 40.0),
+        ("D", "pk2", start + dt.timedelta(days=364), 80.0),
+        ("E", "pk1", start + dt.timedelta(days=365), 160.0),
+        ("F", "pk3", d(2018, 3, 1), 7.0),
+        ("G", "missing", d(2018, 3, 1), 1.0),
+        ("H", "pk3", None, 2.0),
+    ]
+    lines = spark.createDataFrame(rows, "order_id string, customer_fk string, order_purchase_date date, price double")
+    customers = spark.createDataFrame(
+        [("pk1", "c1", "u1", "SP"), ("pk2", "c2", "u1", "SP"), ("pk3", "c3", "u2", "RJ")],
+        "customer_pk string, customer_id string, customer_unique_id string, customer_state string")
+    got = {r.customer_unique_id: r for r in measures.customer_lifetime_value(lines, customers).collect()}
+    assert set(got) == {"u1", "u2"}
+    u1 = got["u1"]
+    assert (u1.cohort_month, u1.first_purchase_date, u1.orders) == (d(2018, 1, 1), start, 5)
+    assert (u1.revenue_90d, u1.revenue_365d, u1.revenue_total, u1.complete_365d) == (35.0, 155.0, 315.0, True)
+    u2 = got["u2"]
+    assert (u2.orders, u2.revenue_90d, u2.revenue_365d, u2.complete_365d) == (1, 7.0, 7.0, False)
