@@ -26,10 +26,13 @@ from pyspark.sql.types import BinaryType
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_PIECES = 400_000
-CACHED_BYTES = 64  # longer pieces are rare and are not kept
+SHORT_PIECE = 64
 STRETCH = 256
 AT_ONCE = 1 << 20
 
+_NO_PAIR = 1 << 40
+_NO_TOKEN = 1 << 30
+
 # Classes of code points.
 OTHER, LETTER, NUMBER, WHITE, SPACE, APOSTROPHE = range(6)
 # Symbols: classes with what follows taken into account.
@@ -59,6 +62,25 @@ def _transitions() -> tuple[np.ndarray, np.ndarray]:
 _NEXT, _BEGINS = _transitions()
 
 
+def _compositions() -> tuple[np.ndarray, np.ndarray]:
+    """The functions that stretches of symbols can have on the state, numbered from the
+    identity: (number after one more symbol, indexed by symbol * count + number; functions)."""
+    symbols = [tuple(f) for f in _NEXT.reshape(9, 8).tolist()]
+    found = {tuple(range(8)): 0}
+    after: list[list[int]] = []
+    for f in (order := list(found)):
+        reached = [tuple(g[x] for x in f) for g in symbols]
+        for h in reached:
+            if h not in found:
+                found[h] = len(found)
+                order.append(h)
+        after.append([found[h] for h in reached])
+    return np.array(after).T.ravel(), np.array(order, np.uint8)
+
+
+_COMPOSED, _FUNCTIONS = _compositions()
+
+
 @lru_cache(maxsize=1)
 def code_point_classes() -> np.ndarray:
     """The class of every code point, as the tokenizer library itself sees letters, numbers
@@ -98,23 +120,23 @@ def piece_starts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lanes = -(-len(symbol) // STRETCH)
     steps = np.full(lanes * STRETCH, S_END, np.uint8)
     steps[: len(symbol)] = symbol
-    steps = np.ascontiguousarray(steps.reshape(lanes, STRETCH).T).astype(np.intp) << 3
-    effect = np.tile(np.arange(8, dtype=np.uint8), (lanes, 1))
-    for step in steps:
-        effect = _NEXT[step[:, None] + effect]
+    steps = np.ascontiguousarray(steps.reshape(lanes, STRETCH).T).astype(np.intp)
+    effect = np.zeros(lanes, np.intp)
+    for step in steps * len(_FUNCTIONS):
+        effect = _COMPOSED[step + effect]
     state = np.zeros(lanes, np.uint8)
     now = CLOSED
-    for lane, f in enumerate(effect.tolist()):
+    for lane, f in enumerate(_FUNCTIONS[effect].tolist()):
         state[lane] = now
         now = f[now]
     begins = np.empty((STRETCH, lanes), bool)
-    for i, step in enumerate(steps):
+    for i, step in enumerate(steps * 8):
         step = step + state
         begins[i], state = _BEGINS[step], _NEXT[step]
     return np.flatnonzero(begins.T.ravel()[: len(symbol)])
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the adjacent pair of lowest rank is joined until none is left.
     A heap of pairs keeps very long pieces near linear."""
     if piece in ranks:
@@ -151,15 +173,64 @@ class BytePairCodec:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(t or b"") for t in self.tokens])
+        joined = [
+            (left << 32 | right, rank)
+            for token, rank in self.ranks.items()
+            for cut in range(1, len(token))
+            if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None
+        ]
+        self.pairs, self.pair_ranks = np.array(sorted(joined), np.int64).reshape(-1, 2).T.copy()
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.cache: dict[bytes, bytes] = {}
-
-    def _merged(self, piece: bytes) -> bytes:
-        ids = np.array(merge(piece, self.ranks), "<u4").tobytes()
-        if len(piece) <= CACHED_BYTES:
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
-            self.cache[piece] = ids
-        return ids
+        self.long: list[bytes] = []
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that two tokens make together, or _NO_PAIR."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.pair_ranks[at], _NO_PAIR)
+
+    def merge(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """(piece, ids) of many pieces of similar length: in every round each piece joins its
+        adjacent pair of lowest rank, until it has none."""
+        width = max(map(len, pieces)) + 1
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+        tokens = np.where(np.arange(width) < sizes[:, None], self.bytes[raw], _NO_TOKEN)
+        pairs = self._rank(tokens[:, :-1], tokens[:, 1:])
+        piece, place = np.arange(len(pieces)), np.arange(width)
+        while len(piece):
+            at = pairs.argmin(1)
+            rows = np.arange(len(piece))
+            lowest = pairs[rows, at]
+            over = lowest == _NO_PAIR
+            if over.any():
+                for i, ids, n in zip(piece[over].tolist(), tokens[over].astype("<u4"), sizes[over].tolist()):
+                    yield pieces[i], ids[:n].tobytes()
+                piece, tokens, pairs, sizes, at, lowest = (x[~over] for x in (piece, tokens, pairs, sizes, at, lowest))
+                rows = np.arange(len(piece))
+            tokens[rows, at] = lowest
+            tokens = np.take_along_axis(tokens, np.minimum(place + (place > at[:, None]), width - 1), 1)
+            pairs = np.take_along_axis(pairs, np.minimum(place[:-1] + (place[:-1] >= at[:, None]), width - 2), 1)
+            sizes = sizes - 1
+            pairs[rows, at] = self._rank(lowest, tokens[rows, at + 1])
+            inner = np.flatnonzero(at)
+            pairs[inner, at[inner] - 1] = self._rank(tokens[inner, at[inner] - 1], lowest[inner])
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Put the ids of all these pieces into the cache; long ones stay for one call only."""
+        for p in self.long:
+            self.cache.pop(p, None)
+        new = sorted((p for p in pieces if p not in self.cache), key=len)
+        if len(self.cache) + len(new) > CACHED_PIECES:
+            self.cache.clear()
+            new = sorted(pieces, key=len)
+        short = [p for p in new if len(p) <= SHORT_PIECE]
+        for i in range(0, len(short), 4096):
+            self.cache.update(self.merge(short[i : i + 4096]))
+        self.long = new[len(short) :]
+        for p in self.long:
+            self.cache[p] = np.array(merge_long(p, self.ranks), "<u4").tobytes()
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -182,10 +253,11 @@ class BytePairCodec:
         places = np.cumsum(1 + (codes > 0x7F).view(np.int8) + (codes > 0x7FF) + (codes > 0xFFFF))
         places = np.concatenate(([0], places))[starts].tolist()
         whole = ("\0".join(texts) + "\0").encode()
-        cached, merged, at = self.cache.get, self._merged, 0
+        pieces = [whole[a:b] for a, b in zip(places, places[1:])]
+        self._learn(set(pieces))
+        at = 0
         for last in np.searchsorted(starts, ends).tolist():  # the piece that is the separator
-            pieces = [whole[a:b] for a, b in zip(places[at:last], places[at + 1 : last + 1])]
-            yield b"".join([cached(p) or merged(p) for p in pieces])
+            yield b"".join(map(self.cache.__getitem__, pieces[at:last]))
             at = last + 1
 
     def offsets(self, ids: bytes) -> np.ndarray:
