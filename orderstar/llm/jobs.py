@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import quality_classifier, quality_rules, simhash, source_mix
+from orderstar.llm import hidden_markov, quality_classifier, quality_rules, simhash, source_mix, vector_links, warc
 from orderstar.llm.byte_bpe import Tokenizer
 from orderstar.llm.tables import stored
+from orderstar.sources import fs
+from orderstar.workspace import new_run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,31 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads once, and report what they hold."""
+    pages = _table(spark, folder, "pages").select("page_id", F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload"))
+    name = lambda i: F.concat(F.lit("urn:x-page:"), i.cast("string"))
+    records = warc.refer_repeats(pages, "page_id", "payload").select(
+        F.coalesce(name(F.col("page_id")), F.lit("urn:x-page:")).alias("record_id"), "uri", "payload",
+        name(F.col("response_id")).alias("refers_to"),
+    )
+    archives = warc.write_archives(records, fs.qualify(spark, new_run_folder(spark, "archives")))
+    number = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as bigint)")
+    return warc.read_archives(archives, keep_payload=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"), "intact",
+    )
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, groups and representatives of embeddings with a cosine of 0.95 or more."""
+    return vector_links.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under word frequencies and under a hidden Markov
+    model, both learnt from six sevenths of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return hidden_markov.score(docs.withColumn("held_out", _fold(F.col("doc_id"), 7) == 2), "held_out")

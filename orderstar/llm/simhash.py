@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from orderstar.llm.components import components
-from orderstar.llm.tables import block_pairs, pairs_in_groups, per_whole_groups, roots, stored
+from orderstar.llm.tables import block_pairs, pairs_to_compare, per_whole_groups, roots, stored
 
 SHINGLE_WORDS = 3
 MAX_DIFFERENT_BITS = 3
@@ -57,16 +57,14 @@ def _linked_fingerprints(table: pa.Table, starts: np.ndarray) -> pa.Table:
     """A spanning set of the links in each group of fingerprints that share a segment."""
     # Turned so that the shared segment comes first and its successors on the ring follow.
     turned = table["turned"].to_numpy().view(np.uint64)
-    block, across = table["block"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
     budgets = [(np.uint64((1 << SEGMENT_BITS * run) - 1), run * MAX_DIFFERENT_BITS // SEGMENTS) for run in range(2, SEGMENTS + 1)]
     kept_a, kept_b = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for a, b in pairs_in_groups(starts, len(turned)):
+    for a, b in pairs_to_compare(table, starts):
         different = turned[a] ^ turned[b]
-        near = ~across[a] | (block[a] != block[b])
         for chain, budget in budgets:
-            a, b, different = a[near], b[near], different[near]
             near = np.bitwise_count(different & chain) <= budget
-        kept_a, kept_b = np.concatenate((kept_a, a[near])), np.concatenate((kept_b, b[near]))
+            a, b, different = a[near], b[near], different[near]
+        kept_a, kept_b = np.concatenate((kept_a, a)), np.concatenate((kept_b, b))
         root = roots(len(turned), kept_a, kept_b)
         kept_a = np.flatnonzero(root != np.arange(len(turned)))
         kept_b = root[kept_a]

@@ -53,6 +53,7 @@ def per_whole_groups(
     work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
     rows_at_once: int = 65536,
+    bytes_at_once: int = 64 << 20,
 ) -> DataFrame:
     """Apply ``work`` to runs of whole groups of ``df``.
 
@@ -74,7 +75,7 @@ def per_whole_groups(
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows < rows_at_once:
+            if rows < rows_at_once and sum(b.nbytes for b in held) < bytes_at_once:
                 continue
             table = pa.Table.from_batches(held).combine_chunks()
             first = starts(table)
@@ -101,6 +102,16 @@ def pairs_in_groups(starts: np.ndarray, rows: int, at_once: int = 1 << 22) -> It
         yield np.repeat(a, n), np.repeat(a, n) + 1 + step
 
 
+def pairs_to_compare(table: pa.Table, starts: np.ndarray, at_once: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of a table dealt by ``block_pairs``, each pair of a bucket in one place only:
+    inside a block, or between the two blocks that meet here."""
+    block = table["block"].to_numpy()
+    across = table["low"].to_numpy() != table["high"].to_numpy()
+    for a, b in pairs_in_groups(starts, len(block), at_once):
+        met = ~across[a] | (block[a] != block[b])
+        yield a[met], b[met]
+
+
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` items the smallest item that the links (a, b) lead to."""
     root = np.arange(n)
