@@ -13,84 +13,111 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.tables import stored
 
 STATES = 8
-ROUNDS = 5
+ROUNDS = 4
 OWN_CLASSES = 16384
 ENDINGS = 1024
 SENT_WORDS = 131072
 WINDOW = 1024  # training sees texts in windows of this many words; scores see whole texts
-TOKENS_AT_ONCE = 1 << 19
-END = b""
+TRAINED_AT_ONCE = 1 << 19  # tokens whose state weights are held
+SCORED_AT_ONCE = 1 << 22
+END = ""
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words in lower case (A-Z only), then the end mark."""
-    return [*(text or b"").lower().split(), END]
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """(words of all texts in lower case, A-Z only; number of words of each text)."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = lists.flatten()
+    real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # white space at an end leaves empty words
+    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return words.filter(pa.array(real)), np.bincount(text[real], minlength=len(lists))
+
+
+def _parts(batches: Iterable[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
 def count_tokens(texts: DataFrame, text: str) -> DataFrame:
     """(token, count) over all rows, summed per task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        seen, ends = [], 0
 
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["token", "count"])
+        def summed() -> pa.Table:
+            table = pa.concat_tables(seen).group_by("token").aggregate([("count", "sum")])
+            return table.rename_columns(["token", "count"])
 
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                seen.update(tokens(t))
-            if len(seen) > 1_000_000:
-                yield flush()
-                seen.clear()
-        yield flush()
+        for part in _parts(batches):
+            found = pc.value_counts(split_words(part.column(0))[0])
+            seen.append(pa.table({"token": found.field("values"), "count": found.field("counts")}))
+            ends += part.num_rows
+            if sum(t.num_rows for t in seen) > 2_000_000:
+                seen = [summed()]
+            if seen[0].num_rows > 1_000_000:
+                yield from summed().to_batches()
+                seen = []
+        seen.append(pa.table({"token": [END], "count": [ends]}))
+        yield from summed().to_batches()
 
-    rows = texts.select(F.col(text).cast("binary")).mapInArrow(run, "token binary, count bigint")
-    return rows.groupBy("token").agg(F.sum("count").alias("count"))
+    rows = texts.select(text).mapInArrow(run, "token string, count bigint")
+    return rows.where("count > 0").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 @dataclass
 class Vocabulary:
     """The frequent words with their counts, and the totals of the classes by ending."""
 
-    counts: dict[bytes, int]
-    own: dict[bytes, int]
+    words: pa.Array  # the frequent words; the next two arrays follow their order
+    counts: np.ndarray
+    classes: np.ndarray
     total: int
     distinct: int
     ending_sizes: np.ndarray  # log10 of words plus kinds of words plus one, per ending
 
-    def word_class(self, word: bytes) -> int:
-        own = self.own.get(word)
-        return OWN_CLASSES + zlib.crc32(word[-3:]) % ENDINGS if own is None else own
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(classes, counts, whether the count was sent) of each word."""
+        places = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+        sent = places >= 0
+        classes, counts = np.append(self.classes, np.int32(0))[places], np.append(self.counts, 0)[places]
+        classes[~sent] = ending_classes(words.filter(pa.array(~sent)))
+        return classes, counts, sent
+
+
+def ending_classes(words: pa.Array) -> np.ndarray:
+    """The classes that words without one of their own share with words of the same ending."""
+    endings = pc.utf8_slice_codeunits(words, -3).dictionary_encode()
+    classes = [OWN_CLASSES + zlib.crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()]
+    return np.array(classes + [0], np.int32)[endings.indices.to_numpy()]
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     """Gathers at most ``SENT_WORDS`` words and ``ENDINGS`` totals from the stored counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = [(bytes(r[0]), r[1]) for r in counts.orderBy(F.desc("count"), "token").limit(SENT_WORDS).collect()]
-    own = {w: i for i, (w, _) in enumerate(frequent[:OWN_CLASSES])}
-    if END not in own:
-        own[END] = OWN_CLASSES - 1
-        own = {w: i for w, i in own.items() if i != own[END] or w == END}
-    vocabulary = Vocabulary(dict(frequent), own, total, distinct, np.zeros(ENDINGS))
+    frequent = counts.orderBy(F.desc("count"), "token").limit(SENT_WORDS).collect()
+    words = pa.array([r[0] for r in frequent], pa.string())
+    classes = np.arange(len(words), dtype=np.int32)
+    classes[OWN_CLASSES - 1 :] = ending_classes(words[OWN_CLASSES - 1 :])
+    classes[pc.equal(words, END).to_numpy(zero_copy_only=False)] = OWN_CLASSES - 1
+    vocabulary = Vocabulary(words, np.array([r[1] for r in frequent], np.int64), classes, total, distinct, np.zeros(ENDINGS))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.zeros(ENDINGS, np.int64)
         for batch in batches:
-            for word, n in zip(batch["token"].to_pylist(), batch["count"].to_pylist()):
-                if (c := vocabulary.word_class(word)) >= OWN_CLASSES:
-                    size[c - OWN_CLASSES] += n + 1
+            of = vocabulary.look_up(batch["token"])[0]
+            shared = of >= OWN_CLASSES
+            np.add.at(size, of[shared] - OWN_CLASSES, batch["count"].to_numpy()[shared] + 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(ENDINGS)), pa.array(size)], ["ending", "size"])
 
     ending = np.ones(ENDINGS)
@@ -108,102 +135,113 @@ def encode(texts: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
     sizes); and rare, the words whose counts are still to be joined."""
     kept = [c for c in texts.columns if c != text]
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    made = "n_tokens bigint, classes array<int>, n_sent bigint, log_sent double, log_inside double, rare array<binary>"
-
-    def one(value: bytes | None, v: Vocabulary) -> tuple:
-        words = tokens(value)
-        classes = np.fromiter(map(v.word_class, words), np.int32, len(words))
-        counts = np.fromiter((v.counts.get(w, 0) for w in words), np.int64, len(words))
-        logs = np.log10(counts + 1.0)
-        inside = classes >= OWN_CLASSES
-        log_inside = logs[inside].sum() - v.ending_sizes[classes[inside] - OWN_CLASSES].sum()
-        rare = [words[i] for i in np.flatnonzero(counts == 0)]
-        return len(words), classes, len(words) - len(rare), logs.sum(), log_inside, rare
+    made = "n_tokens bigint, classes array<int>, n_sent bigint, log_sent double, log_inside double, rare array<string>"
+    names = [*kept, *(c.split()[0] for c in made.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                columns = list(zip(*(one(t, shared.value) for t in part[text].to_pylist())))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in kept), *(pa.array(c, k) for c, k in zip(columns, kinds))], [*kept, *names]
-                )
-
-    names = [c.split()[0] for c in made.split(", ")]
-    kinds = [pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+        v = shared.value
+        (end,), (end_count,), (end_sent,) = v.look_up(pa.array([END]))
+        for part in _parts(batches):
+            words, sizes = split_words(part[text])
+            classes, counts, sent = v.look_up(words)
+            ends = np.cumsum(sizes)
+            text_of = np.repeat(np.arange(len(sizes)), sizes)
+            per_text = lambda values, plus: np.bincount(text_of, values, len(sizes)) + plus
+            logs, inside = np.log10(counts + 1.0), classes >= OWN_CLASSES
+            log_inside = np.where(inside, logs - v.ending_sizes[np.where(inside, classes - OWN_CLASSES, 0)], 0.0)
+            rare_to = np.concatenate(([0], np.cumsum(~sent)))[np.concatenate(([0], ends))]
+            with_ends = pa.array(np.insert(classes, ends, end))
+            yield pa.RecordBatch.from_arrays([
+                *(part[c] for c in kept),
+                pa.array(sizes + 1),
+                pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends + np.arange(1, len(ends) + 1))), pa.int32()), with_ends),
+                pa.array(per_text(sent, int(end_sent)).astype(np.int64)),
+                pa.array(per_text(logs, math.log10(end_count + 1))),
+                pa.array(per_text(log_inside, 0.0)),
+                pa.ListArray.from_arrays(pa.array(rare_to, pa.int32()), words.filter(pa.array(~sent))),
+            ], names)
+
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != text)
-    return texts.withColumn(text, F.col(text).cast("binary")).mapInArrow(run, f"{schema}, {made}")
+    return texts.mapInArrow(run, f"{schema}, {made}")
+
+
+@dataclass
+class Packed:
+    """Sequences, longest first, laid out so that the tokens of one time step are adjacent."""
+
+    classes: np.ndarray
+    begins: np.ndarray  # of each time step
+    going: np.ndarray  # sequences that reach it
+    order: np.ndarray  # the row of each sequence
+    first: np.ndarray  # does the sequence begin a text
 
 
 @dataclass
 class HiddenMarkov:
-    """Start, step and emission probabilities; ``emit`` has a row per class."""
+    """Start, step and emission probabilities; ``emit`` has a column per class."""
 
     start: np.ndarray
     step: np.ndarray
     emit: np.ndarray
 
-    def forward(self, classes: np.ndarray, offsets: np.ndarray, keep: bool = False, start: np.ndarray | None = None):
-        """Scaled forward recursion over many sequences side by side.
-
-        Returns each sequence's natural log likelihood and, with ``keep``, the scaled state
-        weights and scales of every token.  Sequences must come longest first."""
-        lengths = np.diff(offsets)
-        likelihood = np.zeros(len(lengths))
-        weights = np.empty((len(classes), len(self.start))) if keep else None
-        scales = np.empty(len(classes)) if keep else None
-        state = np.tile(self.start, (len(lengths), 1)) if start is None else start
-        for t in range(lengths.max(initial=0)):
-            going = np.searchsorted(-lengths, -t, "left")  # sequences longer than t
-            at = offsets[:going] + t
-            state = (state[:going] @ self.step if t else state[:going]) * self.emit[classes[at]]
-            scale = state.sum(1)
-            state /= scale[:, None]
+    def likelihoods(self, packed: Packed) -> np.ndarray:
+        """Natural log likelihood of each sequence, by the scaled forward recursion over many
+        sequences side by side."""
+        likelihood = np.zeros(len(packed.order))
+        state = np.repeat(self.start[:, None], len(likelihood), 1)
+        for t, (begin, going) in enumerate(zip(packed.begins.tolist(), packed.going.tolist())):
+            state = (self.step.T @ state[:, :going] if t else state) * self.emit[:, packed.classes[begin : begin + going]]
+            scale = state.sum(0)
+            state /= scale
             likelihood[:going] += np.log(scale)
-            if keep:
-                weights[at], scales[at] = state, scale
-        return likelihood, weights, scales
-
-    def expected(self, classes: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, steps and emissions (Baum-Welch) of sequences, longest first.
-
-        Where ``first`` is false a sequence goes on from an earlier window, and may begin in
-        any state as often as texts are in it."""
-        usual = self.emit_share()
-        _, ahead, scales = self.forward(classes, offsets, True, np.where(first[:, None], self.start, usual))
-        lengths = np.diff(offsets)
-        behind = np.ones_like(ahead)
-        later = np.zeros_like(ahead)  # emission and backward weight of the next token
-        for t in range(lengths.max(initial=0) - 2, -1, -1):
-            going = np.searchsorted(-lengths, -(t + 1), "left")
-            at = offsets[:going] + t
-            later[at] = behind[at + 1] * self.emit[classes[at + 1]] / scales[at + 1, None]
-            behind[at] = later[at] @ self.step.T
+        return likelihood
+
+    def expected(self, packed: Packed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, steps and emissions (Baum-Welch).
+
+        A sequence that goes on from an earlier window may begin in any state, as often as
+        texts are in it."""
+        emitted = np.stack([e[packed.classes] for e in self.emit])
+        ahead, later, behind = np.empty_like(emitted), np.zeros_like(emitted), np.ones_like(emitted)
+        state = np.where(packed.first, self.start[:, None], self.usual_share()[:, None])
+        for t, (begin, going) in enumerate(zip(packed.begins.tolist(), packed.going.tolist())):
+            now = slice(begin, begin + going)
+            state = (self.step.T @ state[:, :going] if t else state) * emitted[:, now]
+            scale = state.sum(0)
+            state /= scale
+            ahead[:, now] = state
+            emitted[:, now] /= scale
+        for t in range(len(packed.going) - 2, -1, -1):
+            going, begin, following = packed.going[t + 1], packed.begins[t], packed.begins[t + 1]
+            after = behind[:, following : following + going] * emitted[:, following : following + going]
+            later[:, begin : begin + going] = after  # emission and backward weight of the next token
+            behind[:, begin : begin + going] = self.step @ after
         states = ahead * behind
-        emissions = np.stack([np.bincount(classes, s, len(self.emit)) for s in states.T], 1)
-        return states[offsets[:-1][first]].sum(0), self.step * (ahead.T @ later), emissions
+        emissions = np.stack([np.bincount(packed.classes, s, self.emit.shape[1]) for s in states])
+        return states[:, : len(packed.first)][:, packed.first].sum(1), self.step * (ahead @ later.T), emissions
 
-    def emit_share(self) -> np.ndarray:
+    def usual_share(self) -> np.ndarray:
         """How often each state is in use in the long run."""
         return np.linalg.matrix_power(self.step, 1 << 12).mean(0)
 
 
-def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _batches(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
         for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
             held.append(part)
             size += len(part["classes"].flatten())
-            if size >= TOKENS_AT_ONCE:
+            if size >= most:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _sequences(table: pa.Table, window: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(classes, offsets, order, first) of the rows' sequences or their windows, longest first."""
+def _packed(table: pa.Table, window: int | None = None) -> Packed:
+    """The rows' class sequences, or their windows, packed."""
     column = table["classes"].combine_chunks()
-    classes, lengths = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+    classes, lengths = column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64)
     begins = np.cumsum(lengths) - lengths
     first = np.ones(len(lengths), bool)
     if window:
@@ -213,9 +251,13 @@ def _sequences(table: pa.Table, window: int | None = None) -> tuple[np.ndarray,
         first = number == 0
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = begins[order], lengths[order]
-    offsets = np.concatenate(([0], np.cumsum(lengths)))
-    places = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], lengths)
-    return classes[places], offsets, order, first[order]
+    going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1] if len(lengths) else np.zeros(0, np.int64)
+    at = np.cumsum(going) - going
+    sequence = np.repeat(np.arange(len(lengths)), lengths)
+    time = np.arange(len(sequence)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    packed = np.empty(len(sequence), np.int32)
+    packed[at[time] + sequence] = classes[begins[sequence] + time]
+    return Packed(packed, at, going, order, first[order])
 
 
 def train(encoded: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
@@ -226,18 +268,19 @@ def train(encoded: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Hid
     # Texts lean on the states by chance at first, those with the same words alike.
     emit = np.random.default_rng(7).uniform(0.5, 1.5, (size, states))
     step = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
-    model = HiddenMarkov(np.full(states, 1 / states), step, emit / emit.sum(0))
+    model = HiddenMarkov(np.full(states, 1 / states), step, (emit / emit.sum(0)).T.copy())
     names = [f"state_{k}" for k in range(states)]
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(model)
+        # Single precision is enough for counts; scores use double.
+        light = HiddenMarkov(*(x.astype(np.float32) for x in (model.start, model.step, model.emit)))
+        shared = spark.sparkContext.broadcast(light)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             # Classes first, then one row per state for the steps, then one for the starts.
             counts = np.zeros((size + states + 1, states))
-            for table in _batches(batches):
-                classes, offsets, _, first = _sequences(table, WINDOW)
-                starts, steps, emissions = shared.value.expected(classes, offsets, first)
-                counts += np.vstack((emissions, steps, starts))
+            for table in _batches(batches, TRAINED_AT_ONCE):
+                starts, steps, emissions = shared.value.expected(_packed(table, WINDOW))
+                counts += np.vstack((emissions.T, steps, starts))
             seen = np.flatnonzero(counts.sum(1))
             yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(c) for c in counts[seen].T)], ["row", *names])
 
@@ -250,7 +293,7 @@ def train(encoded: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Hid
         overall = (emissions.sum(1) + 0.5) / (emissions.sum() + 0.5 * size)
         emissions = emissions + 100.0 * overall[:, None]
         model = HiddenMarkov(
-            (starts[0] + 1) / (starts[0] + 1).sum(), (steps + 1) / (steps + 1).sum(1, keepdims=True), emissions / emissions.sum(0)
+            (starts[0] + 1) / (starts[0] + 1).sum(), (steps + 1) / (steps + 1).sum(1, keepdims=True), (emissions / emissions.sum(0)).T.copy()
         )
     return model
 
@@ -260,10 +303,10 @@ def class_scores(encoded: DataFrame, model: HiddenMarkov) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _batches(batches):
-            classes, offsets, order, _ = _sequences(table)
-            score = np.empty(len(order))
-            score[order] = shared.value.forward(classes, offsets)[0] / math.log(10)
+        for table in _batches(batches, SCORED_AT_ONCE):
+            packed = _packed(table)
+            score = np.empty(table.num_rows)
+            score[packed.order] = shared.value.likelihoods(packed) / math.log(10)
             yield pa.RecordBatch.from_arrays([table["row"].combine_chunks(), pa.array(score)], ["row", "log_classes"])
 
     return encoded.select("row", "classes").mapInArrow(run, "row bigint, log_classes double")
