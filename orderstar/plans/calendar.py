@@ -27,9 +27,6 @@ CALENDAR_COLUMNS = [
     "calendar_quarter_end_date",
 ]
 
-# Largest calendar that may be broadcast to joins: about 270 years of days.
-MAX_BROADCAST_DAYS = 100_000
-
 
 def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     days = (end - start).days + 1
@@ -54,12 +51,7 @@ def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     )
 
 
-def attach_calendar(df: DataFrame, dates: DataFrame, date_col: str, days: int) -> DataFrame:
-    """Left join the calendar columns on ``date_col``; unmatched rows keep NULL columns.
-
-    The calendar has one row per day of its range, so its size is known before the join;
-    it is broadcast only below ``MAX_BROADCAST_DAYS`` rows, otherwise it is shuffled."""
+def attach_calendar(df: DataFrame, dates: DataFrame, date_col: str) -> DataFrame:
+    """Left join the calendar columns on ``date_col``; unmatched rows keep NULL columns."""
     cal = dates.withColumnRenamed("date", "_cal_date")
-    if days <= MAX_BROADCAST_DAYS:
-        cal = F.broadcast(cal)
     return df.join(cal, F.col(date_col) == F.col("_cal_date"), "left").drop("_cal_date")

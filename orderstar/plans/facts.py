@@ -5,10 +5,10 @@ order, current dimension keys, calendar columns and, for rows that cannot enter
 the first reason that applies.  Kept rows (reason NULL) are merged into the stored fact by
 key; the others form the rejects table.  Kept plus rejected rows equal the cleaned source.
 
-Joins: the order header and the customer dimension are about as large as the facts and are
+Joins: the stored order header and the customer dimension are about as large as the facts and are
 shuffled on their keys; product and seller dimensions are left to adaptive execution, which
 broadcasts them when their measured size is small and splits skewed seller partitions
-otherwise; the calendar has a known row count and is broadcast behind a size check.
+otherwise, and so is the calendar.
 """
 
 from __future__ import annotations
@@ -42,8 +42,11 @@ FACT_COLUMNS = {"order_items": ITEM_FACT_COLUMNS, "order_payments": PAYMENT_FACT
 REJECT_COLUMNS = ["fact", "source_key", "reason"]
 
 
-def _order_header(orders: DataFrame) -> DataFrame:
-    """One row per order id with a presence marker for the reject reasons."""
+def order_header(orders: DataFrame) -> DataFrame:
+    """One row per order id with a presence marker for the reject reasons.
+
+    Store it before joining: adaptive execution splits frequent keys of a stored table, but
+    not those of an aggregate."""
     return latest_orders(orders).select(
         "order_id",
         F.lit(True).alias("_has_order"),
@@ -75,21 +78,20 @@ def _with_customer(df: DataFrame, customers: DataFrame) -> DataFrame:
 
 def order_item_candidates(
     items: DataFrame,
-    orders: DataFrame,
+    header: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     sellers: DataFrame,
     dates: DataFrame,
-    calendar_days: int,
 ) -> DataFrame:
     """Every cleaned line with its fact columns, a reject reason (NULL when kept) and the
     composite key text."""
-    j = items.join(_order_header(orders), "order_id", "left")
+    j = items.join(header, "order_id", "left")
     j = _with_customer(j, customers)
     j = j.join(_current_keys(products, "product_id", "product_pk", "prod"), F.col("product_id") == F.col("_prod_key"), "left")
     j = j.join(_current_keys(sellers, "seller_id", "seller_pk", "sell"), F.col("seller_id") == F.col("_sell_key"), "left")
     j = j.withColumn("order_purchase_date", F.to_date("order_purchase_timestamp"))
-    j = attach_calendar(j, dates, "order_purchase_date", calendar_days)
+    j = attach_calendar(j, dates, "order_purchase_date")
     reason = _reason(
         (F.col("order_id").isNull() | F.col("order_item_id").isNull(), "null_key"),
         (F.col("_has_order").isNull(), "no_order"),
@@ -122,15 +124,14 @@ def order_item_candidates(
 
 def order_payment_candidates(
     payments: DataFrame,
-    orders: DataFrame,
+    header: DataFrame,
     customers: DataFrame,
     dates: DataFrame,
-    calendar_days: int,
 ) -> DataFrame:
-    j = payments.join(_order_header(orders), "order_id", "left")
+    j = payments.join(header, "order_id", "left")
     j = _with_customer(j, customers)
     j = j.withColumn("order_purchase_date", F.to_date("order_purchase_timestamp"))
-    j = attach_calendar(j, dates, "order_purchase_date", calendar_days)
+    j = attach_calendar(j, dates, "order_purchase_date")
     reason = _reason(
         (F.col("order_id").isNull() | F.col("payment_sequential").isNull(), "null_key"),
         (F.col("_has_order").isNull(), "no_order"),
@@ -155,19 +156,16 @@ def order_payment_candidates(
 
 def order_review_candidates(
     reviews: DataFrame,
-    orders: DataFrame,
+    header: DataFrame,
     customers: DataFrame,
     dates: DataFrame,
-    calendar_days: int,
 ) -> DataFrame:
     """Reviews: one fact row per review id among rows with an order and a customer.
 
     Where a review id has several such rows the latest answer wins, then the lowest
     order id, then the greatest remaining columns; the others are 'duplicate_key' rejects.
-    The winner is found by an aggregate and matched back by review id, so a review id with
-    very many rows costs a skewed join partition (split by adaptive execution), not a
-    sort of all its rows in one task."""
-    j = reviews.join(_order_header(orders), "order_id", "left")
+    The winner is found by an aggregate and matched back by review id."""
+    j = reviews.join(header, "order_id", "left")
     j = _with_customer(j, customers)
     pre = _reason(
         (F.col("review_id").isNull(), "null_key"),
@@ -184,7 +182,7 @@ def order_review_candidates(
     is_winner = F.struct(*[F.col(c) for c in review_cols]).eqNullSafe(F.col("_w_row"))
     reason = F.coalesce(F.col("_pre"), F.when(~is_winner, F.lit("duplicate_key")))
     j = j.withColumn("review_creation_day", F.to_date("review_creation_date"))
-    j = attach_calendar(j, dates, "review_creation_day", calendar_days)
+    j = attach_calendar(j, dates, "review_creation_day")
     return j.select(
         F.col("review_id").alias("review_pk"),
         F.col("_cust_pk").alias("customer_fk"),

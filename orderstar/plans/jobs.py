@@ -1,10 +1,9 @@
 """Runnable jobs: each takes a session and the folder of exports and returns a DataFrame.
 
-Report jobs read the star schema of a warehouse built from that folder.  The warehouse is
-stored under the session's shared checkpoint folder, keyed by a fingerprint of the input
-files, so it is built once and every later report reads the stored marts; a change to any
-input file leads to a fresh build.  Jobs that exercise storage themselves (merges, history
-runs, landing) work in a fresh run folder so that every run starts from empty state.
+Report jobs read the star schema of the warehouse that belongs to that folder.  It is stored
+under the session's shared checkpoint folder; a job runs the build steps its tables need
+and are not done yet, and later jobs read the stored tables.  When the exports in the folder
+change, the next job loads them into the same warehouse.
 """
 
 from __future__ import annotations
@@ -17,38 +16,23 @@ from pyspark.sql import functions as F
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, RAW_TABLES
 from orderstar.operators.clean import clean
 from orderstar.operators.history import hard_deletes
-from orderstar.plans import dimensions, measures, quality
+from orderstar.plans import audits, calendar, dimensions, measures, quality
 from orderstar.plans.warehouse import Warehouse, WarehouseConfig
 from orderstar.sources.exports import file_manifest as list_export_files, read_raw, read_table, table_path
-from orderstar.workspace import input_fingerprint, new_run_folder, storage_root
-
-_INPUT_TABLES = [*RAW_TABLES.values(), *EXTRACT_TABLES.values()]
-
-
-_OPEN: dict[str, Warehouse] = {}
-
+from orderstar.workspace import folder_root, new_run_folder
 
 def warehouse_for(spark: SparkSession, folder: str, config: WarehouseConfig | None = None) -> Warehouse:
-    """The warehouse built from ``folder``, building or finishing it when needed."""
-    config = config or WarehouseConfig()
-    paths = [table_path(folder, t) for t in _INPUT_TABLES]
-    fp = input_fingerprint(spark, paths, config)
-    root = f"{storage_root(spark)}/warehouse/{fp}"
-    wh = _OPEN.get(root)
-    if wh is None or wh.spark is not spark:
-        wh = Warehouse(spark, folder, root, config)
-        _OPEN[root] = wh
-    return wh.ensure_built()
+    """The warehouse of ``folder`` at its current exports; tables are built when first read."""
+    return Warehouse(spark, folder, folder_root(spark, "warehouse", folder), config or WarehouseConfig())
 
 
 # -- build entry points ----------------------------------------------------------------------
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the whole star schema for the current input files; rows per stored table.
+    """Build the whole star schema from the current exports; rows per stored table.
 
-    The warehouse is keyed by the inputs' fingerprint: a repeated call with unchanged
-    inputs finds the build complete and only reports its row counts, and a call after an
-    interrupted build finishes it."""
-    return warehouse_for(spark, folder).row_counts()
+    A repeated call finds the load complete and only reports its row counts, and a call after
+    an interrupted build finishes it."""
+    return warehouse_for(spark, folder).build()
 
 
 def resume_interrupted_build(spark: SparkSession, folder: str, stop_after: str = "dim_sellers") -> DataFrame:
@@ -61,9 +45,10 @@ def resume_interrupted_build(spark: SparkSession, folder: str, stop_after: str =
 
 # -- processed layer ----------------------------------------------------------------------------
 def _clean_and_store(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """Clean an export into the folder's processed table, replacing the earlier version."""
     from orderstar.sources.store import TableStore
 
-    store = TableStore(spark, new_run_folder(spark, f"clean_{entity}"))
+    store = TableStore(spark, folder_root(spark, "processed", folder))
     return store.write(f"processed_{entity}", clean(read_raw(spark, folder, entity), ENTITIES[entity]))
 
 
@@ -103,7 +88,7 @@ def load_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     from orderstar.sources.landing import load_exports
     from orderstar.sources.store import TableStore
 
-    store = TableStore(spark, new_run_folder(spark, "load_raw_exports"))
+    store = TableStore(spark, folder_root(spark, "processed", folder))
     return load_exports(spark, [table_path(folder, t) for t in RAW_TABLES.values()], store)
 
 
@@ -438,6 +423,47 @@ def approx_heavy_sellers(spark, folder):
     return measures.approx_heavy_sellers(lines, wh.table("dim_sellers"))
 
 
+# -- slices and audits ------------------------------------------------------------------------------
+def dim_dates(spark, folder, start: dt.date = calendar.CALENDAR_START, end: dt.date = calendar.CALENDAR_END):
+    """The calendar of the warehouse for ``folder``, over a range of days."""
+    config = WarehouseConfig(calendar_start=start, calendar_end=end)
+    return warehouse_for(spark, folder, config).table("dim_dates")
+
+
+def slice_and_dice(spark, folder):
+    """Delivered sales by quarter, seller state and category label, with all subtotals."""
+    wh, lines = _star(spark, folder)
+    attributes = audits.sales_attributes(
+        lines, wh.table("dim_customers"), wh.table("dim_products"), wh.table("dim_sellers"), wh.table("dim_category_translation")
+    )
+    by = {"calendar_quarter_start_date": "all_quarters", "seller_state": "all_states", "label": "all_labels"}
+    return audits.slice_and_dice(attributes, by, F.col("order_status") == "delivered")
+
+
+def dimension_change_log(spark, folder):
+    """What was added, changed, removed or restored among products and sellers."""
+    wh = warehouse_for(spark, folder)
+    parts = [
+        audits.change_log(wh.history(f"{name}s"), name, f"{name}_id", dimensions.check_columns(ENTITIES[f"{name}s"]))
+        for name in ("product", "seller")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def reconcile_facts_with_exports(spark, folder):
+    """How much of each month's sales and payments the facts hold, and why the rest is missing."""
+    wh = warehouse_for(spark, folder)
+    return audits.reconcile({
+        "order_items": (wh.table("candidates_order_items"), "price"),
+        "order_payments": (wh.table("candidates_order_payments"), "payment_value"),
+    })
+
+
+def delivery_time_spikes(spark, folder):
+    wh, lines = _star(spark, folder)
+    return audits.delivery_time_spikes(lines, wh.table("dim_sellers"))
+
+
 # -- models -----------------------------------------------------------------------------------------
 def predict_delivery_days(spark, folder):
     from orderstar.plans import models

@@ -89,15 +89,15 @@ def total_orders(lines: DataFrame) -> DataFrame:
 
 def total_revenue(lines: DataFrame) -> DataFrame:
     return lines.agg(
-        _double(money_sum(F.col("price"))).alias("revenue"),
-        _double(F.sum(money(F.col("price")) + money(F.col("freight_value")))).alias("revenue_with_freight"),
+        _double(F.coalesce(money_sum(F.col("price")), F.lit(0))).alias("revenue"),
+        _double(F.coalesce(F.sum(money(F.col("price")) + money(F.col("freight_value"))), F.lit(0))).alias("revenue_with_freight"),
     )
 
 
 def average_order_value(lines: DataFrame) -> DataFrame:
     a = lines.agg(
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
-        money_sum(F.col("price")).alias("_rev"),
+        F.coalesce(money_sum(F.col("price")), F.lit(0)).alias("_rev"),
     )
     return a.select(
         "total_orders",

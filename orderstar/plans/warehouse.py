@@ -1,32 +1,39 @@
-"""The warehouse build: exports to processed tables, histories, dimensions, facts, checks.
-
-The build is a list of named steps.  Each step writes its tables as new committed versions
-(see ``TableStore``) and then records a marker; a restarted build skips steps with a
-marker, so it finishes with the same tables as an uninterrupted one.  Snapshot steps also
-check the stored history itself: a history already holding a change at the run's time is
-not touched again, so no snapshot run is applied twice even if the process stopped between
-the table commit and the marker.  Every stored table is read back from storage by the next
-step, which keeps each step's plan short however long the chain of runs.
+"""The warehouse: exports to processed tables, histories, dimensions, facts and checks.
+
+A warehouse lives under one root and is loaded again whenever new exports arrive.  A load is
+named by its exports and its run time.  It consists of named steps, each with the steps it
+needs; a step writes new committed versions of its tables (see ``TableStore``) and then a
+marker for this load.  So
+
+* a restarted load goes on where it stopped, and a repeated one changes nothing;
+* a later load extends the histories, updates the dimensions and merges into the facts that
+  earlier loads stored;
+* reading one table runs only the steps that this table needs.
+
+Snapshots also leave a marker per run time.  A run time that is already in a history is not
+applied twice, and one older than the latest change is refused.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME
+from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
 from orderstar.operators.clean import clean
 from orderstar.operators.history import apply_extract, extract_times, latest_change
 from orderstar.operators.merge import merge_by_key
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
-from orderstar.sources.exports import read_raw, read_table
+from orderstar.sources.exports import read_raw, read_table, table_path
 from orderstar.sources.store import TableStore
+from orderstar.workspace import input_fingerprint
 
 # The customer export is a single current snapshot, taken as of this time.
 CUSTOMER_SNAPSHOT_TIME = dt.datetime(2019, 11, 1)
@@ -36,8 +43,8 @@ STORED_TABLES = [
     "fact_order_items", "fact_order_payments", "fact_order_reviews", "fact_rejects",
 ]
 
-
-_COMPLETE = "_complete"
+# Steps without needs run side by side at the start of a build.
+SIDE_BY_SIDE = 4
 
 
 class BuildStepError(RuntimeError):
@@ -50,27 +57,37 @@ class WarehouseConfig:
     calendar_start: dt.date = calendar.CALENDAR_START
     calendar_end: dt.date = calendar.CALENDAR_END
 
-    @property
-    def calendar_days(self) -> int:
-        return (self.calendar_end - self.calendar_start).days + 1
+
+@dataclass(frozen=True)
+class Step:
+    needs: tuple[str, ...]
+    run: Callable[[], None]
 
 
 @dataclass
 class Warehouse:
-    """A star schema stored under ``root``, built from the exports in ``raw_folder``."""
+    """The star schema stored under ``root``, and one load of it from ``exports``: a folder,
+    or the path of each table."""
 
     spark: SparkSession
-    raw_folder: str
+    exports: str | Mapping[str, str]
     root: str
     config: WarehouseConfig = field(default_factory=WarehouseConfig)
 
     def __post_init__(self):
         self.store = TableStore(self.spark, self.root)
-        self._tables: dict[str, DataFrame] = {}
+        paths = [table_path(self.exports, t) for t in (*RAW_TABLES.values(), *EXTRACT_TABLES.values())]
+        self.load_id = input_fingerprint(self.spark, paths, self.config)
         self.timings: dict[str, float] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._finished: set[str] = set()
+        self._steps = self.steps()
 
     # -- tables --------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
+        """A stored table as of this load, after running the steps it needs."""
+        step = name.replace("processed_", "clean_").replace("history_", "snapshot_").replace("candidates_", "fact_")
+        self.ensure(step)
         if name not in self._tables:
             self._tables[name] = self.store.read(name)
         return self._tables[name]
@@ -86,56 +103,61 @@ class Warehouse:
         return self.table(f"history_{entity}")
 
     # -- steps ---------------------------------------------------------------------
+    def steps(self) -> dict[str, Step]:
+        """All steps of a load in build order."""
+        out = {f"clean_{e}": Step((), lambda e=e: self._clean(e)) for e in ENTITIES}
+        out["dim_dates"] = Step((), self._dates)
+        out["order_header"] = Step(("clean_orders",), self._order_header)
+        out["snapshot_customers"] = Step(("clean_customers",), self._snapshot_customers)
+        for entity in ("products", "sellers"):
+            out[f"snapshot_{entity}"] = Step((), lambda e=entity: self._snapshot_extracts(e))
+        for entity in dimensions.DIMENSION_ENTITIES:
+            out[f"dim_{entity}"] = Step((f"snapshot_{entity}",), lambda e=entity: self._dimension(e))
+        out["dim_category_translation"] = Step(("clean_product_category_name_translation",), self._translation)
+        shared = ("order_header", "dim_customers", "dim_dates")
+        for fact in facts.FACT_KEYS:
+            own = ("dim_products", "dim_sellers") if fact == "order_items" else ()
+            out[f"fact_{fact}"] = Step((f"clean_{fact}", *shared, *own), lambda f=fact: self._fact(f))
+        out["fact_rejects"] = Step(tuple(f"fact_{f}" for f in facts.FACT_KEYS), self._rejects)
+        out["quality_report"] = Step(tuple(f"clean_{e}" for e in ENTITIES), self._quality)
+        return out
+
     def _marker(self, step: str) -> str:
-        return f"{self.root}/_steps/{step}.done"
+        return f"{self.root}/_loads/{self.load_id}/{step}.done"
 
     def done(self, step: str) -> bool:
-        return fs.exists(self.spark, self._marker(step))
-
-    def steps(self) -> list[tuple[str, Callable[[], None]]]:
-        out: list[tuple[str, Callable[[], None]]] = []
-        for entity in ENTITIES:
-            out.append((f"clean_{entity}", lambda e=entity: self._clean(e)))
-        out.append(("snapshot_customers", lambda: self._snapshot_customers()))
-        for entity in ("products", "sellers"):
-            extracts = read_table(self.spark, self.raw_folder, EXTRACT_TABLES[entity])
-            for t in extract_times(extracts, EXTRACT_TIME):
-                out.append((f"snapshot_{entity}_{t:%Y%m%dT%H%M%S}", lambda e=entity, t=t: self._snapshot_extract(e, t)))
-        for entity in ("customers", "products", "sellers"):
-            out.append((f"dim_{entity}", lambda e=entity: self._dimension(e)))
-        out.append(("dim_category_translation", self._translation))
-        out.append(("dim_dates", self._dates))
-        for fact in ("order_items", "order_payments", "order_reviews"):
-            out.append((f"fact_{fact}", lambda f=fact: self._fact(f)))
-        out.append(("fact_rejects", self._rejects))
-        out.append(("quality_report", self._quality))
-        return out
+        if step not in self._finished and fs.exists(self.spark, self._marker(step)):
+            self._finished.add(step)
+        return step in self._finished
+
+    def ensure(self, name: str) -> None:
+        """Run a step of this load, and first those it needs, unless they are done."""
+        if self.done(name):
+            return
+        step = self._steps[name]
+        for need in step.needs:
+            self.ensure(need)
+        started = time.monotonic()
+        try:
+            step.run()
+        except Exception as exc:
+            raise BuildStepError(f"warehouse build step '{name}' failed: {exc}") from exc
+        self.timings[name] = time.monotonic() - started
+        fs.write_text(self.spark, self._marker(name), f"{dt.datetime.now().isoformat()}\n")
+        self._finished.add(name)
 
     def build(self, until: str | None = None) -> DataFrame | None:
-        """Run every step not yet done (up to and including ``until``).
-
-        Returns the row counts of the stored tables once the build is complete."""
-        if self.done(_COMPLETE):
-            return self.row_counts()
-        for name, run in self.steps():
-            if not self.done(name):
-                started = time.monotonic()
-                try:
-                    run()
-                except Exception as exc:
-                    raise BuildStepError(f"warehouse build step '{name}' failed: {exc}") from exc
-                self.timings[name] = time.monotonic() - started
-                fs.write_text(self.spark, self._marker(name), f"{dt.datetime.now().isoformat()}\n")
-            if until is not None and name == until:
+        """Run every step of this load not yet done (up to and including ``until``).
+
+        Returns the row counts of the stored tables once the load is complete."""
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            list(pool.map(self.ensure, [n for n, s in self._steps.items() if not s.needs and n.startswith(("clean_", "dim_"))]))
+        for name in self._steps:
+            self.ensure(name)
+            if name == until:
                 return None
-        fs.write_text(self.spark, self._marker(_COMPLETE), f"{dt.datetime.now().isoformat()}\n")
         return self.row_counts()
 
-    def ensure_built(self) -> "Warehouse":
-        if not self.done(_COMPLETE):
-            self.build()
-        return self
-
     def row_counts(self) -> DataFrame:
         parts = [
             self.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -150,31 +172,38 @@ class Warehouse:
 
     # -- step bodies ---------------------------------------------------------------
     def _clean(self, entity: str) -> None:
-        raw = read_raw(self.spark, self.raw_folder, entity)
+        raw = read_raw(self.spark, self.exports, entity)
         self._write(f"processed_{entity}", clean(raw, ENTITIES[entity]))
 
+    def _order_header(self) -> None:
+        # Stored, so that the facts join a plain table and frequent orders can be split.
+        self._write("order_header", facts.order_header(self.processed("orders")))
+
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
-        ent = dimensions.DIMENSION_ENTITIES[entity]
-        history = self.table(f"history_{entity}") if self.store.exists(f"history_{entity}") else None
-        if history is not None:
-            last = latest_change(history)
-            if last is not None and last >= t:
-                return  # this run (or a later one) is already in the history
-        new = apply_extract(history, extract, dimensions.natural_key(ent), dimensions.check_columns(ent), t)
-        self._write(f"history_{entity}", new)
+        marker = f"{self.root}/_snapshots/{entity}/{t:%Y%m%dT%H%M%S%f}.done"
+        if fs.exists(self.spark, marker):
+            return
+        name, ent = f"history_{entity}", dimensions.DIMENSION_ENTITIES[entity]
+        history = self.store.read_or_none(name)
+        last = None if history is None else latest_change(history)
+        if last is not None and last > t:
+            raise ValueError(f"the {entity} of {t} are older than the latest change in the history, {last}")
+        if last != t:  # else the history was written, but the process stopped before the marker
+            self._write(name, apply_extract(history, extract, dimensions.natural_key(ent), dimensions.check_columns(ent), t))
+        fs.write_text(self.spark, marker, self.load_id)
 
     def _snapshot_customers(self) -> None:
         self._apply("customers", self.processed("customers"), self.config.customer_snapshot_time)
 
-    def _snapshot_extract(self, entity: str, t: dt.datetime) -> None:
-        extracts = read_table(self.spark, self.raw_folder, EXTRACT_TABLES[entity])
-        one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
-        self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)
+    def _snapshot_extracts(self, entity: str) -> None:
+        extracts = read_table(self.spark, self.exports, EXTRACT_TABLES[entity])
+        for t in extract_times(extracts, EXTRACT_TIME):
+            one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
+            self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)
 
     def _dimension(self, entity: str) -> None:
-        current = self.table(f"dim_{entity}") if self.store.exists(f"dim_{entity}") else None
-        updated = dimensions.update_dimension(current, self.history(entity), entity)
-        self._write(f"dim_{entity}", updated)
+        current = self.store.read_or_none(f"dim_{entity}")
+        self._write(f"dim_{entity}", dimensions.update_dimension(current, self.history(entity), entity))
 
     def _translation(self) -> None:
         self._write(
@@ -188,26 +217,22 @@ class Warehouse:
         )
 
     def candidates(self, fact: str) -> DataFrame:
-        dates = self.table("dim_dates")
-        days = self.config.calendar_days
-        orders = self.processed("orders")
-        customers = self.table("dim_customers")
+        source, header = self.processed(fact), self.table("order_header")
+        customers, dates = self.table("dim_customers"), self.table("dim_dates")
         if fact == "order_items":
             return facts.order_item_candidates(
-                self.processed("order_items"), orders, customers,
-                self.table("dim_products"), self.table("dim_sellers"), dates, days,
+                source, header, customers, self.table("dim_products"), self.table("dim_sellers"), dates
             )
         if fact == "order_payments":
-            return facts.order_payment_candidates(self.processed("order_payments"), orders, customers, dates, days)
-        return facts.order_review_candidates(self.processed("order_reviews"), orders, customers, dates, days)
+            return facts.order_payment_candidates(source, header, customers, dates)
+        return facts.order_review_candidates(source, header, customers, dates)
 
     def _fact(self, fact: str) -> None:
         # The candidate rows are computed once and stored, so the fact merge and the
         # rejects table read them instead of repeating the joins.
         staged = self._write(f"candidates_{fact}", self.candidates(fact))
-        target = self.table(f"fact_{fact}") if self.store.exists(f"fact_{fact}") else None
-        merged = merge_by_key(target, facts.kept(staged, fact), facts.FACT_KEYS[fact])
-        self._write(f"fact_{fact}", merged)
+        target = self.store.read_or_none(f"fact_{fact}")
+        self._write(f"fact_{fact}", merge_by_key(target, facts.kept(staged, fact), facts.FACT_KEYS[fact]))
 
     def _rejects(self) -> None:
         parts = [facts.rejected(self.table(f"candidates_{f}")) for f in facts.FACT_KEYS]
@@ -216,6 +241,6 @@ class Warehouse:
     def _quality(self) -> None:
         from orderstar.plans import quality
 
-        report = quality.quality_report(self.spark, self.raw_folder, processed=self.processed)
+        report = quality.quality_report(self.spark, self.exports, processed=self.processed)
         run_time = F.lit(dt.datetime.now()).cast("timestamp_ntz")
         self._write("quality_report", report.withColumn("run_time", run_time))

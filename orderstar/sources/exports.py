@@ -7,21 +7,26 @@ case-sensitively, and refuses names without a rule set.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, ENTITY_ALIASES, RAW_TABLES, Entity
 
 
-def table_path(folder: str, table: str) -> str:
+def table_path(folder: str | Mapping[str, str], table: str) -> str:
+    """Path of a table in a folder of exports, or in a map that names each table's path."""
+    if isinstance(folder, Mapping):
+        return folder[table]
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str | Mapping[str, str], table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def read_raw(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str | Mapping[str, str], entity: str) -> DataFrame:
     """The raw export of ``entity`` from a folder of Parquet exports."""
     return read_table(spark, folder, RAW_TABLES[entity])
 

@@ -50,6 +50,14 @@ def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(total length, number of files, modification time) of a file or folder, in three calls
+    however many files it holds."""
+    fs, p = _fs(spark, path), _path(spark, path)
+    content = fs.getContentSummary(p)
+    return int(content.getLength()), int(content.getFileCount()), int(fs.getFileStatus(p).getModificationTime())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file once: written aside, then renamed into place."""
     fs = _fs(spark, path)

@@ -28,14 +28,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
-    """Hash of the inputs' file names, sizes and modification times plus parameters.
+def folder_root(spark: SparkSession, kind: str, folder: str) -> str:
+    """The lasting place of what is derived from one folder of exports."""
+    return f"{storage_root(spark)}/{kind}/{hashlib.sha1(fs.qualify(spark, folder).encode()).hexdigest()[:16]}"
+
 
-    Stored results derived from the inputs are reused only while this stays the same."""
+def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
+    """Hash of the inputs' sizes, file counts and modification times plus parameters; it names
+    a delivery, so that the same one is not loaded twice."""
     h = hashlib.sha1()
     for p in paths:
-        for name, size, mtime in fs.files_under(spark, p):
-            h.update(f"{name}|{size}|{mtime}\n".encode())
+        h.update(f"{p.rsplit('/', 1)[-1]}|{fs.summary(spark, p)}\n".encode())
     for p in params:
         h.update(repr(p).encode())
     return h.hexdigest()[:16]

@@ -63,7 +63,7 @@ def test_item_fact_keeps_valid_lines_and_rejects_the_rest(spark):
         ("o1", None, "p1", "s1", None, 1.0, 1.0),          # NULL item number
     ], ORDER_ITEMS.ddl)
     dates = calendar.dim_dates(spark)
-    c = facts.order_item_candidates(items, _orders(spark), cust, prod, sell, dates, 1461)
+    c = facts.order_item_candidates(items, facts.order_header(_orders(spark)), cust, prod, sell, dates)
     kept = {r.order_item_pk: r for r in facts.kept(c, "order_items").collect()}
     assert set(kept) == {"o1-1", "o2-1"}
     assert kept["o1-1"].calendar_quarter == 1 and kept["o1-1"].order_status == "delivered"
@@ -85,7 +85,7 @@ def test_review_tie_break_and_null_ids(spark):
         ("r1", "o0", 4, None, None, D(2017, 4, 2), a),      # same answer time, lower order id: wins
         (None, "o1", 3, None, None, D(2017, 4, 2), a),
     ], ORDER_REVIEWS.ddl)
-    c = facts.order_review_candidates(reviews, orders, cust, calendar.dim_dates(spark), 1461)
+    c = facts.order_review_candidates(reviews, facts.order_header(orders), cust, calendar.dim_dates(spark))
     kept = facts.kept(c, "order_reviews").collect()
     assert [(r.review_pk, r.order_id, r.review_score) for r in kept] == [("r1", "o0", 4)]
     assert kept[0].calendar_quarter == 2

@@ -1,12 +1,14 @@
 """End-to-end laws of the warehouse build on the small test tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.entities import ENTITIES
+from orderstar.entities import ENTITIES, EXTRACT_TABLES, RAW_TABLES
 from orderstar.operators.clean import clean
-from orderstar.plans import facts
-from orderstar.plans.warehouse import STORED_TABLES, BuildStepError, Warehouse
+from orderstar.plans import facts, jobs
+from orderstar.plans.warehouse import STORED_TABLES, BuildStepError, Warehouse, WarehouseConfig
 from orderstar.sources.exports import read_raw
 
 
@@ -57,7 +59,7 @@ def test_history_laws_on_products(built):
 def test_restarted_build_equals_uninterrupted(spark, data_dir, built, tmp_path):
     wh, counts = built
     root = str(tmp_path / "resumed")
-    Warehouse(spark, f"{data_dir}/sf0.001", root).build(until="snapshot_products_20191001T000000")
+    Warehouse(spark, f"{data_dir}/sf0.001", root).build(until="snapshot_products")
     resumed = Warehouse(spark, f"{data_dir}/sf0.001", root)
     got = {r.table_name: r.row_count for r in resumed.build().collect()}
     assert got == counts
@@ -71,3 +73,56 @@ def test_build_stops_naming_the_step_on_conflicting_customer_rows(spark, data_di
     wh = Warehouse(spark, f"{data_dir}/odd", str(tmp_path / "odd"))
     with pytest.raises(BuildStepError, match="snapshot_customers"):
         wh.build()
+
+
+def test_reports_that_need_no_customer_history_work_on_conflicting_rows(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    for job in (
+        jobs.payment_reconciliation, jobs.order_summary, jobs.order_status_funnel, jobs.cancellation_rate, jobs.review_response_time,
+        jobs.filter_order_status, jobs.check_unique_keys, jobs.check_relationships, jobs.quality_report, jobs.scd2_sellers,
+        jobs.dim_sellers, jobs.dim_category_translation,
+    ):
+        assert job(spark, folder).count() > 0
+    with pytest.raises(BuildStepError, match="snapshot_customers"):
+        jobs.scd2_customers_first_load(spark, folder)
+
+
+def _exports(spark, data_dir, folder, orders, customers, items):
+    """Small exports made for this test, with products and sellers of one extract."""
+    t = dt.datetime(2019, 11, 1)
+    bought = dt.datetime(2018, 5, 1)
+    rows = {
+        "customers": [(c, c, "1", city, "A") for c, city in customers],
+        "orders": [(o, c, status, bought, None, None, None, None) for o, c, status in orders],
+        "order_items": [(o, 1, "p", "s", None, price, 0.0) for o, price in items],
+        "products": [("p", "toys", 1, 1, 1, 1, 1, 1, 1)],
+        "sellers": [("s", "1", "x", "B")],
+    }
+    for entity, table in RAW_TABLES.items():
+        df = spark.createDataFrame(rows.get(entity, []), ENTITIES[entity].ddl)
+        df.write.parquet(f"{folder}/{table}.parquet")
+        if entity in EXTRACT_TABLES:
+            df.select(F.lit(t).cast("timestamp_ntz").alias("extracted_at"), "*").write.parquet(f"{folder}/{EXTRACT_TABLES[entity]}.parquet")
+    return folder
+
+
+def test_later_loads_extend_one_warehouse(spark, data_dir, tmp_path):
+    root, day = str(tmp_path / "warehouse"), lambda n: WarehouseConfig(customer_snapshot_time=dt.datetime(2019, 11, n))
+    first = _exports(spark, data_dir, str(tmp_path / "first"), [("o1", "c1", "shipped"), ("o2", "c2", "shipped")],
+                     [("c1", "rome"), ("c2", "oslo")], [("o1", 1.0), ("o2", 2.0)])
+    second = _exports(spark, data_dir, str(tmp_path / "second"), [("o1", "c1", "delivered"), ("o3", "c3", "shipped")],
+                      [("c1", "bern"), ("c3", "cork")], [("o1", 1.5), ("o3", 3.0)])
+    Warehouse(spark, first, root, day(1)).build()
+    Warehouse(spark, second, root, day(5)).build(until="fact_order_items")  # stopped part-way
+    done = Warehouse(spark, second, root, day(5))
+    done.build()
+    versions = {(r.customer_id, r.customer_city, r.valid_to is None) for r in done.history("customers").collect()}
+    assert versions == {("c1", "rome", False), ("c1", "bern", True), ("c2", "oslo", False), ("c3", "cork", True)}
+    facts_now = {(r.order_id, r.price, r.order_status) for r in done.table("fact_order_items").collect()}
+    assert facts_now == {("o1", 1.5, "delivered"), ("o2", 2.0, "shipped"), ("o3", 3.0, "shipped")}
+    stored = done.store.current_path("fact_order_items")
+    again = Warehouse(spark, second, root, day(5))
+    again.build()
+    assert again.store.current_path("fact_order_items") == stored
+    with pytest.raises(BuildStepError, match="older than the latest change"):
+        Warehouse(spark, first, root, day(3)).build()
