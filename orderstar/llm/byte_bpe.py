@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,11 +24,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from orderstar.llm.tables import in_slices
+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 SHORT_PIECE = 64
 STRETCH = 256
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 19
 
 _NO_PAIR = 1 << 40
 _NO_TOKEN = 1 << 30
@@ -120,18 +122,18 @@ def piece_starts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lanes = -(-len(symbol) // STRETCH)
     steps = np.full(lanes * STRETCH, S_END, np.uint8)
     steps[: len(symbol)] = symbol
-    steps = np.ascontiguousarray(steps.reshape(lanes, STRETCH).T).astype(np.intp)
+    steps = np.ascontiguousarray(steps.reshape(lanes, STRETCH).T)
     effect = np.zeros(lanes, np.intp)
-    for step in steps * len(_FUNCTIONS):
-        effect = _COMPOSED[step + effect]
+    for step in steps:
+        effect = _COMPOSED[step.astype(np.intp) * len(_FUNCTIONS) + effect]
     state = np.zeros(lanes, np.uint8)
     now = CLOSED
     for lane, f in enumerate(_FUNCTIONS[effect].tolist()):
         state[lane] = now
         now = f[now]
     begins = np.empty((STRETCH, lanes), bool)
-    for i, step in enumerate(steps * 8):
-        step = step + state
+    for i, step in enumerate(steps):
+        step = step.astype(np.intp) * 8 + state
         begins[i], state = _BEGINS[step], _NEXT[step]
     return np.flatnonzero(begins.T.ravel()[: len(symbol)])
 
@@ -285,20 +287,21 @@ class Tokenizer:
         with open(path, "rb") as file:
             self.vocabulary = spark.sparkContext.broadcast(file.read())
 
-    def _udf(self, work, kind):
+    def _udf(self, work: Callable[[BytePairCodec, list], list[bytes]]):
         vocabulary = self.vocabulary
 
-        @F.arrow_udf(kind)
+        @F.arrow_udf(BinaryType())
         def run(column: pa.Array) -> pa.Array:
-            return work(_codec(vocabulary.value), column.to_pylist())
+            codec = _codec(vocabulary.value)
+            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(work(codec, part), pa.binary()) for part in in_slices(column))])
 
         return run
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers; null texts
         count as empty."""
-        return self._udf(lambda codec, texts: pa.array(list(codec.encode(texts)), pa.binary()), BinaryType())(text.cast("binary"))
+        return self._udf(lambda codec, texts: list(codec.encode(texts)))(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """The UTF-8 bytes of packed token ids."""
-        return self._udf(lambda codec, rows: pa.array([codec.decode(r or b"") for r in rows], pa.binary()), BinaryType())(ids)
+        return self._udf(lambda codec, rows: [codec.decode(r or b"") for r in rows])(ids)

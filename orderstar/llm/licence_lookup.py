@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from orderstar.llm.tables import in_slices
+
 LICENCE_TEXTS = Path(__file__).parent / "licences"
 
 _NOTICE = re.compile(r"^\W*(?:copyright\b\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)|©|all rights reserved\W*$).*$", re.I | re.M)
@@ -43,7 +45,7 @@ def canonical(text: str | None) -> str:
 @F.arrow_udf(StringType())
 def canonical_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of the canonical form, in hexadecimal."""
-    return pa.array([hashlib.sha256(canonical(t).encode("utf-8", "replace")).hexdigest() for t in texts.to_pylist()], pa.string())
+    return pa.array([hashlib.sha256(canonical(t).encode("utf-8", "replace")).hexdigest() for part in in_slices(texts) for t in part], pa.string())
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from orderstar.llm.components import components
-from orderstar.llm.tables import block_pairs, pairs_to_compare, per_whole_groups, roots, stored
+from orderstar.llm.tables import block_pairs, in_slices, pairs_to_compare, per_whole_groups, roots, stored
 
 SHINGLE_WORDS = 3
 MAX_DIFFERENT_BITS = 3
@@ -50,7 +50,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 @F.arrow_udf(LongType())
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array(np.array([fingerprint(t) for t in texts.to_pylist()], np.uint64).view(np.int64))
+    return pa.array(np.array([fingerprint(t) for part in in_slices(texts) for t in part], np.uint64).view(np.int64))
 
 
 def _linked_fingerprints(table: pa.Table, starts: np.ndarray) -> pa.Table:

@@ -26,6 +26,12 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def in_slices(column: pa.Array, rows: int = 256) -> Iterator[list]:
+    """The values of a column as Python lists of a few rows each, so that a batch of long texts
+    is not held twice."""
+    return (column.slice(i, rows).to_pylist() for i in range(0, len(column), rows))
+
+
 def block_pairs(df: DataFrame, bucket: list[str], row_hash: Column, block_rows: int) -> DataFrame:
     """Spread buckets of any size over comparisons of at most about ``block_rows`` x
     ``block_rows`` rows.

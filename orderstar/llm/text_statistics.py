@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderstar.llm.tables import in_slices
+
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_distinct_words", "n_lines", "n_letters", "n_capitals", "n_marks",
@@ -68,5 +70,5 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def counts(texts: pa.Array) -> pa.Array:
     """``text_counts`` of a binary column, as a struct."""
-    rows = np.array([text_counts(t) for t in texts.to_pylist()], np.int64).reshape(-1, len(COUNTS))
+    rows = np.array([text_counts(t) for part in in_slices(texts) for t in part], np.int64).reshape(-1, len(COUNTS))
     return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], COUNTS)
