@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder), where ``folder`` holds the ``labels`` table, and
 returns a DataFrame that ``run`` writes to the shared checkpoint folder and reads again for
 the next stage.  All but the last return the columns of the documents.
+
+Lists of document ids grow with the corpus, so they are never broadcast: those joins are
+merge joins at every size.
 """
 
 from __future__ import annotations
@@ -37,14 +40,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = simhash.near_duplicates(docs)
     first = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct(), "group-firsts")
-    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
+    return docs.join(first.hint("merge"), docs["doc_id"] == first["first_id"], "left_semi")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources meet their target weights."""
     taken = source_mix.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     taken = stored(taken.select(F.col("doc_id").alias("taken_id"), F.expr("sequence(1, copies)").alias("passes")), "copies")
-    repeated = docs.select(F.struct("*").alias("document")).join(taken, F.col("document.doc_id") == F.col("taken_id"))
+    repeated = docs.select(F.struct("*").alias("document")).join(taken.hint("merge"), F.col("document.doc_id") == F.col("taken_id"))
     return repeated.select("document", F.explode("passes")).select("document.*")
 
 

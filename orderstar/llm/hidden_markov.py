@@ -28,7 +28,7 @@ STATES = 8
 ROUNDS = 4
 OWN_CLASSES = 16384
 ENDINGS = 1024
-SENT_WORDS = 131072
+SENT_SHARE = 1 << 20  # words that make up at least this part of all tokens; there can't be more of them
 WINDOW = 1024  # training sees texts in windows of this many words; scores see whole texts
 TRAINED_AT_ONCE = 1 << 19  # tokens whose state weights are held
 SCORED_AT_ONCE = 1 << 22
@@ -103,9 +103,10 @@ def ending_classes(words: pa.Array) -> np.ndarray:
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Gathers at most ``SENT_WORDS`` words and ``ENDINGS`` totals from the stored counts."""
+    """Gathers the frequent words, at most ``SENT_SHARE``, and ``ENDINGS`` totals from the stored counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("count"), "token").limit(SENT_WORDS).collect()
+    frequent = counts.where((F.col("count") * SENT_SHARE >= total) | (F.col("token") == END)).collect()
+    frequent.sort(key=lambda r: (-r[1], r[0]))
     words = pa.array([r[0] for r in frequent], pa.string())
     classes = np.arange(len(words), dtype=np.int32)
     classes[OWN_CLASSES - 1 :] = ending_classes(words[OWN_CLASSES - 1 :])

@@ -84,7 +84,7 @@ def test_frequent_and_shuffled_counts_agree(spark, monkeypatch):
     rows = [(i, " ".join(f"w{(i * j) % 50}" for j in range(30)), i % 5 == 0) for i in range(60)]
     df = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
     whole = sorted(hm.score(df, "out").select("doc_id", "n_known", "base_score").collect())
-    monkeypatch.setattr(hm, "SENT_WORDS", 7)
+    monkeypatch.setattr(hm, "SENT_SHARE", 20)
     few = sorted(hm.score(df, "out").select("doc_id", "n_known", "base_score").collect())
     assert [r[:2] for r in whole] == [r[:2] for r in few]
     assert all(abs(a[2] - b[2]) < 1e-6 for a, b in zip(whole, few))
