@@ -212,4 +212,5 @@ def refer_repeats(pages: DataFrame, page_id: str, payload: str, least_bytes: int
     stored_ids = marked.where(long_enough).groupBy("payload_key").agg(F.max(page_id).alias("largest_id"), F.count(F.lit(1)).alias("copies"))
     repeated = stored(stored_ids.where("copies > 1").drop("copies"), "repeated-payloads")
     refers = F.when(~F.col(page_id).eqNullSafe(F.col("largest_id")), F.col("largest_id"))
-    return marked.join(repeated, "payload_key", "left").withColumn("response_id", refers).drop("payload_key", "largest_id")
+    # The list of repeated payloads grows with the pages, so it is never broadcast.
+    return marked.join(repeated.hint("merge"), "payload_key", "left").withColumn("response_id", refers).drop("payload_key", "largest_id")
