@@ -20,16 +20,17 @@ def _fail(name: str, raw: Column) -> Column:
     )
 
 
-def strict_cast(c: Column, source: T.DataType, target: str, name: str) -> Column:
+def strict_cast(c: Column, source: T.DataType, target: str, name: str, blank_is_null: bool = True) -> Column:
     """Cast ``c`` of type ``source`` to ``target``; fail the job on a lossy conversion.
 
-    Text numbers go through double so that '40.0' becomes 40; empty or blank text is NULL.
+    Text numbers go through double so that '40.0' becomes 40.  Empty or blank text is NULL, or
+    fails like any other text when ``blank_is_null`` is off.
     """
     if target == "string":
         return c if isinstance(source, T.StringType) else c.cast("string")
     if isinstance(source, T.StringType):
         text = F.trim(c)
-        blank = text == F.lit("")
+        blank = (text == F.lit("")) if blank_is_null else F.lit(False)
         if target in ("int", "bigint"):
             d = text.try_cast("double")
             ok = d.isNotNull() & (d == F.floor(d))

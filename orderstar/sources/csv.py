@@ -7,9 +7,10 @@ like a file listing), reads each group with its own header, selects the columns
 converts them strictly and unions the groups.
 
 Quoted fields may hold line breaks (LF or CR LF, kept as they are), doubled quotes and
-leading or trailing spaces.  An empty unquoted field is NULL; a quoted empty field ("") is
-empty text.  A record with the wrong number of fields or a value that does not convert
-fails the read.
+leading or trailing spaces.  Records end in LF or CR LF, as the header line does.  An empty
+unquoted field is NULL; a quoted empty field ("") is empty text.  A record with the wrong
+number of fields or a value that does not convert fails the read; so does a number or time of
+spaces or quoted empty text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstar.entities import Entity
 from orderstar.operators.clean import resolve_column
@@ -32,7 +34,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
-    "lineSep": "\n",
     "nullValue": _NO_NULL_TEXT,
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -47,8 +48,11 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
-def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """All CSV files under ``path`` as ``entity``'s typed columns (not cleaned further)."""
+def read_csv_export(
+    spark: SparkSession, path: str, entity: Entity, delimiter: str = ",", file_column: str | None = None
+) -> DataFrame:
+    """All CSV files under ``path`` as ``entity``'s typed columns (not cleaned further), and each
+    row's file name in ``file_column`` if that is given."""
     groups: dict[str, list[str]] = defaultdict(list)
     for f in csv_files(spark, path):
         header = fs.first_line(spark, f).lstrip("﻿").rstrip("\r")
@@ -57,12 +61,14 @@ def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame
         raise FileNotFoundError(f"no CSV files under {path}")
     parts = []
     for files in groups.values():
-        raw = spark.read.options(**CSV_OPTIONS).csv(files)
+        raw = spark.read.options(**CSV_OPTIONS, sep=delimiter).csv(files)
         fields = {f.name: f.dataType for f in raw.schema.fields}
         cols = []
         for c in entity.columns:
             src = resolve_column(raw, c.name, c.aliases)
-            cols.append(strict_cast(raw[f"`{src}`"], fields[src], c.spark_type, c.name).alias(c.name))
+            cols.append(strict_cast(raw[f"`{src}`"], fields[src], c.spark_type, c.name, blank_is_null=False).alias(c.name))
+        if file_column:
+            cols.append(F.col("_metadata.file_name").alias(file_column))
         parts.append(raw.select(*cols))
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, ENTITY_ALIASES, RAW_TABLES, Entity
+from orderstar.sources.csv import read_csv_export
 
 
 def table_path(folder: str | Mapping[str, str], table: str) -> str:
@@ -27,8 +28,17 @@ def read_table(spark: SparkSession, folder: str | Mapping[str, str], table: str)
 
 
 def read_raw(spark: SparkSession, folder: str | Mapping[str, str], entity: str) -> DataFrame:
-    """The raw export of ``entity`` from a folder of Parquet exports."""
-    return read_table(spark, folder, RAW_TABLES[entity])
+    """The raw export of ``entity`` from a folder of Parquet exports, or from its own path."""
+    return read_export(spark, table_path(folder, RAW_TABLES[entity]), ENTITIES[entity])
+
+
+def read_export(spark: SparkSession, path: str, entity: Entity, file_column: str | None = None) -> DataFrame:
+    """One export: CSV if its path ends in ``.csv``, else Parquet; with each row's file name in
+    ``file_column`` if that is given."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv_export(spark, path, entity, file_column=file_column)
+    raw = spark.read.parquet(path)
+    return raw.select("*", F.col("_metadata.file_name").alias(file_column)) if file_column else raw
 
 
 def entity_name(file_name: str) -> str:

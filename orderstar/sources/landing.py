@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES
 from orderstar.operators.clean import clean
-from orderstar.sources.exports import route
+from orderstar.sources.exports import read_export, route
 from orderstar.sources.store import TableStore
 
 
@@ -27,7 +27,7 @@ def load_exports(spark: SparkSession, export_paths: list[str], store: TableStore
     routed = [(p, route(p)) for p in export_paths]
     parts = []
     for path, entity in routed:
-        raw = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("source_file"))
+        raw = read_export(spark, path, entity, file_column="source_file")
         landed = store.write(f"raw_{entity.name}", raw)
         processed = store.write(f"processed_{entity.name}", clean(landed.drop("source_file"), entity))
         both = landed.select(F.lit(1).alias("r"), F.lit(0).alias("p")).unionByName(

@@ -2,9 +2,11 @@ import os
 
 import pytest
 
-from orderstar.entities import ORDER_REVIEWS
+from orderstar.entities import ORDER_PAYMENTS, ORDER_REVIEWS
 from orderstar.sources.csv import read_csv_export
 from orderstar.sources.exports import entity_name, file_manifest, route
+from orderstar.sources.landing import load_exports
+from orderstar.sources.store import TableStore
 
 
 def test_routing_by_name_before_first_dot():
@@ -55,3 +57,36 @@ def test_csv_malformed_record_fails(spark, tmp_path):
     )
     with pytest.raises(Exception):
         read_csv_export(spark, str(tmp_path / "bad"), ORDER_REVIEWS).collect()
+
+
+PAYMENT_HEADER = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
+
+
+def _payments(folder, delimiter, ending, *records):
+    """A made-up payment export."""
+    os.makedirs(folder)
+    lines = [delimiter.join(r) + ending for r in (PAYMENT_HEADER, *records)]
+    with open(f"{folder}/part.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("".join(lines))
+    return str(folder)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_takes_both_line_endings_and_any_delimiter(spark, tmp_path, ending):
+    path = _payments(tmp_path / "in", ";", ending, ["o1", "1", '"a;\nb"', "2", "10.5"], ["o2", "1", "", "", "3"])
+    rows = sorted(tuple(r) for r in read_csv_export(spark, path, ORDER_PAYMENTS, delimiter=";").collect())
+    assert rows == [("o1", 1, "a;\nb", 2, 10.5), ("o2", 1, None, None, 3.0)]
+
+
+@pytest.mark.parametrize("blank", ["   ", '""'])
+def test_csv_refuses_blank_numbers(spark, tmp_path, blank):
+    path = _payments(tmp_path / "in", ",", "\n", ["o1", "1", "card", blank, "10.5"])
+    with pytest.raises(Exception, match="payment_installments"):
+        read_csv_export(spark, path, ORDER_PAYMENTS).collect()
+
+
+def test_exports_load_from_csv_with_their_file_names(spark, tmp_path):
+    path = _payments(tmp_path / "raw_order_payments.csv", ",", "\r\n", ["o1", "1", "card", "2", "10.5"], ["o1", "1", "card", "2", "10.5"])
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert [tuple(r) for r in load_exports(spark, [path], store).collect()] == [("order_payments", 2, 1)]
+    assert {r.source_file for r in store.read("raw_order_payments").collect()} == {"part.csv"}
