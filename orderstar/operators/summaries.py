@@ -1,118 +1,45 @@
-"""Per-partition summaries for two aggregates that plain grouping expresses badly.
-
-* ``frequent_items`` finds the values holding at least a given share of the rows in one
-  pass: each task keeps a Misra-Gries summary of at most ``k`` counters (an undercount of at
-  most n/(k+1) for its n rows); summaries of all tasks are then added by a small group-by.
-* ``cooccurrence`` counts, for every pair of labels, the groups that hold both.  Each task
-  turns its groups into an indicator matrix and adds up its Gram matrix, so the output of a
-  task is bounded by the square of the label vocabulary, however many groups or pairs it
-  sees; pairs are never listed per group.
-
-Both run as ``mapInPandas`` over Arrow batches: NumPy does the arithmetic inside tasks while
-Spark partitions the input and combines the partial results.
-"""
+"""Frequent values in one pass, and how often labels occur together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequent_items(df: DataFrame, column: str, support: float, k: int = 1000) -> DataFrame:
-    """Values of ``column`` holding at least ``support`` of all rows (NULLs count as rows).
+def frequent_items(df: DataFrame, column: str, support: float, tracked: int = 10_000) -> DataFrame:
+    """Values of ``column`` holding about ``support`` of all rows or more (NULLs count as rows).
 
-    Returns item, approx_count (a lower bound, at most n/(k+1) below the true count) and
-    approx_share.  Every value with a share of at least ``support`` is returned, and none
-    whose true share is below ``support - 1/(k+1)``."""
+    Returns item, approx_count and approx_share.  A frequent-items sketch of ``tracked`` values
+    counts with an error of at most 5/``tracked`` of all rows.  Every value with a share of at
+    least ``support`` is returned, and none whose true share is below it by twice that error."""
     if not 0 < support < 1:
         raise ValueError("support must lie in (0, 1)")
-
-    # Task-side functions are closures so that workers need nothing but pandas.
-    def _misra_gries_trim(counts: dict, k: int) -> dict:
-        """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {item: c - cut for item, c in counts.items() if c > cut}
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            values = pdf[column]
-            rows += len(values)
-            for item, c in values.dropna().value_counts().items():
-                counts[item] = counts.get(item, 0) + int(c)
-            if len(counts) > 2 * k:
-                counts = _misra_gries_trim(counts, k)
-        counts = _misra_gries_trim(counts, k)
-        out = pd.DataFrame({"item": list(counts.keys()), "cnt": list(counts.values()), "rows": 0})
-        marker = pd.DataFrame({"item": [None], "cnt": [0], "rows": [rows]})
-        yield pd.concat([out, marker], ignore_index=True).astype({"cnt": "int64", "rows": "int64"})
-
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        summarize, "item string, cnt bigint, rows bigint"
+    error = 5 / tracked
+    if error >= support / 2:
+        raise ValueError(f"{tracked} tracked values are too few for a support of {support}")
+    # No more than this many values can reach the threshold; one more for NULL.
+    most = ceil(1 / (support - 2 * error)) + 1
+    sketch = df.agg(
+        F.expr(f"approx_top_k(cast(`{column}` as string), {most}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
     )
-    merged = parts.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"))
-    # One row per candidate plus one total row: a few thousand rows at most.
-    total = F.max(F.when(F.col("item").isNull(), F.col("rows"))).over(Window.partitionBy())
-    scored = merged.select("item", "cnt", total.alias("n"))
-    threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * F.col("n")
-    return scored.where(F.col("item").isNotNull() & (F.col("cnt") >= threshold)).select(
-        "item",
-        F.col("cnt").alias("approx_count"),
-        (F.col("cnt") / F.col("n")).alias("approx_share"),
+    found = sketch.select("n", F.inline("top")).where(F.col("item").isNotNull())
+    return found.where(F.col("count") >= (support - error) * F.col("n")).select(
+        "item", F.col("count").alias("approx_count"), (F.col("count") / F.col("n")).alias("approx_share")
     )
 
 
 def cooccurrence(df: DataFrame, group: str, label: str) -> DataFrame:
     """For each unordered pair of different labels (label_a < label_b), the number of groups
-    holding both, with the number of groups that hold any label (``groups``)."""
-    sets = df.where(F.col(label).isNotNull()).groupBy(group).agg(F.collect_set(label).alias("labels"))
-
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocab: dict[str, int] = {}
-        total = np.zeros((0, 0), dtype=np.int64)
-        groups = 0
-        for pdf in batches:
-            groups += len(pdf)
-            lists = pdf["labels"]
-            flat = [x for xs in lists for x in xs]
-            for x in flat:
-                if x not in vocab:
-                    vocab[x] = len(vocab)
-            v = len(vocab)
-            if total.shape[0] < v:
-                grown = np.zeros((v, v), dtype=np.int64)
-                grown[: total.shape[0], : total.shape[1]] = total
-                total = grown
-            if not flat:
-                continue
-            rows = np.repeat(np.arange(len(lists)), [len(xs) for xs in lists])
-            cols = np.fromiter((vocab[x] for x in flat), dtype=np.int64, count=len(flat))
-            x = np.zeros((len(lists), v), dtype=np.float32)
-            x[rows, cols] = 1.0
-            total += np.rint(x.T @ x).astype(np.int64)
-        names = list(vocab)
-        ia, ib = np.nonzero(np.triu(total, 1) + np.tril(total, -1))
-        keep = [i for i in range(len(ia)) if names[ia[i]] < names[ib[i]]]
-        out = pd.DataFrame(
-            {
-                "label_a": [names[ia[i]] for i in keep],
-                "label_b": [names[ib[i]] for i in keep],
-                "orders": [int(total[ia[i], ib[i]]) for i in keep],
-                "groups": 0,
-            }
-        )
-        marker = pd.DataFrame({"label_a": [None], "label_b": [None], "orders": [0], "groups": [groups]})
-        yield pd.concat([out, marker], ignore_index=True).astype({"orders": "int64", "groups": "int64"})
-
-    parts = sets.mapInPandas(gram, "label_a string, label_b string, orders bigint, groups bigint")
-    merged = parts.groupBy("label_a", "label_b").agg(F.sum("orders").alias("orders"), F.sum("groups").alias("groups"))
-    # At most one row per label pair plus the total row.
-    total = F.max(F.when(F.col("label_a").isNull(), F.col("groups"))).over(Window.partitionBy())
-    return merged.select("label_a", "label_b", "orders", total.alias("groups")).where(F.col("label_a").isNotNull())
+    holding both, with the number of groups that hold any label (``groups``).
+
+    Repeated labels of a group are removed first, and pairs are counted within each task before
+    they are shuffled, so the shuffle holds at most one row per pair and task."""
+    sets = df.where(F.col(label).isNotNull()).groupBy(group).agg(F.sort_array(F.collect_set(label)).alias("labels"))
+    first = sets.select("labels", F.posexplode("labels").alias("position", "label_a"))
+    rest = F.expr("slice(labels, position + 2, size(labels))")
+    pairs = first.select("label_a", F.explode(rest).alias("label_b"))
+    counted = pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.withColumn("groups", sets.agg(F.count(F.lit(1))).scalar())

@@ -647,7 +647,7 @@ def order_summary(orders: DataFrame, items: DataFrame, payments: DataFrame, revi
 # -- co-occurrence and heavy hitters ----------------------------------------------------------
 def category_pairs(lines: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Orders holding both labels of each unordered label pair, and that count's share of
-    all orders with lines (computed from per-task Gram matrices, see ``cooccurrence``)."""
+    all orders with lines."""
     from orderstar.operators.summaries import cooccurrence
 
     order_labels = with_label(lines, products, translation).select("order_id", "label")
@@ -659,11 +659,11 @@ def category_pairs(lines: DataFrame, products: DataFrame, translation: DataFrame
     )
 
 
-def approx_heavy_sellers(lines: DataFrame, sellers: DataFrame, support: float = 0.02, k: int = 1000) -> DataFrame:
+def approx_heavy_sellers(lines: DataFrame, sellers: DataFrame, support: float = 0.02) -> DataFrame:
     from orderstar.operators.summaries import frequent_items
 
     s = with_seller(lines, sellers).select("seller_id")
-    heavy = frequent_items(s, "seller_id", support, k)
+    heavy = frequent_items(s, "seller_id", support)
     return heavy.select(
         F.col("item").alias("seller_id"), F.col("approx_count").cast("bigint").alias("approx_lines"),
         F.col("approx_share").cast("double"),

@@ -1,4 +1,4 @@
-"""Per-task summaries checked against brute force on small rows (including odd ones)."""
+"""Frequent values and label pairs checked against brute force on small rows (including odd ones)."""
 
 import itertools
 import random
@@ -36,7 +36,7 @@ def test_frequent_items_bounds(spark):
     df = spark.createDataFrame(rows, "s string").repartition(7)
     n = len(rows)
     truth = Counter(r[0] for r in rows)
-    got = {r.item: r.approx_count for r in frequent_items(df, "s", 0.02, k=200).collect()}
+    got = {r.item: r.approx_count for r in frequent_items(df, "s", 0.02, tracked=1500).collect()}
     for item, c in truth.items():
         if item is not None and c >= 0.02 * n:
             assert item in got
