@@ -26,7 +26,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.sources.store import TableStore, month_part
+
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
+OPEN = "open"
+
+
+def version_part() -> Column:
+    """The part that stores a version: the open ones together, the others by closing month."""
+    return month_part(VALID_TO, OPEN)
 
 
 def latest_change(history: DataFrame) -> dt.datetime | None:
@@ -104,6 +112,17 @@ def apply_extract(
     return closed.unionByName(changed)
 
 
+def record_extract(
+    store: TableStore, table: str, extract: DataFrame, key: str, check_cols: Sequence[str], run_time: dt.datetime
+) -> DataFrame:
+    """Apply an extract, later than all before it, to a stored history and return the history.
+
+    Only open versions are read and rewritten; closed ones are added beside the earlier ones."""
+    open_versions = store.read_or_none(table, [OPEN])
+    versions = apply_extract(open_versions, extract, key, check_cols, run_time, check_time=False)
+    return store.write_parts(table, versions, version_part(), replace=[OPEN])
+
+
 def extract_times(extracts: DataFrame, time_col: str) -> list[dt.datetime]:
     """The distinct extract times, in order (one small aggregate)."""
     return [r[0] for r in extracts.select(time_col).distinct().orderBy(time_col).collect()]

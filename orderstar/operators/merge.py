@@ -4,15 +4,21 @@ Replace target rows whose key is in the source, insert the other source rows, ne
 delete.  The source is first reduced to one row per key by an aggregate that fails the job
 when a key occurs twice; that aggregate hash-partitions the source by the key, which the
 anti join then reuses.  NULL keys in the source never match and are not inserted.
+
+A stored table is kept in parts, such as months.  Its merge first finds the source rows that
+are new or differ from the stored ones, and then rewrites only the parts these rows enter or
+leave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.sources.store import TableStore
+
 
 def unique_by_key(source: DataFrame, key: str | Sequence[str], what: str = "source") -> DataFrame:
     """Source rows with a non-NULL key; a key held by two rows fails the job."""
@@ -48,9 +54,29 @@ def merge_by_key(target: DataFrame | None, source: DataFrame, key: str | Sequenc
     return kept.unionByName(src)
 
 
-def upsert_table(store, table: str, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Merge ``source`` into the stored ``table`` by key and store the result as the table's
-    next version; a missing table is created from the source.  The previous version stays
-    readable until the new one is committed."""
+def upsert_table(
+    store: TableStore, table: str, source: DataFrame, key: str | Sequence[str], part: Column | None = None
+) -> DataFrame:
+    """Merge ``source`` into the stored ``table`` by key and return the table.
+
+    ``part`` names the part of a row from its columns; without it the table is one part.  A
+    missing table is created from the source, and a source that changes nothing writes no new
+    version.  The previous version stays readable until the new one is committed."""
+    keys = [key] if isinstance(key, str) else list(key)
+    part = F.lit("all") if part is None else part
+    source = unique_by_key(source, keys)
     target = store.read_or_none(table)
-    return store.write(table, merge_by_key(target, source, key))
+    if target is None:
+        return store.write_parts(table, source, part)
+    row = F.struct(*[F.col(f"`{c}`") for c in target.columns])
+    old = target.select(row.alias("old"), part.alias("old_part"))
+    new = source.select(row.alias("new"), part.alias("new_part"))
+    same_key = [F.col(f"new.`{k}`") == F.col(f"old.`{k}`") for k in keys]
+    changed = new.join(old, same_key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    changes = store.write(f"{table}_changes", changed.select("new", "new_part", "old_part"))
+    # As many names as the table has parts.
+    touched = {name for r in changes.select("new_part", "old_part").distinct().collect() for name in r if name is not None}
+    if not touched:
+        return target
+    merged = merge_by_key(store.read(table, touched), changes.select("new.*"), keys)
+    return store.write_parts(table, merged, part, replace=touched)

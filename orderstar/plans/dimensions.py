@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from orderstar.entities import CATEGORY_TRANSLATION, CUSTOMERS, PRODUCTS, SELLERS, Entity
 from orderstar.functions.keys import surrogate_key
 from orderstar.functions.text import trim_spaces
-from orderstar.operators.history import VALID_FROM, VALID_TO
-from orderstar.operators.merge import merge_by_key
+from orderstar.operators.history import VALID_FROM, VALID_TO, version_part
+from orderstar.operators.merge import upsert_table
+from orderstar.sources.store import TableStore
 
 DIMENSION_ENTITIES = {"customers": CUSTOMERS, "products": PRODUCTS, "sellers": SELLERS}
 PK = {"customers": "customer_pk", "products": "product_pk", "sellers": "seller_pk"}
@@ -54,10 +55,10 @@ def changed_since_last_build(dimension: DataFrame | None, rows: DataFrame) -> Da
     return rows.where((F.col(VALID_FROM) > m) | (F.col(VALID_TO) > m))
 
 
-def update_dimension(dimension: DataFrame | None, history: DataFrame, entity_name: str) -> DataFrame:
-    """The dimension after merging the history's new and newly closed versions by key."""
-    rows = dimension_rows(history, entity_name)
-    return merge_by_key(dimension, changed_since_last_build(dimension, rows), PK[entity_name])
+def update_dimension(store: TableStore, table: str, history: DataFrame, entity_name: str) -> DataFrame:
+    """Merge the history's new and newly closed versions into the stored dimension by key."""
+    rows = changed_since_last_build(store.read_or_none(table), dimension_rows(history, entity_name))
+    return upsert_table(store, table, rows, PK[entity_name], version_part())
 
 
 def current_versions(dimension: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ REVIEW_FACT_COLUMNS = [
 ]
 FACT_KEYS = {"order_items": "order_item_pk", "order_payments": "payment_pk", "order_reviews": "review_pk"}
 FACT_COLUMNS = {"order_items": ITEM_FACT_COLUMNS, "order_payments": PAYMENT_FACT_COLUMNS, "order_reviews": REVIEW_FACT_COLUMNS}
+PURCHASE_DATE = "order_purchase_date"  # facts are stored by the month of this column
 REJECT_COLUMNS = ["fact", "source_key", "reason"]
 
 

@@ -156,7 +156,7 @@ def incremental_dimension_products(spark: SparkSession, folder: str) -> DataFram
     """Apply the product extracts one by one, updating the stored dimension after each run
     from the versions opened or closed since its last build."""
     from orderstar.entities import EXTRACT_TIME
-    from orderstar.operators.history import apply_extract, extract_times
+    from orderstar.operators.history import extract_times, record_extract
     from orderstar.sources.store import TableStore
 
     store = TableStore(spark, new_run_folder(spark, "incremental_dimension_products"))
@@ -164,12 +164,8 @@ def incremental_dimension_products(spark: SparkSession, folder: str) -> DataFram
     extracts = read_table(spark, folder, EXTRACT_TABLES["products"])
     for t in extract_times(extracts, EXTRACT_TIME):
         one = clean(extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz")), entity)
-        history = apply_extract(
-            store.read_or_none("history"), one, "product_id", dimensions.check_columns(entity), t
-        )
-        history = store.write("history", history)
-        dim = dimensions.update_dimension(store.read_or_none("dim_products"), history, "products")
-        store.write("dim_products", dim)
+        history = record_extract(store, "history", one, "product_id", dimensions.check_columns(entity), t)
+        dimensions.update_dimension(store, "dim_products", history, "products")
     return store.read("dim_products")
 
 

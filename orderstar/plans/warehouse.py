@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
 from orderstar.operators.clean import clean
-from orderstar.operators.history import apply_extract, extract_times, latest_change
-from orderstar.operators.merge import merge_by_key
+from orderstar.operators.history import extract_times, latest_change, record_extract
+from orderstar.operators.merge import upsert_table
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
 from orderstar.sources.exports import read_raw, read_table, table_path
-from orderstar.sources.store import TableStore
+from orderstar.sources.store import TableStore, month_part
 from orderstar.workspace import input_fingerprint
 
 # The customer export is a single current snapshot, taken as of this time.
@@ -189,7 +189,8 @@ class Warehouse:
         if last is not None and last > t:
             raise ValueError(f"the {entity} of {t} are older than the latest change in the history, {last}")
         if last != t:  # else the history was written, but the process stopped before the marker
-            self._write(name, apply_extract(history, extract, dimensions.natural_key(ent), dimensions.check_columns(ent), t))
+            key, columns = dimensions.natural_key(ent), dimensions.check_columns(ent)
+            self._tables[name] = record_extract(self.store, name, extract, key, columns, t)
         fs.write_text(self.spark, marker, self.load_id)
 
     def _snapshot_customers(self) -> None:
@@ -202,8 +203,8 @@ class Warehouse:
             self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)
 
     def _dimension(self, entity: str) -> None:
-        current = self.store.read_or_none(f"dim_{entity}")
-        self._write(f"dim_{entity}", dimensions.update_dimension(current, self.history(entity), entity))
+        name = f"dim_{entity}"
+        self._tables[name] = dimensions.update_dimension(self.store, name, self.history(entity), entity)
 
     def _translation(self) -> None:
         self._write(
@@ -231,8 +232,9 @@ class Warehouse:
         # The candidate rows are computed once and stored, so the fact merge and the
         # rejects table read them instead of repeating the joins.
         staged = self._write(f"candidates_{fact}", self.candidates(fact))
-        target = self.store.read_or_none(f"fact_{fact}")
-        self._write(f"fact_{fact}", merge_by_key(target, facts.kept(staged, fact), facts.FACT_KEYS[fact]))
+        self._tables[f"fact_{fact}"] = upsert_table(
+            self.store, f"fact_{fact}", facts.kept(staged, fact), facts.FACT_KEYS[fact], month_part(facts.PURCHASE_DATE, "none")
+        )
 
     def _rejects(self) -> None:
         parts = [facts.rejected(self.table(f"candidates_{f}")) for f in facts.FACT_KEYS]

@@ -7,17 +7,31 @@ take the newest version that has it.  A write that fails part-way leaves a folde
 the marker, which readers skip, so the previous version stays readable and unchanged.  The
 convention assumes one writer per table.  Older versions are kept for the operator's own
 retention policy; this module never deletes them.
+
+Large tables that change in few places are kept in *parts*, for example one per month.  A
+version of such a table holds only the parts that changed; its ``_SUCCESS`` marker lists the
+folders of all parts, those of earlier versions included.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderstar.sources import fs
 
 _VERSION = re.compile(r"^v(\d{9})$")
+_PART = "stored_part"
+
+
+def month_part(date: str, missing: str) -> Column:
+    """The month of a date column as the name of a part; ``missing`` where it is NULL."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(missing))
 
 
 class TableStore:
@@ -48,23 +62,58 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        p = self.current_path(table)
-        if p is None:
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The newest version of a table, or only the named parts of it."""
+        df = self.read_or_none(table, parts)
+        if df is None:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
-        return self.spark.read.parquet(p)
+        return df
 
-    def read_or_none(self, table: str) -> DataFrame | None:
-        p = self.current_path(table)
-        return None if p is None else self.spark.read.parquet(p)
+    def read_or_none(self, table: str, parts: Collection[str] | None = None) -> DataFrame | None:
+        path = self.current_path(table)
+        if path is None:
+            return None
+        listed = self._listed(path)
+        if listed is None:
+            if parts is not None:
+                raise ValueError(f"table {table} is not kept in parts")
+            return self.spark.read.parquet(path)
+        schema = StructType.fromJson(listed["schema"])
+        folders = [f"{self.path(table)}/{f}" for p, held in listed["parts"].items() if parts is None or p in parts for f in held]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _listed(self, version: str) -> dict | None:
+        """Schema and part folders of a version; None for a table that has no parts."""
+        text = fs.read_text(self.spark, f"{version}/_SUCCESS")
+        return json.loads(text) if text else None
+
+    def _next(self, table: str) -> str:
+        versions = self._versions(table)
+        return f"v{(versions[-1][0] + 1) if versions else 1:09d}"
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return the committed table."""
-        versions = self._versions(table)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        target = f"{self.path(table)}/v{nxt:09d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        target = f"{self.path(table)}/{self._next(table)}"
+        df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
+
+    def write_parts(self, table: str, df: DataFrame, part: Column, replace: Collection[str] = ()) -> DataFrame:
+        """Add the rows of ``df`` to the parts that ``part`` names, and return the committed table.
+
+        Parts in ``replace`` lose their earlier rows; all other files stay as they are.  Names
+        of parts are short texts of letters, digits and hyphens, never NULL."""
+        current = self.current_path(table)
+        listed = self._listed(current) if current else {"parts": {}}
+        if listed is None:
+            raise ValueError(f"table {table} is not kept in parts")
+        version = self._next(table)
+        # Rebalancing gives a small part one file and splits a large one over tasks.
+        rows = df.withColumn(_PART, part).hint("rebalance", F.col(_PART))
+        rows.write.mode("errorifexists").partitionBy(_PART).parquet(f"{self.path(table)}/{version}/rows")
+        folders = {p: held for p, held in listed["parts"].items() if p not in replace}
+        for name, is_dir, _, _ in fs.list_dir(self.spark, f"{self.path(table)}/{version}/rows"):
+            if is_dir and name.startswith(f"{_PART}="):
+                folders.setdefault(name.partition("=")[2], []).append(f"{version}/rows/{name}")
+        commit = {"schema": df.schema.jsonValue(), "parts": folders}
+        fs.write_text(self.spark, f"{self.path(table)}/{version}/_SUCCESS", json.dumps(commit))
+        return self.read(table)

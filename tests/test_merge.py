@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from orderstar.operators.history import record_extract
 from orderstar.operators.merge import merge_by_key, upsert_table
-from orderstar.sources.store import TableStore
+from orderstar.sources.store import TableStore, month_part
 
 
 def test_merge_replaces_inserts_and_never_deletes(spark):
@@ -21,8 +25,6 @@ def test_duplicate_source_key_fails(spark):
 
 
 def test_failed_write_keeps_previous_version(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     store = TableStore(spark, str(tmp_path / "store"))
     upsert_table(store, "t", spark.createDataFrame([("k1", 1)], "k string, v int"), "k")
     bad = spark.createDataFrame([("k2", 2)], "k string, v int").select(
@@ -31,3 +33,49 @@ def test_failed_write_keeps_previous_version(spark, tmp_path):
     with pytest.raises(Exception, match="write interrupted"):
         upsert_table(store, "t", bad, "k")
     assert [tuple(r) for r in store.read("t").collect()] == [("k1", 1)]
+
+
+def _files(df, part):
+    return {f for f in df.inputFiles() if f"stored_part={part}/" in f}
+
+
+def test_merge_rewrites_only_the_months_that_change(spark, tmp_path):
+    store, schema, month = TableStore(spark, str(tmp_path / "store")), "k string, v int, day date", month_part("day", "none")
+    jan, feb, mar = dt.date(2018, 1, 5), dt.date(2018, 2, 5), dt.date(2018, 3, 5)
+    load = lambda rows: upsert_table(store, "t", spark.createDataFrame(rows, schema), "k", month)
+    first = load([("a", 1, jan), ("b", 2, feb), ("c", 3, mar), ("d", None, None), ("e", 5, feb)])
+    # b moves from February to March, f is new, a and d come again unchanged
+    second = load([("a", 1, jan), ("b", 2, mar), ("d", None, None), ("f", 6, mar)])
+    expected = {("a", 1, jan), ("b", 2, mar), ("c", 3, mar), ("d", None, None), ("e", 5, feb), ("f", 6, mar)}
+    assert second.count() == len(expected) and {tuple(r) for r in second.collect()} == expected
+    for part, same in (("2018-01", True), ("none", True), ("2018-02", False), ("2018-03", False)):
+        assert _files(first, part) and (_files(first, part) == _files(second, part)) == same
+    version = store.current_path("t")
+    assert {tuple(r) for r in load([("b", 2, mar), ("e", 5, feb)]).collect()} == expected
+    assert store.current_path("t") == version
+    assert {tuple(r) for r in load([("e", 5, mar)]).collect()} == expected - {("e", 5, feb)} | {("e", 5, mar)}
+    assert not _files(store.read("t"), "2018-02")
+
+
+def test_merge_of_empty_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    nothing = spark.createDataFrame([], "k string, v int")
+    assert upsert_table(store, "t", nothing, "k").collect() == []
+    assert upsert_table(store, "t", nothing, "k").collect() == []
+    assert [tuple(r) for r in upsert_table(store, "t", spark.createDataFrame([("a", 1)], "k string, v int"), "k").collect()] == [("a", 1)]
+
+
+def test_stored_history_keeps_the_files_of_closed_versions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    days = [dt.datetime(2018, m, 1) for m in (1, 2, 3, 4)]
+    extracts = [[("a", "x"), ("b", "x")], [("a", "y"), ("b", "x")], [("a", "y")], [("a", "z"), ("b", "x")]]
+    closed = set()
+    for day, rows in zip(days, extracts):
+        history = record_extract(store, "h", spark.createDataFrame(rows, "k string, v string"), "k", ["v"], day)
+        now = set(history.inputFiles()) - _files(history, "open")
+        assert closed <= now
+        closed = now
+    jan, feb, mar, apr = days
+    assert {tuple(r) for r in history.collect()} == {
+        ("a", "x", jan, feb), ("b", "x", jan, mar), ("a", "y", feb, apr), ("a", "z", apr, None), ("b", "x", apr, None)
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderstar.entities import ORDERS, ORDER_ITEMS, ORDER_REVIEWS
 from orderstar.operators.history import apply_extract
 from orderstar.plans import calendar, dimensions, facts
+from orderstar.sources.store import TableStore
 
 D = dt.datetime
 
@@ -93,7 +94,7 @@ def test_review_tie_break_and_null_ids(spark):
     assert reasons == ["duplicate_key", "null_key"]
 
 
-def test_incremental_dimension_equals_rebuild(spark):
+def test_incremental_dimension_equals_rebuild(spark, tmp_path):
     times = [D(2024, 1, 1), D(2024, 2, 1), D(2024, 3, 1), D(2024, 4, 1)]
     extracts = [
         [("a", "x"), ("b", "x"), ("c", None), ("e", None)],
@@ -102,7 +103,7 @@ def test_incremental_dimension_equals_rebuild(spark):
         [("a", "x"), ("b", "x"), ("c", "x"), ("e", None)],          # only d disappears
     ]
     cols = "customer_id string, customer_unique_id string"
-    history, dim = None, None
+    history, store = None, TableStore(spark, str(tmp_path))
     check = ["customer_unique_id"]
     for t, rows in zip(times, extracts):
         ex = spark.createDataFrame(rows, cols)
@@ -113,8 +114,7 @@ def test_incremental_dimension_equals_rebuild(spark):
             F.lit(None).cast("string").alias("customer_city"), F.lit(None).cast("string").alias("customer_state"),
             "valid_from", "valid_to",
         )
-        dim = dimensions.update_dimension(dim, hist_full, "customers")
-        dim = spark.createDataFrame(dim.collect(), dim.schema)
+        dim = dimensions.update_dimension(store, "dim_customers", hist_full, "customers")
         rebuilt = dimensions.dimension_rows(hist_full, "customers")
         assert sorted(map(repr, dim.collect())) == sorted(map(repr, rebuilt.collect()))
         open_keys = [r.customer_id for r in dim.where(F.col("valid_to").isNull()).collect()]
