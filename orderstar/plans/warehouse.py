@@ -10,8 +10,9 @@ marker for this load.  So
   earlier loads stored;
 * reading one table runs only the steps that this table needs.
 
-Snapshots also leave a marker per run time.  A run time that is already in a history is not
-applied twice, and one older than the latest change is refused.
+Snapshots also leave a marker per run time, which names what was applied.  The same snapshot is
+not applied twice; another one of the same run time, or one older than the latest change, is
+refused.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from orderstar.sources.exports import read_raw, read_table, table_path
 from orderstar.sources.store import TableStore, month_part
 from orderstar.workspace import input_fingerprint
 
-# The customer export is a single current snapshot, taken as of this time.
+# The customer export is a single current snapshot; the first one counts as taken at this time.
 CUSTOMER_SNAPSHOT_TIME = dt.datetime(2019, 11, 1)
 
 STORED_TABLES = [
@@ -53,7 +54,8 @@ class BuildStepError(RuntimeError):
 
 @dataclass
 class WarehouseConfig:
-    customer_snapshot_time: dt.datetime = CUSTOMER_SNAPSHOT_TIME
+    # None: CUSTOMER_SNAPSHOT_TIME for the first load, then the time when the export was last modified (UTC).
+    customer_snapshot_time: dt.datetime | None = None
     calendar_start: dt.date = calendar.CALENDAR_START
     calendar_end: dt.date = calendar.CALENDAR_END
 
@@ -180,9 +182,14 @@ class Warehouse:
         self._write("order_header", facts.order_header(self.processed("orders")))
 
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
+        rows, total = extract.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*extract.columns).cast("decimal(20,0)"))).first()
+        content = f"rows {rows} {total}"
         marker = f"{self.root}/_snapshots/{entity}/{t:%Y%m%dT%H%M%S%f}.done"
-        if fs.exists(self.spark, marker):
-            return
+        applied = fs.read_text(self.spark, marker)
+        if applied is not None:
+            if applied == content or not applied.startswith("rows "):  # older markers don't say what was applied
+                return
+            raise ValueError(f"other {entity} of {t} are already in the history; changed ones need a later time")
         name, ent = f"history_{entity}", dimensions.DIMENSION_ENTITIES[entity]
         history = self.store.read_or_none(name)
         last = None if history is None else latest_change(history)
@@ -191,10 +198,15 @@ class Warehouse:
         if last != t:  # else the history was written, but the process stopped before the marker
             key, columns = dimensions.natural_key(ent), dimensions.check_columns(ent)
             self._tables[name] = record_extract(self.store, name, extract, key, columns, t)
-        fs.write_text(self.spark, marker, self.load_id)
+        fs.write_text(self.spark, marker, content)
 
     def _snapshot_customers(self) -> None:
-        self._apply("customers", self.processed("customers"), self.config.customer_snapshot_time)
+        export = table_path(self.exports, RAW_TABLES["customers"])
+        t = self.config.customer_snapshot_time
+        if t is None:
+            first = self.store.read_or_none("history_customers") is None
+            t = CUSTOMER_SNAPSHOT_TIME if first else fs.last_modified(self.spark, export)
+        self._apply("customers", self.processed("customers"), t)
 
     def _snapshot_extracts(self, entity: str) -> None:
         extracts = read_table(self.spark, self.exports, EXTRACT_TABLES[entity])

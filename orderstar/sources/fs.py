@@ -7,6 +7,8 @@ calls and tiny marker files pass through the Spark driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 
@@ -58,6 +60,12 @@ def summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return int(content.getLength()), int(content.getFileCount()), int(fs.getFileStatus(p).getModificationTime())
 
 
+def last_modified(spark: SparkSession, path: str) -> dt.datetime:
+    """When a file or folder, or any file below it, was last modified (UTC, without zone)."""
+    latest = max([summary(spark, path)[2], *[modified for _, _, modified in files_under(spark, path)]])
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=latest)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file once: written aside, then renamed into place."""
     fs = _fs(spark, path)

@@ -126,3 +126,29 @@ def test_later_loads_extend_one_warehouse(spark, data_dir, tmp_path):
     assert again.store.current_path("fact_order_items") == stored
     with pytest.raises(BuildStepError, match="older than the latest change"):
         Warehouse(spark, first, root, day(3)).build()
+
+
+def test_changed_exports_of_a_folder_reach_history_and_facts(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "exports")
+    _exports(spark, data_dir, folder, [("o1", "c1", "shipped")], [("c1", "rome")], [("o1", 1.0)])
+    assert jobs.fact_order_items(spark, folder).count() == 1
+    new = _exports(spark, data_dir, str(tmp_path / "new"), [("o1", "c1", "shipped"), ("o2", "c2", "shipped")],
+                   [("c1", "bern"), ("c2", "cork")], [("o1", 1.0), ("o2", 2.0)])
+    for table in ("customers", "orders", "order_items"):
+        name = f"{RAW_TABLES[table]}.parquet"
+        spark.read.parquet(f"{new}/{name}").write.mode("overwrite").parquet(f"{folder}/{name}")
+    assert {r.order_id for r in jobs.fact_order_items(spark, folder).collect()} == {"o1", "o2"}
+    cities = {(r.customer_id, r.customer_city, r.valid_to is None) for r in jobs.dim_customers(spark, folder).collect()}
+    assert cities == {("c1", "rome", False), ("c1", "bern", True), ("c2", "cork", True)}
+
+
+def test_other_customers_of_a_recorded_time_are_refused(spark, data_dir, tmp_path):
+    root, config = str(tmp_path / "warehouse"), WarehouseConfig(customer_snapshot_time=dt.datetime(2019, 11, 1))
+    for name, city in (("first", "rome"), ("same", "rome"), ("other", "bern")):
+        exports = _exports(spark, data_dir, str(tmp_path / name), [("o1", "c1", "shipped")], [("c1", city)], [("o1", 1.0)])
+        load = Warehouse(spark, exports, root, config)
+        if name == "other":
+            with pytest.raises(BuildStepError, match="need a later time"):
+                load.history("customers")
+        else:
+            assert load.history("customers").count() == 1
