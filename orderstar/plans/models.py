@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -150,10 +150,12 @@ def predict_low_review(
     return scored.select("review_pk", vector_to_array("probability")[1].cast("double").alias("p_low"))
 
 
-# Segments from recency score (1-4, 4 = most recent), spend score (1-4) and order count.
+# Segments from recency score (1-4, 4 = most recent; null without a dated purchase), spend score
+# (1-4) and order count.
 def _segment(r: Column, m: Column, f: Column) -> Column:
     return (
-        F.when((f >= 2) & (r >= 3), "loyal")
+        F.when(r.isNull(), "undated")
+        .when((f >= 2) & (r >= 3), "loyal")
         .when(f >= 2, "loyal_at_risk")
         .when((r >= 3) & (m >= 3), "promising_high_value")
         .when(r >= 3, "recent_one_time")
@@ -162,21 +164,25 @@ def _segment(r: Column, m: Column, f: Column) -> Column:
     )
 
 
+def _score(value: Column, cuts: list[float]) -> Column:
+    """1 plus the number of distinct cuts that a value reaches; null for null."""
+    score = F.when(value.isNotNull(), 1)
+    for cut in sorted(set(cuts)):
+        score = score + (value >= cut).cast("int")
+    return score
+
+
 def segment_customers(lines: DataFrame, customers: DataFrame, as_of: dt.date = dt.date(2019, 9, 1)) -> DataFrame:
-    """Buying persons with recency and spend quartile scores and a campaign segment.
-
-    Quartile boundaries are fitted with approximate quantiles (``QuantileDiscretizer``), so
-    scoring is a per-row bucket lookup without any global sort."""
-    rfm = customer_rfm(lines, customers, as_of).where(F.col("recency_days").isNotNull())
-    rfm = rfm.withColumn("_neg_recency", -F.col("recency_days").cast("double"))
-    disc = Pipeline(stages=[
-        QuantileDiscretizer(numBuckets=4, inputCol="_neg_recency", outputCol="_r", relativeError=0.001),
-        QuantileDiscretizer(numBuckets=4, inputCol="monetary", outputCol="_m", relativeError=0.001),
-    ]).fit(rfm)
-    scored = disc.transform(rfm)
-    r = (F.col("_r") + 1).cast("int")
-    m = (F.col("_m") + 1).cast("int")
-    return scored.select(
+    """Every buying person with recency and spend quartile scores and a campaign segment.
+
+    Quartile boundaries are approximate quantiles over the persons with a dated purchase, so
+    scoring is a per-row comparison without any global sort.  Persons without one have no
+    recency score and form the segment ``undated``."""
+    rfm = customer_rfm(lines, customers, as_of).withColumn("_neg_recency", -F.col("recency_days").cast("double"))
+    dated = rfm.where(F.col("recency_days").isNotNull())
+    cuts = dated.approxQuantile(["_neg_recency", "monetary"], [0.25, 0.5, 0.75], 0.001)
+    r, m = (_score(F.col(c), q) for c, q in zip(("_neg_recency", "monetary"), cuts))
+    return rfm.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
         r.alias("recency_score"), m.alias("monetary_score"),
         _segment(r, m, F.col("frequency")).alias("segment"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from orderstar.plans import measures
+from orderstar.plans import measures, models
 
 d = dt.date
 
@@ -133,3 +133,16 @@ def test_customer_lifetime_value_windows(spark):
     assert (u1.revenue_90d, u1.revenue_365d, u1.revenue_total, u1.complete_365d) == (35.0, 155.0, 315.0, True)
     u2 = got["u2"]
     assert (u2.orders, u2.revenue_90d, u2.revenue_365d, u2.complete_365d) == (1, 7.0, 7.0, False)
+
+
+def test_segments_hold_every_buying_person(spark):
+    bought = [(f"o{i}", f"pk{i}", 10.0 * i, d(2019, 1, i)) for i in range(1, 9)]
+    bought += [("o9", "pk9", 75.0, None), ("o10", "pk10", None, d(2019, 1, 8))]
+    lines = spark.createDataFrame(bought, "order_id string, customer_fk string, price double, order_purchase_date date")
+    people = spark.createDataFrame([(f"pk{i}", f"c{i}", f"u{i}", "SP") for i in range(1, 11)],
+                                   "customer_pk string, customer_id string, customer_unique_id string, customer_state string")
+    got = {r.customer_unique_id: r for r in models.segment_customers(lines, people).collect()}
+    assert got.keys() == {f"u{i}" for i in range(1, 11)}
+    assert (got["u9"].segment, got["u9"].recency_days, got["u9"].recency_score, got["u9"].monetary_score) == ("undated", None, None, 4)
+    assert (got["u8"].segment, got["u8"].recency_score, got["u8"].monetary_score) == ("promising_high_value", 4, 4)
+    assert (got["u1"].segment, got["u10"].segment, got["u10"].monetary_score) == ("lapsed_low_value", "recent_one_time", 1)
