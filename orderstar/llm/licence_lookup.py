@@ -21,8 +21,12 @@ from orderstar.llm.tables import in_slices
 
 LICENCE_TEXTS = Path(__file__).parent / "licences"
 
-_NOTICE = re.compile(r"^\W*(?:copyright\b\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)|©|all rights reserved\W*$).*$", re.I | re.M)
+_NOTICE = re.compile(r"(?:^\W*|(?<=, ))(?:copyright\b\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)|©|all rights reserved\W*$).*(?:(?:(?<=,)|(?<=,\r))\n.*\S.*)*$", re.I | re.M)
+_ITEM_B = re.compile(r"\(b\)", re.I)
+_ITEM_C = re.compile(r"^[^\w\n(]*\(c\)", re.I | re.M)
 _TITLE = re.compile(r"\A\W*(?:the\s+)?[\w\s.-]{1,60}?\blicen[cs]e\b[\s:#*=-]*(?:\([\w\s.-]+\)\s*)?$", re.I | re.M)
+# Some licences end here and go on with advice on applying them, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _WORD = re.compile(r"[^\W_]+")
 _HYPHENS = re.compile("[-‐-―]")
 
@@ -32,12 +36,16 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
     "favour": "favor", "fulfil": "fulfill", "judgement": "judgment", "organisation": "organization",
     "whilst": "while", "wilful": "willful", "owner": "holder", "owners": "holders",
+    "https": "http",
 }
 
 
 def canonical(text: str | None) -> str:
     """The words of a text that identify a licence; empty for null."""
-    text = _NOTICE.sub("", _TITLE.sub("", text or "", count=1))
+    text = text or ""
+    if b := _ITEM_B.search(text):  # then a line that begins with (c) is the next item, not a notice
+        text = text[: b.end()] + _ITEM_C.sub("c", text[b.end() :])
+    text = _TITLE.sub("", _NOTICE.sub("", text), count=1)
     words = _WORD.findall(_HYPHENS.sub("", text.lower()))
     return " ".join([SPELLINGS.get(w, w) for w in words])
 
@@ -49,8 +57,12 @@ def canonical_digest(texts: pa.Array) -> pa.Array:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, licence_text) of the texts that come with the library, named by SPDX id."""
+    """(licence, licence_text) of the texts that come with the library, named by SPDX id.
+
+    GNU licences have no -only or -or-later, which their text leaves open.  A text with advice
+    after its terms has a second row without it."""
     rows = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(LICENCE_TEXTS.glob("*.txt"))]
+    rows += [(name, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS) for name, text in rows if _END_OF_TERMS in text]
     return spark.createDataFrame(rows, "licence string, licence_text string")
 
 

@@ -25,3 +25,15 @@ def test_variants(spark):
     want = [(i, "MIT" if i is None or i < len(same) else None) for i, _, _ in rows]
     assert got == sorted(want, key=str)
     assert find_licences(df.limit(0), known_licences(spark)).collect() == []
+
+
+def test_long_licences_are_found_with_and_without_their_appendix(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    whole = [(n, (LICENCE_TEXTS / f"{n}.txt").read_text()) for n in names]
+    end = "END OF TERMS AND CONDITIONS"
+    rows = whole + [(n, t[: t.index(end) + len(end)]) for n, t in whole if end in t]
+    rows += [(n, "Copyright 2021 Ana Nym\n\n" + t.replace(", ", ",\n")) for n, t in whole]
+    rows += [(None, t + "\nNot for use on Sundays.") for _, t in whole]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in find_licences(df, known_licences(spark)).collect()}
+    assert got == {i: n for i, (n, _) in enumerate(rows)}
