@@ -4,13 +4,14 @@ Each stage takes (spark, docs, folder), where ``folder`` holds the ``labels`` ta
 returns a DataFrame that ``run`` writes to the shared checkpoint folder and reads again for
 the next stage.  All but the last return the columns of the documents.
 
-Lists of document ids grow with the corpus, so they are never broadcast: those joins are
-merge joins at every size.
+Document ids may be null or repeated: stages that choose documents know each by its whole row.
+Lists of documents grow with the corpus, so they are never broadcast: those joins are merge
+joins at every size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm import quality_classifier, quality_rules, simhash, source_mix
@@ -23,6 +24,15 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A key that only equal rows share, sorted by document id with null last."""
+    hashable = [c for c, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
+    values = [x for c in hashable for x in (F.col(c).isNull(), F.col(c))]
+    return F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*values).alias("hash"), F.xxhash64(F.lit(1), *values).alias("second_hash")
+    )
+
+
 def accept_by_score(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on their labels, rejects."""
     measures, names = quality_classifier.measured(docs)
@@ -37,17 +47,22 @@ def accept_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct(), "group-firsts")
-    return docs.join(first.hint("merge"), docs["doc_id"] == first["first_id"], "left_semi")
+    """Keep one document of each near-duplicate group, that with the smallest id; null ids come last."""
+    keyed = docs.select(_row_key(docs).alias("key"), F.struct("*").alias("document"))
+    groups = simhash.near_duplicates(keyed.select("key", "document.text"), "key")
+    first = stored(groups.select(F.col("component_id").alias("first_key")).distinct(), "group-firsts")
+    kept = keyed.join(first.hint("merge"), F.col("key") == F.col("first_key"), "left_semi")
+    return kept.groupBy("key").agg(F.first("document").alias("document")).select("document.*")  # one of equal rows
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources meet their target weights."""
-    taken = source_mix.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = stored(taken.select(F.col("doc_id").alias("taken_id"), F.expr("sequence(1, copies)").alias("passes")), "copies")
-    repeated = docs.select(F.struct("*").alias("document")).join(taken.hint("merge"), F.col("document.doc_id") == F.col("taken_id"))
+    keyed = docs.select(_row_key(docs).alias("key"), F.struct("*").alias("document"))
+    mixed = source_mix.mix(keyed.select("key", "document.text", "document.source"), "key")
+    taken = mixed.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")  # equal rows share their copies
+    taken = stored(taken.select(F.col("doc_id").alias("taken_key"), F.expr("sequence(1, copies)").alias("passes")), "copies")
+    chosen = keyed.join(taken.hint("merge"), F.col("key") == F.col("taken_key"))
+    repeated = chosen.groupBy("key").agg(F.first("document").alias("document"), F.first("passes").alias("passes"))
     return repeated.select("document", F.explode("passes")).select("document.*")
 
 

@@ -33,3 +33,17 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_documents_with_null_and_repeated_ids_stay(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60)) for _ in range(4))
+    rows = [(None, a, "s"), (None, a, "s"), (None, b, None), (5, c, "s"), (5, d, "s"), (7, c, "s"), (None, d, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    alone = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    want = [(None, a), (None, b), (5, c), (5, d)]
+    assert sorted(((r.doc_id, r.text) for r in alone.collect()), key=str) == sorted(want, key=str)
+    one_source = docs.withColumn("source", F.lit("s"))
+    mixed = corpus_pipeline.mix_to_weights(spark, one_source, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(i, t) for i, t, _ in rows}
+    assert len(rows) < len(mixed) <= 2 * len(rows)
