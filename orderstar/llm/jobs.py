@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import hidden_markov, quality_classifier, quality_rules, simhash, source_mix, vector_links, warc
+from orderstar.llm import (
+    hidden_markov, importance_sampling, quality_classifier, quality_rules, ranked_search, simhash, source_mix, toxicity, vector_links, warc,
+)
 from orderstar.llm.byte_bpe import Tokenizer
 from orderstar.llm.tables import stored
 from orderstar.sources import fs
@@ -90,3 +92,21 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     model, both learnt from six sevenths of the documents."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return hidden_markov.score(docs.withColumn("held_out", _fold(F.col("doc_id"), 7) == 2), "held_out")
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 terms or more, towards the terms of the benchmark."""
+    return importance_sampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"))
+    model = toxicity.train_on_labels(docs.where("not held_out"), _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", "held_out", model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
