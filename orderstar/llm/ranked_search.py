@@ -30,7 +30,7 @@ from orderstar.llm.terms import occurrences, terms, text_portions, unpacked
 TERMS_AT_ONCE = 1 << 15
 _ENTRY = np.dtype(np.int32)
 _FANOUT = 8
-_LEAF_ROWS = 32
+_LEAF_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,10 @@ class Queries:
     def tree(self) -> Node:
         """Queries with the same frequent terms lie side by side."""
         order = sorted(range(len(self.ids)), key=lambda q: self.terms[q][:4].tolist())
-        nodes = [Node([q], self.terms[q], []) for q in order]
+        nodes = [Node(np.array([q]), self.terms[q], []) for q in order]
         while len(nodes) > 1:
             groups = [nodes[i : i + _FANOUT] for i in range(0, len(nodes), _FANOUT)]
-            nodes = [Node([q for n in g for q in n.members], reduce(np.union1d, [n.terms for n in g]), g) for g in groups]
+            nodes = [Node(np.concatenate([n.members for n in g]), np.unique(np.concatenate([n.terms for n in g])), g) for g in groups]
         return nodes[0]
 
 
@@ -54,7 +54,7 @@ class Queries:
 class Node:
     """Queries below a node and all terms that any of them has."""
 
-    members: list[int]
+    members: np.ndarray
     terms: np.ndarray
     children: list[Node]
 
@@ -113,7 +113,7 @@ class Search:
             node, level, i = pairs.pop()
             if tree.levels[level][i, node.terms].sum() < self.weakest[node.members].min():
                 continue
-            if level and (len(node.members) == 1 or len(tree.levels[level]) < len(tree.levels[0])):
+            if level:
                 below = range(i * _FANOUT, min((i + 1) * _FANOUT, len(tree.levels[level - 1])))
                 bounds = tree.levels[level - 1][below.start : below.stop][:, node.terms].sum(1)
                 # The most promising part comes last and is taken first, which raises the weakest scores early.
@@ -121,7 +121,8 @@ class Search:
             elif node.children:
                 pairs += [(child, level, i) for child in node.children]
             else:
-                self._enter(node.members[0], ids, *tree.leaf(i, self.has[node.members[0]]))
+                query = int(node.members[0])
+                self._enter(query, ids, *tree.leaf(i, self.has[query]))
 
     def _enter(self, q: int, ids: list[int | None], documents: np.ndarray, scores: np.ndarray) -> None:
         able = scores >= self.weakest[q]
@@ -207,9 +208,9 @@ def search(
     """The ``k`` best ``documents`` (doc_id, text) for each of the ``queries`` (item_id, text):
     item_id, rank (from 1), doc_id, score.
 
-    ``length_percent`` is how far a document's length lowers its score, and ``saturation`` how
-    slowly repeated terms stop counting, in fiftieths of a thousandth part.  Documents without a
-    common term are never returned.  Null texts have no terms.  Query rows with one item_id, null
+    ``length_percent`` is how far a document's length counts, and ``saturation`` how often, in
+    tenths, a term must occur in a document of mean length to reach half its largest share.
+    Documents that share no term with a query are never returned for it.  Null texts have no terms.  Query rows with one item_id, null
     included, are one query of all their terms; repeated documents are ranked each.  Other columns
     are ignored."""
     found = [_search_block(documents, block, k, length_percent, saturation) for block in _blocks(queries)]
