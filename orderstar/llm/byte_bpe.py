@@ -22,7 +22,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from orderstar.llm.tables import in_slices
 
@@ -287,21 +288,32 @@ class Tokenizer:
         with open(path, "rb") as file:
             self.vocabulary = spark.sparkContext.broadcast(file.read())
 
-    def _udf(self, work: Callable[[BytePairCodec, list], list[bytes]]):
+    def _udf(self, work: Callable[[BytePairCodec, list], pa.Array], kind: DataType):
         vocabulary = self.vocabulary
+        empty = pa.array([], to_arrow_type(kind))
 
-        @F.arrow_udf(BinaryType())
+        @F.arrow_udf(kind)
         def run(column: pa.Array) -> pa.Array:
             codec = _codec(vocabulary.value)
-            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(work(codec, part), pa.binary()) for part in in_slices(column))])
+            return pa.concat_arrays([empty, *(work(codec, part) for part in in_slices(column))])
 
         return run
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers; null texts
         count as empty."""
-        return self._udf(lambda codec, texts: list(codec.encode(texts)))(text.cast("binary"))
+        return self._udf(lambda codec, texts: pa.array(codec.encode(texts), pa.binary()), BinaryType())(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """The UTF-8 bytes of packed token ids."""
-        return self._udf(lambda codec, rows: [codec.decode(r or b"") for r in rows])(ids)
+        return self._udf(lambda codec, rows: pa.array([codec.decode(r or b"") for r in rows], pa.binary()), BinaryType())(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token ids of a text and the bytes that these ids decode to, from one
+        call, so that no text is encoded twice."""
+
+        def both(codec: BytePairCodec, texts: list) -> pa.Array:
+            ids = list(codec.encode(texts))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())], ["ids", "decoded"])
+
+        return self._udf(both, StructType([StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))(text.cast("binary"))

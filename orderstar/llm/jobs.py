@@ -34,14 +34,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of their decoding."""
-    bpe = Tokenizer(spark)
-    docs = _table(spark, folder, "documents")
-    ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return ids.select(
+    coded = _table(spark, folder, "documents").select("doc_id", Tokenizer(spark).round_trip(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -156,8 +156,7 @@ def train(examples: DataFrame, learner: FtrlProximal = FtrlProximal()) -> Toxici
             yield _chunk_model(texts, labels, learner)
 
     known = examples.where(F.col("label").isin(0, 1))
-    size = known.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    tasks = max(1, -(-size.rows // CHUNK_ROWS), -(-(size.bytes or 0) // CHUNK_BYTES))
+    tasks = max(1, -(-known.count() // CHUNK_ROWS))
     # A fixed order of the texts makes repeated runs agree.
     row = F.xxhash64("doc_id", "text")
     dealt = known.select(F.col("text").cast("binary").alias("text"), "label", row.alias("row")).repartition(tasks, "row")
@@ -170,8 +169,15 @@ def train(examples: DataFrame, learner: FtrlProximal = FtrlProximal()) -> Toxici
     return ToxicityModel(np.array([f for f, _ in learnt], np.uint32), np.array([w for _, w in learnt]))
 
 
-def train_on_labels(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-    """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id and ``label``) covers."""
+def train_on_labels(documents: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = 1 << 16) -> ToxicityModel:
+    """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id and ``label``) covers.
+
+    Of more than ``most_examples`` labels a sample by hashed id is used, so the list of ids is
+    small enough for every task and only the texts learnt from are shuffled."""
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
-    joined = documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled_id"))
-    return train(joined)
+    known = known.where(F.col("labelled_id").isNotNull() & F.col("label").isin(0, 1))
+    total = known.count()
+    if total > most_examples:  # aim a tenth lower, so that the limit, which cuts at random, isn't reached
+        known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int(0.9 * most_examples / total * (1 << 30)))
+    sample = F.broadcast(known.limit(most_examples))
+    return train(documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("labelled_id")))

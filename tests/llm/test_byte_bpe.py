@@ -59,3 +59,12 @@ def test_columns(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == LIBRARY.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
     assert df.limit(0).select(bpe.encode(df["text"])).collect() == []
+    both = df.select(bpe.encode(df["text"]).alias("ids"), bpe.round_trip(df["text"]).alias("both")).collect()
+    assert [r.both.ids for r in both] == [r.ids for r in both]
+    assert [bytes(r.both.decoded).decode() for r in both] == [r.text or "" for r in rows]
+
+
+def test_round_trip_is_one_call(spark):
+    df = spark.createDataFrame([("some text",)], "text string").select(Tokenizer(spark).round_trip(F.col("text")).alias("c"))
+    plan = df.select(F.sha2("c.ids", 256), F.octet_length("c.ids"), F.sha2("c.decoded", 256))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("run(") == 1
