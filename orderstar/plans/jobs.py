@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, RAW_TABLES
 from orderstar.operators.clean import clean
 from orderstar.operators.history import hard_deletes
-from orderstar.plans import audits, calendar, dimensions, measures, quality
-from orderstar.plans.warehouse import Warehouse, WarehouseConfig
-from orderstar.sources.exports import file_manifest as list_export_files, read_raw, read_table, table_path
+from orderstar.plans import audits, calendar, dimensions, measures, quality, wording
+from orderstar.plans.warehouse import STORED_TABLES, Warehouse, WarehouseConfig
+from orderstar.sources.exports import csv_exports, file_manifest as list_export_files, read_raw, read_table, table_path
 from orderstar.workspace import folder_root, new_run_folder
 
+
 def warehouse_for(spark: SparkSession, folder: str, config: WarehouseConfig | None = None) -> Warehouse:
     """The warehouse of ``folder`` at its current exports; tables are built when first read."""
     return Warehouse(spark, folder, folder_root(spark, "warehouse", folder), config or WarehouseConfig())
@@ -43,6 +44,14 @@ def resume_interrupted_build(spark: SparkSession, folder: str, stop_after: str =
     return Warehouse(spark, folder, root).build()
 
 
+def build_from_csv(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
+    """Build the warehouse from a folder of CSV exports (see ``csv_exports``) and profile every
+    column of its stored tables: rows, NULLs and distinct values."""
+    warehouse = Warehouse(spark, csv_exports(spark, folder, delimiter), folder_root(spark, "warehouse", folder))
+    warehouse.build()
+    return quality.column_profile({name: warehouse.table(name) for name in STORED_TABLES})
+
+
 # -- processed layer ----------------------------------------------------------------------------
 def _clean_and_store(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Clean an export into the folder's processed table, replacing the earlier version."""
@@ -492,6 +501,26 @@ def segment_customers(spark, folder):
     return models.segment_customers(lines, wh.table("dim_customers"))
 
 
+def forecast_seller_sales(spark, folder):
+    from orderstar.plans import models
+
+    wh, lines = _star(spark, folder)
+    return models.forecast_seller_sales(lines, wh.table("dim_sellers"))
+
+
+# -- free text ------------------------------------------------------------------------------------
+def conform_cities(spark, folder):
+    wh = warehouse_for(spark, folder)
+    return wording.conform_cities(wh.processed("customers"), wh.processed("sellers"))
+
+
+def review_complaint_words(spark, folder):
+    from orderstar.sources.store import TableStore
+
+    store = TableStore(spark, new_run_folder(spark, "complaint_words"))
+    return wording.complaint_words(warehouse_for(spark, folder).processed("order_reviews"), store)
+
+
 # -- streams ----------------------------------------------------------------------------------------
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
     root = new_run_folder(spark, job)

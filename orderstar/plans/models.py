@@ -187,3 +187,34 @@ def segment_customers(lines: DataFrame, customers: DataFrame, as_of: dt.date = d
         r.alias("recency_score"), m.alias("monetary_score"),
         _segment(r, m, F.col("frequency")).alias("segment"),
     )
+
+
+# Sales forecast: how much less each earlier month counts, and how many months of average sales
+# a seller's own record is mixed with.
+SALES_DECAY = 0.9
+PRIOR_MONTHS = 1.0
+
+
+def forecast_seller_sales(lines: DataFrame, sellers: DataFrame, start: dt.date = dt.date(2019, 6, 1), months: int = 3) -> DataFrame:
+    """Lines expected per seller in each of the ``months`` from ``start``: seller_id,
+    purchase_month, expected_lines.
+
+    Only lines purchased before ``start`` count.  A seller's monthly rate is the weighted mean
+    since its first sale, with recent months weighing more, drawn towards the rate of all
+    sellers the shorter its record is.  The forecast is the median of the Poisson distribution
+    with that rate, which keeps the absolute error small where most months have no sale."""
+    first_day = F.lit(start)
+    month = F.trunc("order_purchase_date", "month")
+    sold = lines.where(F.col("order_purchase_date") < first_day).groupBy("seller_fk", month.alias("month")).agg(F.count(F.lit(1)).alias("lines"))
+    ids = sellers.select(F.col("seller_pk").alias("seller_fk"), "seller_id")
+    ago = F.months_between(first_day, F.col("month"))
+    record = sold.join(ids, "seller_fk").groupBy("seller_id").agg(
+        F.sum(F.col("lines") * F.pow(F.lit(SALES_DECAY), ago - 1)).alias("weighted_lines"),
+        ((1 - F.pow(F.lit(SALES_DECAY), F.max(ago))) / (1 - SALES_DECAY)).alias("weighted_months"),
+    )
+    sums = record.agg(F.sum("weighted_lines").alias("lines"), F.sum("weighted_months").alias("months")).first()
+    usual = sums.lines / sums.months if sums.months else 0.0
+    rate = (F.col("weighted_lines") + usual * PRIOR_MONTHS) / (F.col("weighted_months") + PRIOR_MONTHS)
+    median = F.greatest(F.lit(0.0), F.floor(rate + 1 / 3 - 0.02 / rate).cast("double"))
+    ahead = F.sequence(first_day, F.add_months(first_day, months - 1), F.expr("interval 1 month"))
+    return record.select("seller_id", F.explode(ahead).alias("purchase_month"), median.alias("expected_lines"))

@@ -32,7 +32,7 @@ from orderstar.operators.history import extract_times, latest_change, record_ext
 from orderstar.operators.merge import upsert_table
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
-from orderstar.sources.exports import read_raw, read_table, table_path
+from orderstar.sources.exports import is_csv, read_raw, read_table, table_path
 from orderstar.sources.store import TableStore, month_part
 from orderstar.workspace import input_fingerprint
 
@@ -209,7 +209,10 @@ class Warehouse:
         self._apply("customers", self.processed("customers"), t)
 
     def _snapshot_extracts(self, entity: str) -> None:
-        extracts = read_table(self.spark, self.exports, EXTRACT_TABLES[entity])
+        table = EXTRACT_TABLES[entity]
+        extracts = read_table(self.spark, self.exports, table)
+        if is_csv(table_path(self.exports, table)):  # parse the text once, not once per extract
+            extracts = self._write(f"landed_{table}", extracts)
         for t in extract_times(extracts, EXTRACT_TIME):
             one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
             self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)

@@ -55,13 +55,14 @@ def read_csv_export(
     row's file name in ``file_column`` if that is given."""
     groups: dict[str, list[str]] = defaultdict(list)
     for f in csv_files(spark, path):
-        header = fs.first_line(spark, f).lstrip("﻿").rstrip("\r")
-        groups[header].append(f)
+        groups[fs.first_line(spark, f).lstrip("\ufeff")].append(f)
     if not groups:
         raise FileNotFoundError(f"no CSV files under {path}")
     parts = []
-    for files in groups.values():
-        raw = spark.read.options(**CSV_OPTIONS, sep=delimiter).csv(files)
+    for header, files in groups.items():
+        # With the record end named, line breaks inside quotes stay as they are.
+        record_end = "\r\n" if header.endswith("\r\n") else "\n"
+        raw = spark.read.options(**CSV_OPTIONS, sep=delimiter, lineSep=record_end).csv(files)
         fields = {f.name: f.dataType for f in raw.schema.fields}
         cols = []
         for c in entity.columns:

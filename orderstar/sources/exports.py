@@ -8,14 +8,49 @@ case-sensitively, and refuses names without a rule set.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.entities import ENTITIES, ENTITY_ALIASES, RAW_TABLES, Entity
+from orderstar.entities import ENTITIES, ENTITY_ALIASES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES, TIMESTAMP, Column, Entity
+from orderstar.sources import fs
 from orderstar.sources.csv import read_csv_export
 
 
+class CsvExports(dict[str, str]):
+    """The path of each table's CSV export, and the character between fields."""
+
+    def __init__(self, paths: Mapping[str, str], delimiter: str = ","):
+        super().__init__(paths)
+        self.delimiter = delimiter
+
+
+def csv_exports(spark: SparkSession, folder: str, delimiter: str = ",") -> CsvExports:
+    """The tables of a folder of CSV exports, each a file or folder named ``<entity>.csv``, and
+    ``<table>.csv`` for successive extracts.  An unknown name, a second export of one table or a
+    missing table is an error."""
+    paths: dict[str, str] = {}
+    for name, *_ in fs.list_dir(spark, folder):
+        if name.startswith((".", "_")):
+            continue
+        if not name.endswith(".csv"):
+            raise ValueError(f"{name} is no CSV export")
+        base = name.split(".", 1)[0]
+        table = base if base in EXTRACT_TABLES.values() else RAW_TABLES[route(name).name]
+        if table in paths:
+            raise ValueError(f"{name} is a second export of {table}")
+        paths[table] = f"{folder.rstrip('/')}/{name}"
+    missing = sorted({*RAW_TABLES.values(), *EXTRACT_TABLES.values()} - paths.keys())
+    if missing:
+        raise FileNotFoundError(f"no exports of {', '.join(missing)} in {folder}")
+    return CsvExports(paths, delimiter)
+
+
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")
+
+
 def table_path(folder: str | Mapping[str, str], table: str) -> str:
     """Path of a table in a folder of exports, or in a map that names each table's path."""
     if isinstance(folder, Mapping):
@@ -23,20 +58,33 @@ def table_path(folder: str | Mapping[str, str], table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def table_entity(table: str) -> Entity:
+    """The columns of a table of exports; successive extracts also have their time."""
+    for entity, name in RAW_TABLES.items():
+        if name == table:
+            return ENTITIES[entity]
+    extract = ENTITIES[next(entity for entity, name in EXTRACT_TABLES.items() if name == table)]
+    return replace(extract, columns=(Column(EXTRACT_TIME, TIMESTAMP), *extract.columns))
+
+
 def read_table(spark: SparkSession, folder: str | Mapping[str, str], table: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, table))
+    """A table of a folder of Parquet exports, or of its own path, CSV or Parquet."""
+    delimiter = folder.delimiter if isinstance(folder, CsvExports) else ","
+    return read_export(spark, table_path(folder, table), table_entity(table), delimiter=delimiter)
 
 
 def read_raw(spark: SparkSession, folder: str | Mapping[str, str], entity: str) -> DataFrame:
-    """The raw export of ``entity`` from a folder of Parquet exports, or from its own path."""
-    return read_export(spark, table_path(folder, RAW_TABLES[entity]), ENTITIES[entity])
+    """The raw export of ``entity``."""
+    return read_table(spark, folder, RAW_TABLES[entity])
 
 
-def read_export(spark: SparkSession, path: str, entity: Entity, file_column: str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, entity: Entity, file_column: str | None = None, delimiter: str = ","
+) -> DataFrame:
     """One export: CSV if its path ends in ``.csv``, else Parquet; with each row's file name in
     ``file_column`` if that is given."""
-    if path.rstrip("/").endswith(".csv"):
-        return read_csv_export(spark, path, entity, file_column=file_column)
+    if is_csv(path):
+        return read_csv_export(spark, path, entity, delimiter, file_column)
     raw = spark.read.parquet(path)
     return raw.select("*", F.col("_metadata.file_name").alias(file_column)) if file_column else raw
 
@@ -64,9 +112,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     Hidden files (leading '.' or '_') are skipped by Spark's file listing; files in
     subfolders are dropped by comparing each file's parent with the folder itself.
     """
-    from orderstar.sources.fs import qualify
-
-    base = qualify(spark, folder).rstrip("/")
+    base = fs.qualify(spark, folder).rstrip("/")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

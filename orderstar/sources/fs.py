@@ -98,15 +98,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, without reading the rest."""
-    fs = _fs(spark, path)
-    stream = fs.open(_path(spark, path))
-    reader = _jvm(spark).java.io.BufferedReader(
-        _jvm(spark).java.io.InputStreamReader(stream, "UTF-8")
-    )
-    line = reader.readLine()
-    reader.close()
-    return line or ""
+    """The first line of a text file with its line end, without reading the rest."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    line = b""
+    while b"\n" not in line and (more := bytes(stream.readNBytes(1 << 14))):
+        line += more
+    stream.close()
+    head, end, _ = line.partition(b"\n")
+    return (head + end).decode("utf-8")
 
 
 def qualify(spark: SparkSession, path: str) -> str:

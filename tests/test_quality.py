@@ -4,7 +4,6 @@ from orderstar.plans import quality
 
 
 def test_single_column_checks(spark):
-    # The only input of the original project's own data tests: 1 and NULL.
     df = spark.createDataFrame([(1,), (None,)], "id int")
     nulls = quality.check_not_null({"t": df}).first()
     assert (nulls.null_rows, nulls.total_rows) == (1, 2)
@@ -29,3 +28,9 @@ def test_schema_check_reports_missing_extra_and_lossy_values(spark):
                                   "shipping_limit_date timestamp_ntz, price double, freight_value double")
     r = quality.check_schema({"raw_order_items": items}).first()
     assert r.uncastable_values == 1
+
+
+def test_column_profile_counts_rows_nulls_and_distinct_values(spark):
+    df = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, ""), (2, None, None), (2, 1.5, "a")], "n int, x double, t string")
+    got = {tuple(r) for r in quality.column_profile({"some": df, "none": df.limit(0)}).collect()}
+    assert got == {("some", "n", 4, 0, 2), ("some", "x", 4, 1, 2), ("some", "t", 4, 1, 2), *(("none", c, 0, 0, 0) for c in "nxt")}

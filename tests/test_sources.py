@@ -1,10 +1,11 @@
+import datetime as dt
 import os
 
 import pytest
 
-from orderstar.entities import ORDER_PAYMENTS, ORDER_REVIEWS
+from orderstar.entities import ENTITIES, EXTRACT_TABLES, ORDER_PAYMENTS, ORDER_REVIEWS, RAW_TABLES
 from orderstar.sources.csv import read_csv_export
-from orderstar.sources.exports import entity_name, file_manifest, route
+from orderstar.sources.exports import CsvExports, csv_exports, entity_name, file_manifest, read_table, route
 from orderstar.sources.landing import load_exports
 from orderstar.sources.store import TableStore
 
@@ -90,3 +91,39 @@ def test_exports_load_from_csv_with_their_file_names(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     assert [tuple(r) for r in load_exports(spark, [path], store).collect()] == [("order_payments", 2, 1)]
     assert {r.source_file for r in store.read("raw_order_payments").collect()} == {"part.csv"}
+
+
+def test_csv_with_other_record_end_and_delimiter(spark, tmp_path):
+    # Made-up payments: the file ends its records in CR LF and separates fields by semicolons.
+    (tmp_path / "p.csv").write_bytes(
+        b'order_id;payment_sequential;payment_type;payment_installments;payment_value\r\n"o\r\n1";1;"a;b";;1.5\r\n"o\n2";2;"";3;\r\n'
+    )
+    rows = {tuple(r) for r in read_csv_export(spark, str(tmp_path / "p.csv"), ORDER_PAYMENTS, ";").collect()}
+    assert rows == {("o\r\n1", 1, "a;b", None, 1.5), ("o\n2", 2, "", 3, None)}
+
+
+def test_folder_of_csv_exports(spark, tmp_path):
+    for name in [*ENTITIES, *EXTRACT_TABLES.values()]:
+        (tmp_path / f"{name}.csv").write_text("x\n")
+    found = csv_exports(spark, str(tmp_path), ";")
+    assert found.keys() == {*RAW_TABLES.values(), *EXTRACT_TABLES.values()} and found.delimiter == ";"
+    assert found["raw_category_translation"].endswith("/product_category_name_translation.csv")
+    (tmp_path / "orders.csv").rename(tmp_path / "purchases.csv")
+    with pytest.raises(ValueError, match="purchases"):
+        csv_exports(spark, str(tmp_path))
+    (tmp_path / "purchases.csv").rename(tmp_path / "customers.2.csv")
+    with pytest.raises(ValueError, match="second export of raw_customers"):
+        csv_exports(spark, str(tmp_path))
+    (tmp_path / "customers.2.csv").rename(tmp_path / ".customers")
+    with pytest.raises(FileNotFoundError, match="raw_orders"):
+        csv_exports(spark, str(tmp_path))
+
+
+def test_extracts_read_from_csv_have_their_time(spark, tmp_path):
+    (tmp_path / "seller_extracts.csv").write_text(
+        'seller_state,seller_id,extracted_at,seller_city,seller_zip_code_prefix\n"SP","s1",2019-09-01 00:00:00.000000,"x","01001"\n'
+    )
+    row = read_table(spark, CsvExports({"seller_extracts": str(tmp_path / "seller_extracts.csv")}), "seller_extracts").first()
+    assert row.asDict() == {
+        "extracted_at": dt.datetime(2019, 9, 1), "seller_id": "s1", "seller_zip_code_prefix": "01001", "seller_city": "x", "seller_state": "SP",
+    }
