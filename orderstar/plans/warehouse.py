@@ -160,6 +160,21 @@ class Warehouse:
                 return None
         return self.row_counts()
 
+    def publish(self) -> list[str]:
+        """Give this load's tables and the staging views ``stg_<entity>`` their catalog names, and
+        return these.
+
+        Only a complete load can be published.  Until each name is switched, readers see the
+        load published before."""
+        missing = [name for name in self._steps if not self.done(name)]
+        if missing:
+            raise RuntimeError(f"this load isn't complete; open steps: {', '.join(missing)}")
+        for name in STORED_TABLES:
+            self.store.publish(name, name)
+        for name, entity in ENTITIES.items():
+            self.store.publish(f"processed_{name}", f"stg_{name}", entity.column_names)
+        return [*STORED_TABLES, *(f"stg_{name}" for name in ENTITIES)]
+
     def row_counts(self) -> DataFrame:
         parts = [
             self.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

@@ -5,7 +5,8 @@ their source file name, writes the cleaned processed table and reports row count
 ``land_tables`` publishes processed tables as catalog tables ``lnd_<entity>``: each table
 points at a committed version folder and is repointed only after the new version is
 written, so a failed load leaves the previous landing table readable and unchanged.
-Staging views with the fixed column lists sit on top of the landing tables.
+Staging views with the fixed column lists sit on top of the landing tables; they are catalog
+views, so every session sees them.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def land_tables(spark: SparkSession, store: TableStore, prefix: str = "lnd_") ->
         table = f"{prefix}{name}".lower()
         _point_table(spark, table, location)
         cols = ", ".join(entity.column_names)
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW stg_{name} AS SELECT {cols} FROM {table}")
+        spark.sql(f"CREATE OR REPLACE VIEW stg_{name} AS SELECT {cols} FROM {table}")
         parts.append(
             spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
                 F.lit(table).alias("table_name"), "row_count"

@@ -82,6 +82,24 @@ class TableStore:
         folders = [f"{self.path(table)}/{f}" for p, held in listed["parts"].items() if parts is None or p in parts for f in held]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def publish(self, table: str, view: str, columns: Collection[str] | None = None) -> None:
+        """Let the catalog view ``view`` show the newest version of ``table`` to every session.
+
+        Readers keep the view they opened and see the new one from their next query on."""
+        path = self.current_path(table)
+        if path is None:
+            raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
+        listed = self._listed(path)
+        folders = [path] if listed is None else [f"{self.path(table)}/{f}" for held in listed["parts"].values() for f in held]
+        if folders:
+            names = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+            common = folders[0] if len(folders) == 1 else f"{self.path(table)}/{{{','.join(f.removeprefix(self.path(table) + '/') for f in folders)}}}"
+            query = f"SELECT {names} FROM parquet.`{common}`"
+        else:
+            fields = [f for f in StructType.fromJson(listed["schema"]).fields if not columns or f.name in columns]
+            query = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in fields)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def _listed(self, version: str) -> dict | None:
         """Schema and part folders of a version; None for a table that has no parts."""
         text = fs.read_text(self.spark, f"{version}/_SUCCESS")
