@@ -45,7 +45,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and the verdict of the quality rules for every document."""
-    judged = quality_rules.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    measured = quality_rules.measured(_table(spark, folder, "documents"))
+    measured = stored(measured.withColumn("document", F.struct("document.doc_id")), "text-counts")  # texts are counted once
+    judged = quality_rules.judged(measured, _table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(F.col("document.doc_id").alias("doc_id"), *[f"count.{c}" for c in counts], "base_failed", "kept")
 
