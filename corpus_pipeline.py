@@ -43,7 +43,7 @@ def accept_by_score(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def accept_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.judged(docs, _labels(spark, folder)).where("kept").select("document.*")
+    return quality_rules.judged(quality_rules.measured(docs), _labels(spark, folder)).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
