@@ -4,7 +4,8 @@ Golden-ratio points, mapped through the cumulative shares of the sources, say sl
 which source comes next; any stretch of the schedule holds the sources close to their shares.
 The k-th slot of a source takes the k-th block of its documents, which were shuffled by a
 hash and cut into blocks of equal word counts, going round again after the last block.  The
-last block taken is cut so that every source gives its target to the word.
+last block taken is cut so that every source gives its target to the word.  ``in_order`` gives
+the mix itself, slot by slot, and ``mix`` what it takes of each document.
 
 Only built-in functions are used.  Running sums and ranks are built in two levels (sums per
 hash range or stretch of slots, then inside each), so a source with most rows is spread out.
@@ -105,13 +106,13 @@ def _placed(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """Documents with their source's layout and the place of their first word in its stream."""
     shuffled = F.xxhash64(F.lit(_SEED), "doc_id")
     docs = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", "size", "number", "source_size", "target", "block_words", shuffled.alias("order"),
+        "row", "doc_id", "size", sizes["source"], "number", "source_size", "target", "block_words", shuffled.alias("order"),
         F.shiftrightunsigned(shuffled, 64 - SHUFFLE_RANGES_BITS).alias("range"),
     )
     earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = docs.groupBy("number", "range").agg(F.sum("size").alias("words"))
     ranges = stored(ranges.select("number", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")), "words-per-range")
-    inside = Window.partitionBy("number", "range").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("number", "range").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     return docs.join(ranges, ["number", "range"]).withColumn("start", F.col("before") + F.col("inside")).drop("range", "order", "inside", "before")
 
@@ -121,38 +122,67 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def mix(
-    documents: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-    weights: tuple[int, ...] = WEIGHTS,
-    epochs: float = EPOCHS,
-    max_passes: int = MAX_PASSES,
+def _parts(
+    documents: DataFrame, doc_id: str, text: str, source: str, weights: tuple[int, ...], epochs: float, max_passes: int
 ) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, copies.
-
-    ``taken`` counts the words the mix takes, repeats included; ``copies`` says how many
-    passes begin the document, for mixes of whole documents.  Null and empty texts have size
-    0 and are never taken; null sources are one source; repeated rows are separate documents;
-    an empty table gives an empty mix."""
+    """Each document's words by block and slot; ``slot`` is NULL for a block that isn't taken."""
     sizes = stored(
-        documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")),
+        documents.select(
+            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+            F.monotonically_increasing_id().alias("row"),  # tells repeated rows apart
+        ),
         "document-sizes",
     )
     sources = stored(source_targets(sizes, weights, epochs, max_passes), "source-targets")
     # A slot takes one block of one pass, up to the source's quota.
     slots = schedule(sources).join(sources, "number").where("rank < slots").select(
-        "number", F.expr("rank % blocks").alias("block"),
+        "slot", "number", F.expr("rank % blocks").alias("block"),
         (F.col("quota") - F.expr("rank div blocks") * F.col("source_size")).alias("taken_to"),
     )
     placed = _placed(sizes, sources)
     blocks = F.sequence(F.expr("start div block_words"), F.expr("(start + greatest(size, 1) - 1) div block_words"))
-    parts = placed.withColumn("block", F.explode(blocks))
+    parts = placed.withColumn("block", F.explode(blocks)).join(slots, ["number", "block"], "left")
     low = F.greatest("start", F.col("block") * F.col("block_words"))
     high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words"), "taken_to")
-    taken = F.coalesce(F.greatest(F.lit(0), high - low), F.lit(0))
-    begins = F.when((low == F.col("start")) & (taken > 0), 1).otherwise(0)
-    return parts.join(slots, ["number", "block"], "left").groupBy(
-        "doc_id", "size", "source_size", "target", "number", "start"
-    ).agg(F.sum(taken).alias("taken"), F.sum(begins).alias("copies")).drop("number", "start")
+    return parts.withColumn("from_word", low - F.col("start")).withColumn("to_word", high - F.col("start")).withColumn("place", low)
+
+
+def in_order(
+    documents: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    epochs: float = EPOCHS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """The mix itself: one row per run of words that a slot takes from a document, with slot,
+    place, source, block, doc_id, from_word and to_word (exclusive).
+
+    Sorted by slot and place the rows are the mix, and any stretch of it holds the sources close
+    to their shares.  Null and empty texts are never taken; repeated rows are separate documents."""
+    parts = _parts(documents, doc_id, text, source, weights, epochs, max_passes)
+    return parts.where("to_word > from_word and slot is not null").select("slot", "place", "source", "block", "doc_id", "from_word", "to_word")
+
+
+def mix(
+    documents: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    epochs: float = EPOCHS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken, begins.
+
+    ``taken`` counts the words the mix takes, repeats included; ``begins`` lists the slot and the
+    place in it at which each pass begins the document, for mixes of whole documents.  Null and
+    empty texts have size 0 and are never taken; null sources are one source; repeated rows are
+    separate documents; an empty table gives an empty mix."""
+    parts = _parts(documents, doc_id, text, source, weights, epochs, max_passes)
+    taken = F.coalesce(F.greatest(F.lit(0), F.col("to_word") - F.col("from_word")), F.lit(0))
+    begins = F.when((F.col("from_word") == 0) & (taken > 0), F.struct("slot", "place"))
+    return parts.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum(taken).alias("taken"), F.array_sort(F.collect_list(begins)).alias("begins")  # one a pass at most
+    ).drop("row")

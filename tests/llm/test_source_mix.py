@@ -2,7 +2,7 @@
 
 import random
 
-from orderstar.llm.source_mix import mix
+from orderstar.llm.source_mix import in_order, mix
 
 
 def plain_targets(sizes):
@@ -36,7 +36,7 @@ def check(spark, rows):
         s = source[r.doc_id]
         assert r.source_size == sizes[s] and abs(r.target - target[s]) < 1e-6 * max(1, target[s])
         assert 0 <= r.taken <= 2 * r.size
-        assert r.copies <= 2
+        assert len(r.begins) <= 2 and bool(r.begins) >= (r.taken > r.size)
         taken[s] += r.taken
     assert all(abs(taken[s] - target[s]) <= 1 for s in sizes)
     return sorted(map(str, got))
@@ -53,3 +53,28 @@ def test_mix_of_nothing(spark):
     assert check(spark, []) == []
     check(spark, [(1, "", "a"), (2, None, None)])
     check(spark, [(1, "only one source here", "a")])
+    check(spark, [(1, "", "a")] * 4 + [(2, "one two", "a")] * 3)  # repeated rows are separate documents
+
+
+def test_every_stretch_of_the_mix_holds_the_sources_near_their_shares(spark):
+    rows = [(i, "w " * (5 + i % 23), ("a", "b", "c", "c")[i % 4]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    parts = in_order(docs).orderBy("slot", "place").collect()
+    by_slot = {}
+    for r in parts:
+        by_slot.setdefault(r.slot, (r.source, []))[1].append(r)
+    assert all({r.source for r in found} == {source} for source, found in by_slot.values())
+    order = [by_slot[slot][0] for slot in sorted(by_slot)]
+    for source in "abc":
+        share = order.count(source) / len(order)
+        for length in (20, 60):
+            found = [order[i : i + length].count(source) for i in range(len(order) - length)]
+            assert max(abs(n - share * length) for n in found) < 3.5
+    taken = {r.doc_id: r.taken for r in mix(docs).collect()}
+    words = dict.fromkeys(taken, 0)
+    for r in parts:
+        words[r.doc_id] += r.to_word - r.from_word
+    assert words == taken
+    # Within a slot, a document's words follow those of the one before.
+    for _, found in by_slot.values():
+        assert all(b.place == a.place + a.to_word - a.from_word for a, b in zip(found, found[1:]))
