@@ -56,14 +56,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources meet their target weights."""
+    """Repeat or leave out whole documents so that the sources meet their target weights, and put
+    them in the order of the mix, which holds the sources near their shares throughout."""
     keyed = docs.select(_row_key(docs).alias("key"), F.struct("*").alias("document"))
     mixed = source_mix.mix(keyed.select("key", "document.text", "document.source"), "key")
-    taken = mixed.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")  # equal rows share their copies
-    taken = stored(taken.select(F.col("doc_id").alias("taken_key"), F.expr("sequence(1, copies)").alias("passes")), "copies")
-    chosen = keyed.join(taken.hint("merge"), F.col("key") == F.col("taken_key"))
-    repeated = chosen.groupBy("key").agg(F.first("document").alias("document"), F.first("passes").alias("passes"))
-    return repeated.select("document", F.explode("passes")).select("document.*")
+    starts = stored(mixed.select(F.col("doc_id").alias("taken_key"), F.inline("begins")), "document-starts")
+    texts = keyed.groupBy("key").agg(F.first("document").alias("document"))  # equal rows share their starts
+    chosen = texts.join(starts.hint("merge"), F.col("key") == F.col("taken_key"))
+    # Slots hold equal word counts, so equal ranges of slots make equal partitions.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = (starts.agg(F.max("slot")).first()[0] or 0) + 1
+    dealt = chosen.repartitionById(parts, F.expr(f"cast(slot * {parts} div {slots} as int)"))
+    return dealt.sortWithinPartitions("slot", "place").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
