@@ -2,7 +2,8 @@
 
 Vectors that point the same way agree in most signs after a random rotation.  Slices of such
 signs from several rotations are bucket keys; their number is set so that a pair exactly at
-the threshold shares no bucket with a probability of at most ``MISSED``.  Inside a bucket the
+the threshold shares no bucket with a probability of at most ``MISSED``, and closer pairs with a
+far smaller one; a probability of 0 compares every vector with every other.  Inside a bucket the
 signs of one vector and its stored factor (the inner product of the vector and its code) give
 an unbiased estimate of the inner product with any other vector, with a confidence bound
 (RaBitQ, Gao and Long, 2024).  Only pairs that the bound leaves open are computed exactly, in
@@ -24,7 +25,7 @@ from orderstar.llm.components import components
 from orderstar.llm.tables import block_pairs, pairs_to_compare, per_whole_groups, roots, stored
 
 THRESHOLD = 0.95
-MISSED = 1e-3
+MISSED = 1e-6
 BUCKET_ROWS = 32
 CONFIDENCE = 5.0  # standard widths of the estimate's error
 _SEED = 2024
@@ -36,11 +37,14 @@ def rotation(dimension: int, number: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def key_layout(vectors: int, threshold: float) -> tuple[int, int]:
-    """(bits per key, number of keys) for this many vectors."""
+def key_layout(vectors: int, threshold: float, missed: float) -> tuple[int, int]:
+    """(bits per key, number of keys) for this many vectors.  To miss nothing, all vectors share
+    one key of no bits."""
+    if missed <= 0:
+        return 0, 1
     bits = min(30, max(8, math.ceil(math.log2(max(vectors, 1) / BUCKET_ROWS))))
     shared = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED) / math.log1p(-shared))
+    return bits, math.ceil(math.log(missed) / math.log1p(-shared))
 
 
 def _unit(lists: pa.Array, dimension: int) -> np.ndarray:
@@ -57,8 +61,8 @@ def _keys(vector: Column, bits: int, count: int) -> Column:
         for d in np.unique(sizes).tolist():
             rows = np.flatnonzero(sizes == d)
             unit = _unit(lists.take(pa.array(rows)), d)
-            signs = np.hstack([unit @ rotation(d, 1 + i).T > 0 for i in range(-(-bits * count // d))])
-            out[rows] = signs[:, : bits * count].reshape(-1, count, bits) @ (1 << np.arange(bits))
+            signs = np.hstack([unit @ rotation(d, 1 + i).T > 0 for i in range(max(1, -(-bits * count // d)))])
+            out[rows] = signs[:, : bits * count].reshape(len(rows), count, bits) @ (1 << np.arange(bits))
         return pa.array(list(out), pa.list_(pa.int32()))
 
     return keys(vector)
@@ -105,19 +109,21 @@ def _linked(threshold: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = THRESHOLD, block_rows: int = 2048
+    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = THRESHOLD, block_rows: int = 2048,
+    missed: float = MISSED,
 ) -> DataFrame:
     """One row per vec_id: n_links (other vectors at ``threshold`` or more), component_id (the
     smallest vec_id reachable over links, itself included) and kept (is it that one).
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with
     nothing, and so do vectors of different lengths and a null vec_id.  Of rows that repeat a
-    vec_id the smallest vector counts.  Crowded buckets are compared in blocks, not cut."""
+    vec_id the smallest vector counts.  Crowded buckets are compared in blocks, not cut.  With
+    ``missed`` 0 every link is found for certain, at a cost that grows with the square of the rows."""
     every = stored(vectors.groupBy(F.col(vec_id).alias("vec_id")).agg(F.min(vector).alias("vector")), "vectors")
     number = F.col("vector")
     odd = F.exists(number, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = every.where(F.col("vec_id").isNotNull() & ~odd & F.exists(number, lambda x: x != 0))
-    bits, count = key_layout(usable.count(), threshold)
+    bits, count = key_layout(usable.count(), threshold, missed)
     keyed = stored(usable.select("vec_id", "vector", F.size("vector").alias("dimension"), _keys(number, bits, count).alias("keys")), "vector-keys")
     placed = keyed.select("*", F.posexplode("keys").alias("place", "key"))
     dealt = block_pairs(placed, ["dimension", "place", "key"], F.xxhash64("vec_id"), block_rows)

@@ -27,11 +27,17 @@ def test_every_pair_and_odd_vectors(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("links", F.lit("x"))
     want = {i: (int(counts[i]), root[i], root[i] == i) for i in range(len(x))} | {1000 + i: (0, 1000 + i, True) for i in range(len(odd))}
     want[None] = (0, None, True)
-    for block_rows in (2048, 40):
-        got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(df, block_rows=block_rows).collect()}
-        assert got.keys() == want.keys()
-        wrong = {i for i in want if got[i] != want[i]}
-        assert len(wrong) <= 4  # a pair just above the threshold may share no bucket
+    for options in ({}, {"block_rows": 40}, {"missed": 0, "block_rows": 200}):
+        got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(df, **options).collect()}
+        assert got == want
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    rng = np.random.default_rng(9)
+    x = [rng.standard_normal(48) for _ in range(3000)]
+    x += [near(rng, v, 0.9502) for v in x]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert near_duplicate_vectors(df).where("n_links = 1").count() == len(x)
 
 
 def test_bound_loses_no_pair():
