@@ -144,7 +144,8 @@ def _parts(
     parts = placed.withColumn("block", F.explode(blocks)).join(slots, ["number", "block"], "left")
     low = F.greatest("start", F.col("block") * F.col("block_words"))
     high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words"), "taken_to")
-    return parts.withColumn("from_word", low - F.col("start")).withColumn("to_word", high - F.col("start")).withColumn("place", low)
+    to_word = F.when(F.col("slot").isNotNull(), high - F.col("start"))
+    return parts.withColumn("from_word", low - F.col("start")).withColumn("to_word", to_word).withColumn("place", low)
 
 
 def in_order(
@@ -162,7 +163,7 @@ def in_order(
     Sorted by slot and place the rows are the mix, and any stretch of it holds the sources close
     to their shares.  Null and empty texts are never taken; repeated rows are separate documents."""
     parts = _parts(documents, doc_id, text, source, weights, epochs, max_passes)
-    return parts.where("to_word > from_word and slot is not null").select("slot", "place", "source", "block", "doc_id", "from_word", "to_word")
+    return parts.where("to_word > from_word").select("slot", "place", "source", "block", "doc_id", "from_word", "to_word")
 
 
 def mix(

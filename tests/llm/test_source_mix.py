@@ -49,6 +49,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert check(spark, rows) == check(spark, rows[::-1])
 
 
+def test_a_large_source_beside_many_small_ones_is_taken_in_part(spark):
+    rows = [(i, "w " * (i % 40), "a" if i % 5 < 2 else f"b{i % 15}") for i in range(2000)]
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    assert plain_targets(sizes)["a"] < 0.9 * sizes["a"]
+    check(spark, rows)
+
+
 def test_mix_of_nothing(spark):
     assert check(spark, []) == []
     check(spark, [(1, "", "a"), (2, None, None)])
