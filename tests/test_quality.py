@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from orderstar.entities import ENTITIES
 from orderstar.plans import quality
 
 
@@ -34,3 +35,36 @@ def test_column_profile_counts_rows_nulls_and_distinct_values(spark):
     df = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, ""), (2, None, None), (2, 1.5, "a")], "n int, x double, t string")
     got = {tuple(r) for r in quality.column_profile({"some": df, "none": df.limit(0)}).collect()}
     assert got == {("some", "n", 4, 0, 2), ("some", "x", 4, 1, 2), ("some", "t", 4, 1, 2), *(("none", c, 0, 0, 0) for c in "nxt")}
+
+
+def _made_up(spark, **rows):
+    """Processed tables with the given rows as (column values by name); all other columns are NULL."""
+
+    def table(name):
+        entity = ENTITIES[name]
+        return spark.createDataFrame([tuple(r.get(c) for c in entity.column_names) for r in rows.get(name, [])], entity.ddl)
+
+    return table
+
+
+def test_repeated_keys_are_found(spark):
+    tables = _made_up(
+        spark,
+        orders=[{"order_id": "a"}, {"order_id": "a", "customer_id": "c"}, {"order_id": "b"}, {}, {}],
+        order_items=[{"order_id": "a", "order_item_id": 1, "price": p} for p in (1.0, 2.0, 3.0)] + [{"order_id": "a", "order_item_id": 2}],
+    )
+    found = quality.check_unique_keys(tables).collect()
+    assert sorted((r.entity, r.row_count) for r in found) == [("order_items", 3), ("orders", 2)]
+
+
+def test_rows_without_parent_are_counted(spark):
+    tables = _made_up(
+        spark,
+        customers=[{"customer_id": "c"}],
+        orders=[{"order_id": "a", "customer_id": "c"}, {"order_id": "b", "customer_id": "x"}, {"order_id": "d", "customer_id": "x"}, {"order_id": "e"}],
+        order_items=[{"order_id": "a", "order_item_id": 1}, {"order_id": "z", "order_item_id": 1}],
+    )
+    found = {(r.child, r.parent): (r.orphan_rows, r.orphan_keys) for r in quality.check_relationships(tables).collect()}
+    assert found["orders.customer_id", "customers.customer_id"] == (2, 1)
+    assert found["order_items.order_id", "orders.order_id"] == (1, 1)
+    assert all(n == (0, 0) for link, n in found.items() if link[0] not in ("orders.customer_id", "order_items.order_id"))
