@@ -53,3 +53,20 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 def review_ranking() -> list[Column]:
     """Review rows of one review_id: latest answer (NULL lowest), then lowest order_id."""
     return [F.col("review_answer_timestamp"), descending_text(F.col("order_id"))]
+
+
+def without_conflicts(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distinct rows with one row per key: of rows that share a key but differ, the greatest one,
+    compared column by column.  Rows with a NULL in the key all stay."""
+    no_key = F.lit(False)
+    for k in key:
+        no_key = no_key | F.col(k).isNull()
+    return first_per_key(df, key, []).unionByName(df.where(no_key))
+
+
+def conflicting_rows(df: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` that ``without_conflicts`` left out of ``kept``.  Give stored tables, so
+    that adaptive execution can split frequent keys."""
+    values = [c for c in df.columns if c not in key]
+    winners = kept.select(*key, F.struct(*values).alias("kept_values"))
+    return df.join(winners, list(key)).where(~F.struct(*values).eqNullSafe(F.col("kept_values"))).select(*df.columns)

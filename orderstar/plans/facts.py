@@ -13,6 +13,8 @@ otherwise, and so is the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,35 +157,36 @@ def order_payment_candidates(
     )
 
 
-def order_review_candidates(
-    reviews: DataFrame,
-    header: DataFrame,
-    customers: DataFrame,
-    dates: DataFrame,
-) -> DataFrame:
-    """Reviews: one fact row per review id among rows with an order and a customer.
-
-    Where a review id has several such rows the latest answer wins, then the lowest
-    order id, then the greatest remaining columns; the others are 'duplicate_key' rejects.
-    The winner is found by an aggregate and matched back by review id."""
-    j = reviews.join(header, "order_id", "left")
-    j = _with_customer(j, customers)
-    pre = _reason(
+def reviews_with_orders(reviews: DataFrame, header: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleaned reviews with their order, their current customer and the reason that already keeps
+    them out.  Store it: the winning rows are chosen from it and joined with it."""
+    j = _with_customer(reviews.join(header, "order_id", "left"), customers)
+    reason = _reason(
         (F.col("review_id").isNull(), "null_key"),
         (F.col("_has_order").isNull(), "no_order"),
         (F.col("_cust_pk").isNull(), "no_customer"),
     )
-    j = j.withColumn("_pre", pre)
-    review_cols = reviews.columns
-    eligible = j.where(F.col("_pre").isNull()).select(*review_cols)
-    winners = first_per_key(eligible, "review_id", review_ranking()).select(
-        F.col("review_id").alias("_w_id"), F.struct(*[F.col(c) for c in review_cols]).alias("_w_row")
-    )
-    j = j.join(winners, F.col("review_id") == F.col("_w_id"), "left")
-    is_winner = F.struct(*[F.col(c) for c in review_cols]).eqNullSafe(F.col("_w_row"))
-    reason = F.coalesce(F.col("_pre"), F.when(~is_winner, F.lit("duplicate_key")))
-    j = j.withColumn("review_creation_day", F.to_date("review_creation_date"))
-    j = attach_calendar(j, dates, "review_creation_day")
+    return j.select(*reviews.columns, "_cust_pk", "order_status", "order_purchase_timestamp", reason.alias("_pre"))
+
+
+def winning_reviews(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The row that enters the fact for each review id: the latest answer wins, then the lowest
+    order id, then the greatest remaining columns."""
+    eligible = joined.where(F.col("_pre").isNull()).select(*columns)
+    return first_per_key(eligible, "review_id", review_ranking()).select(F.col("review_id").alias("_w_id"), F.struct(*columns).alias("_w_row"))
+
+
+def order_review_candidates(joined: DataFrame, winners: DataFrame, dates: DataFrame) -> DataFrame:
+    """Reviews: one fact row per review id among rows with an order and a customer, the others are
+    'duplicate_key' rejects.
+
+    Only rows that could enter the fact meet the winners, so reviews without an id don't gather in
+    one task, and a frequent id can be split when both inputs are stored tables."""
+    eligible = joined.where(F.col("_pre").isNull()).join(winners, F.col("review_id") == F.col("_w_id"), "left")
+    is_winner = F.struct(*winners.schema["_w_row"].dataType.names).eqNullSafe(F.col("_w_row"))
+    judged = eligible.withColumn("reason", F.when(~is_winner, F.lit("duplicate_key"))).drop("_w_id", "_w_row")
+    j = judged.unionByName(joined.where(F.col("_pre").isNotNull()).withColumn("reason", F.col("_pre")))
+    j = attach_calendar(j.withColumn("review_creation_day", F.to_date("review_creation_date")), dates, "review_creation_day")
     return j.select(
         F.col("review_id").alias("review_pk"),
         F.col("_cust_pk").alias("customer_fk"),
@@ -198,7 +201,7 @@ def order_review_candidates(
         *CALENDAR_COLUMNS,
         F.lit("order_reviews").alias("fact"),
         F.col("review_id").alias("source_key"),
-        reason.alias("reason"),
+        "reason",
     )
 
 

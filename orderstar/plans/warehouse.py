@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -30,6 +30,7 @@ from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLE
 from orderstar.operators.clean import clean
 from orderstar.operators.history import extract_times, latest_change, record_extract
 from orderstar.operators.merge import upsert_table
+from orderstar.operators.ranking import conflicting_rows, without_conflicts
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
 from orderstar.sources.exports import is_csv, read_raw, read_table, table_path
@@ -44,6 +45,13 @@ STORED_TABLES = [
     "fact_order_items", "fact_order_payments", "fact_order_reviews", "fact_rejects",
 ]
 
+# Keys that may have only one row in an export (orders and reviews have rules of their own).
+CONFLICT_KEYS = {
+    "customers": ["customer_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+}
+
 # Steps without needs run side by side at the start of a build.
 SIDE_BY_SIDE = 4
 
@@ -58,6 +66,8 @@ class WarehouseConfig:
     customer_snapshot_time: dt.datetime | None = None
     calendar_start: dt.date = calendar.CALENDAR_START
     calendar_end: dt.date = calendar.CALENDAR_END
+    # Of different rows for one key, load the greatest and set the others aside, instead of stopping.
+    tolerate_conflicts: bool = False
 
 
 @dataclass(frozen=True)
@@ -189,8 +199,20 @@ class Warehouse:
 
     # -- step bodies ---------------------------------------------------------------
     def _clean(self, entity: str) -> None:
-        raw = read_raw(self.spark, self.exports, entity)
-        self._write(f"processed_{entity}", clean(raw, ENTITIES[entity]))
+        rows = clean(read_raw(self.spark, self.exports, entity), ENTITIES[entity])
+        if self.config.tolerate_conflicts and entity in CONFLICT_KEYS:
+            rows = self._set_conflicts_aside(entity, rows, CONFLICT_KEYS[entity], self.load_id)
+        self._write(f"processed_{entity}", rows)
+
+    def _set_conflicts_aside(self, entity: str, rows: DataFrame, key: Sequence[str], delivery: str) -> DataFrame:
+        """One row per key; the others go to ``set_aside_<entity>``, under the name of the delivery."""
+        every = self.store.write(f"cleaned_{entity}", rows)
+        kept = self.store.write(f"unique_{entity}", without_conflicts(every, key))
+        others = conflicting_rows(every, kept, key).select(
+            F.lit(entity).alias("source"), F.concat_ws("-", *key).alias("source_key"), F.struct(*every.columns).alias("record")
+        )
+        self.store.write_parts(f"set_aside_{entity}", others, F.lit(delivery), replace=[delivery])
+        return kept
 
     def _order_header(self) -> None:
         # Stored, so that the facts join a plain table and frequent orders can be split.
@@ -230,7 +252,10 @@ class Warehouse:
             extracts = self._write(f"landed_{table}", extracts)
         for t in extract_times(extracts, EXTRACT_TIME):
             one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
-            self._apply(entity, clean(one, dimensions.DIMENSION_ENTITIES[entity]), t)
+            rows, rules = clean(one, dimensions.DIMENSION_ENTITIES[entity]), dimensions.DIMENSION_ENTITIES[entity]
+            if self.config.tolerate_conflicts:
+                rows = self._set_conflicts_aside(entity, rows, rules.key, f"{t:%Y%m%dT%H%M%S%f}")
+            self._apply(entity, rows, t)
 
     def _dimension(self, entity: str) -> None:
         name = f"dim_{entity}"
@@ -256,7 +281,9 @@ class Warehouse:
             )
         if fact == "order_payments":
             return facts.order_payment_candidates(source, header, customers, dates)
-        return facts.order_review_candidates(source, header, customers, dates)
+        joined = self.store.write("reviews_with_orders", facts.reviews_with_orders(source, header, customers))
+        winners = self.store.write("winning_reviews", facts.winning_reviews(joined, source.columns))
+        return facts.order_review_candidates(joined, winners, dates)
 
     def _fact(self, fact: str) -> None:
         # The candidate rows are computed once and stored, so the fact merge and the

@@ -86,7 +86,8 @@ def test_review_tie_break_and_null_ids(spark):
         ("r1", "o0", 4, None, None, D(2017, 4, 2), a),      # same answer time, lower order id: wins
         (None, "o1", 3, None, None, D(2017, 4, 2), a),
     ], ORDER_REVIEWS.ddl)
-    c = facts.order_review_candidates(reviews, facts.order_header(orders), cust, calendar.dim_dates(spark))
+    joined = facts.reviews_with_orders(reviews, facts.order_header(orders), cust)
+    c = facts.order_review_candidates(joined, facts.winning_reviews(joined, reviews.columns), calendar.dim_dates(spark))
     kept = facts.kept(c, "order_reviews").collect()
     assert [(r.review_pk, r.order_id, r.review_score) for r in kept] == [("r1", "o0", 4)]
     assert kept[0].calendar_quarter == 2
@@ -94,6 +95,40 @@ def test_review_tie_break_and_null_ids(spark):
     assert reasons == ["duplicate_key", "null_key"]
 
 
+def test_frequent_and_missing_review_ids_are_spread_over_tasks(spark, tmp_path):
+    cust, _, _ = _dims(spark)
+    n, answered = 30_000, D(2017, 4, 5)
+    # Made-up reviews: one id holds a third of all rows, and another third has none.
+    review_id = F.when(F.col("id") < n, "r1").when(F.col("id") < 2 * n, F.concat(F.lit("r"), "id"))
+    reviews = spark.range(3 * n).select(
+        review_id.alias("review_id"), F.lit("o1").alias("order_id"), F.col("id").cast("int").alias("review_score"),
+        F.lit(None).cast("string").alias("review_comment_title"), F.sha2(F.col("id").cast("string"), 512).alias("review_comment_message"),
+        F.lit(D(2017, 4, 2)).cast("timestamp_ntz").alias("review_creation_date"), F.lit(answered).cast("timestamp_ntz").alias("review_answer_timestamp"),
+    )
+    store = TableStore(spark, str(tmp_path))
+    joined = store.write("joined", facts.reviews_with_orders(reviews, facts.order_header(_orders(spark)), cust).repartition(8))
+    winners = store.write("winners", facts.winning_reviews(joined, reviews.columns))
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        c = facts.order_review_candidates(joined, winners, calendar.dim_dates(spark))
+        counts = {r.reason: r["count"] for r in c.groupBy("reason").count().collect()}
+        eligible = joined.where(F.col("_pre").isNull()).join(winners, F.col("review_id") == F.col("_w_id"), "left")
+        eligible.collect()
+        plan = eligible._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert counts == {None: n + 1, "duplicate_key": n - 1, "null_key": n}
+    assert "skew=true" in plan
+
+
 def test_incremental_dimension_equals_rebuild(spark, tmp_path):
     times = [D(2024, 1, 1), D(2024, 2, 1), D(2024, 3, 1), D(2024, 4, 1)]
     extracts = [
