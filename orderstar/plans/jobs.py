@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.entities import ENTITIES, EXTRACT_TABLES, RAW_TABLES
+from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
 from orderstar.operators.clean import clean
-from orderstar.operators.history import hard_deletes
-from orderstar.plans import audits, calendar, dimensions, measures, quality, wording
+from orderstar.operators.history import extract_times, hard_deletes
+from orderstar.plans import audits, calendar, dimensions, measures, promises, quality, wording
 from orderstar.plans.warehouse import STORED_TABLES, Warehouse, WarehouseConfig
 from orderstar.sources.exports import csv_exports, file_manifest as list_export_files, read_raw, read_table, table_path
+from orderstar.sources.store import TableStore
 from orderstar.workspace import folder_root, new_run_folder
 
 
@@ -52,11 +53,20 @@ def build_from_csv(spark: SparkSession, folder: str, delimiter: str = ",") -> Da
     return quality.column_profile({name: warehouse.table(name) for name in STORED_TABLES})
 
 
+def conflict_tolerant_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse although exports hold different rows for one key, and list the money of
+    its lines and payments with what it is booked on.
+
+    The rows left out are in the tables ``set_aside_<entity>`` of this warehouse."""
+    root = folder_root(spark, "tolerant_warehouse", folder)
+    wh = Warehouse(spark, folder, root, WarehouseConfig(tolerate_conflicts=True))
+    wh.build()
+    return audits.fact_amounts(*[wh.table(t) for t in ("fact_order_items", "fact_order_payments", "dim_customers", "dim_products", "dim_sellers")])
+
+
 # -- processed layer ----------------------------------------------------------------------------
 def _clean_and_store(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Clean an export into the folder's processed table, replacing the earlier version."""
-    from orderstar.sources.store import TableStore
-
     store = TableStore(spark, folder_root(spark, "processed", folder))
     return store.write(f"processed_{entity}", clean(read_raw(spark, folder, entity), ENTITIES[entity]))
 
@@ -95,16 +105,12 @@ def clean_category_translation(spark, folder):
 
 def load_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     from orderstar.sources.landing import load_exports
-    from orderstar.sources.store import TableStore
-
     store = TableStore(spark, folder_root(spark, "processed", folder))
     return load_exports(spark, [table_path(folder, t) for t in RAW_TABLES.values()], store)
 
 
 def landing_load(spark: SparkSession, folder: str) -> DataFrame:
     from orderstar.sources.landing import land_tables, load_exports
-    from orderstar.sources.store import TableStore
-
     store = TableStore(spark, new_run_folder(spark, "landing_load"))
     load_exports(spark, [table_path(folder, t) for t in RAW_TABLES.values()], store).collect()
     return land_tables(spark, store)
@@ -164,10 +170,7 @@ def scd2_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_dimension_products(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the product extracts one by one, updating the stored dimension after each run
     from the versions opened or closed since its last build."""
-    from orderstar.entities import EXTRACT_TIME
-    from orderstar.operators.history import extract_times, record_extract
-    from orderstar.sources.store import TableStore
-
+    from orderstar.operators.history import record_extract
     store = TableStore(spark, new_run_folder(spark, "incremental_dimension_products"))
     entity = ENTITIES["products"]
     extracts = read_table(spark, folder, EXTRACT_TABLES["products"])
@@ -442,7 +445,8 @@ def slice_and_dice(spark, folder):
         lines, wh.table("dim_customers"), wh.table("dim_products"), wh.table("dim_sellers"), wh.table("dim_category_translation")
     )
     by = {"calendar_quarter_start_date": "all_quarters", "seller_state": "all_states", "label": "all_labels"}
-    return audits.slice_and_dice(attributes, by, F.col("order_status") == "delivered")
+    store = TableStore(spark, new_run_folder(spark, "slice_and_dice"))
+    return audits.slice_and_dice(attributes, by, F.col("order_status") == "delivered", store)
 
 
 def dimension_change_log(spark, folder):
@@ -464,6 +468,17 @@ def reconcile_facts_with_exports(spark, folder):
     })
 
 
+def restate_category_revenue(spark, folder):
+    """What revenue moved between categories because products were reclassified."""
+    wh, lines = _star(spark, folder)
+    times = extract_times(read_table(spark, folder, EXTRACT_TABLES["products"]), EXTRACT_TIME)
+    return audits.restated_revenue(lines, wh.table("dim_products"), wh.history("products"), wh.table("dim_category_translation"), times)
+
+
+def promise_delivery_dates(spark, folder):
+    return promises.promise_delivery_dates(_star(spark, folder)[1])
+
+
 def delivery_time_spikes(spark, folder):
     wh, lines = _star(spark, folder)
     return audits.delivery_time_spikes(lines, wh.table("dim_sellers"))
@@ -483,8 +498,6 @@ def predict_delivery_days(spark, folder):
 def predict_review_score(spark, folder):
     """Score later reviews for a low rating; the model and the scored rows are stored."""
     from orderstar.plans import models
-    from orderstar.sources.store import TableStore
-
     wh, lines = _star(spark, folder)
     root = new_run_folder(spark, "low_review_model")
     scores = models.predict_low_review(
@@ -515,8 +528,6 @@ def conform_cities(spark, folder):
 
 
 def review_complaint_words(spark, folder):
-    from orderstar.sources.store import TableStore
-
     store = TableStore(spark, new_run_folder(spark, "complaint_words"))
     return wording.complaint_words(warehouse_for(spark, folder).processed("order_reviews"), store)
 

@@ -390,23 +390,24 @@ def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.da
 
 
 def new_vs_returning_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and revenue per month of persons on their first purchase day and of all others.
+
+    Lines are first reduced to one row per person and day, so heavy buyers cost no more."""
     p = with_person(lines, customers).where(
         F.col("customer_unique_id").isNotNull() & F.col("order_purchase_date").isNotNull()
     )
-    first = p.groupBy("customer_unique_id").agg(F.min("order_purchase_date").alias("_first"))
-    j = p.join(first, "customer_unique_id")
-    is_new = F.col("order_purchase_date") == F.col("_first")
-    a = j.groupBy(_month("order_purchase_date").alias("purchase_month")).agg(
-        F.count_distinct(F.when(is_new, F.col("order_id"))).cast("bigint").alias("new_orders"),
-        F.count_distinct(F.when(~is_new, F.col("order_id"))).cast("bigint").alias("returning_orders"),
-        F.sum(F.when(is_new, money(F.col("price")))).alias("_new"),
-        F.sum(F.when(~is_new, money(F.col("price")))).alias("_ret"),
+    days = p.groupBy("customer_unique_id", "order_purchase_date").agg(
+        F.count_distinct("order_id").alias("_orders"), money_sum(F.col("price")).alias("_rev")
     )
-    zero = F.lit(0).cast(MONEY)
-    return a.select(
-        "purchase_month", "new_orders", "returning_orders",
-        _double(F.coalesce(F.col("_new"), zero)).alias("new_revenue"),
-        _double(F.coalesce(F.col("_ret"), zero)).alias("returning_revenue"),
+    first = F.min("order_purchase_date").over(Window.partitionBy("customer_unique_id"))
+    days = days.withColumn("_new_buyer", F.col("order_purchase_date") == first)
+
+    def total(value: str, new: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_new_buyer") == new, F.col(value))), F.lit(0))
+
+    return days.groupBy(_month("order_purchase_date").alias("purchase_month")).agg(
+        total("_orders", True).alias("new_orders"), total("_orders", False).alias("returning_orders"),
+        _double(total("_rev", True)).alias("new_revenue"), _double(total("_rev", False)).alias("returning_revenue"),
     )
 
 

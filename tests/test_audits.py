@@ -1,11 +1,13 @@
 """Slices and audits on small hand-made rows with results worked out by hand."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderstar.plans import audits
+from orderstar.sources.store import TableStore
 
 DAY = dt.date
 
@@ -66,3 +68,32 @@ def test_delivery_time_spikes(spark):
     assert got[14][0] == 1 and got[14][2] == pytest.approx(13 / 3) and got[14][3]
     assert got[70] == (1, 9.0, 6.0, True) if 14 >= 70 - 56 else got[70][2] is None
     assert got[77] == (1, 11.0, 9.0, False)
+
+
+def test_slices_equal_a_count_over_copied_rows(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(f"o{rng.randrange(60)}", rng.choice([None, *(f"u{i}" for i in range(25))]), rng.choice([None, 0.1, 2.25]),
+             rng.choice([None, "A", "B"]), rng.choice([None, "x", "y", "z"]), rng.choice([None, 1, 2])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "order_id string, customer_unique_id string, price double, state string, label string, size int")
+    by = {"state": "all_states", "label": "all_labels", "size": "all_sizes"}
+    want = df.cube(*by).agg(*[(F.grouping(c) == 1).alias(f) for c, f in by.items()], F.count_distinct("order_id").alias("orders"),
+                            F.count_distinct("customer_unique_id").alias("persons"), F.count(F.lit(1)).alias("lines"))
+    for store in (None, TableStore(spark, str(tmp_path))):
+        got = audits.slice_and_dice(df, by, store=store)
+        assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_reclassified_products_restate_sales(spark):
+    t = [dt.datetime(2020, m, 1) for m in range(1, 4)]
+    history = spark.createDataFrame(
+        [("p1", "a", t[0], t[1]), ("p1", "b", t[1], None), ("p2", "a", t[1], t[2]), ("p3", None, t[0], None)],
+        "product_id string, product_category_name string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    products = history.withColumn("product_pk", F.concat("product_id", F.month("valid_from")))
+    lines = spark.createDataFrame([("p12", 1.1), ("p11", 2.2), ("p22", 4.0), ("p31", None)], "product_fk string, price double")
+    translation = spark.createDataFrame([("a", "A")], "product_category_name string, product_category_name_english string")
+    got = {tuple(r) for r in audits.restated_revenue(lines, products, history, translation, t).collect()}
+    assert got == {
+        (t[1], "A", "b", 2, 3.3), (t[1], None, "A", 1, 4.0), (t[1], "unknown", "unknown", 1, 0.0),
+        (t[2], "b", "b", 2, 3.3), (t[2], "A", None, 1, 4.0), (t[2], "unknown", "unknown", 1, 0.0),
+    }
+    assert audits.restated_revenue(lines, products, history, translation, t[:1]).collect() == []
