@@ -511,7 +511,7 @@ def segment_customers(spark, folder):
     from orderstar.plans import models
 
     wh, lines = _star(spark, folder)
-    return models.segment_customers(lines, wh.table("dim_customers"))
+    return models.segment_customers(lines, wh.table("dim_customers"), store=TableStore(spark, new_run_folder(spark, "segments")))
 
 
 def forecast_seller_sales(spark, folder):

@@ -435,29 +435,25 @@ def sample_orders_by_state(lines: DataFrame, customers: DataFrame, fraction: flo
 
 # -- sellers --------------------------------------------------------------------------------------
 def seller_scorecard(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
-    s = with_seller(lines, sellers)
-    base = s.groupBy("seller_id").agg(
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        _double(money_sum(F.col("price"))).alias("revenue"),
-        _double(money_sum(F.col("freight_value"))).alias("freight"),
-    )
-    seller_orders = s.select("seller_id", "order_id").distinct()
-    scores = (
-        seller_orders.join(reviews.select("order_id", "review_pk", "review_score"), "order_id")
-        .groupBy("seller_id")
-        .agg(_double(F.avg("review_score")).alias("mean_review_score"))
-    )
-    outcomes = order_outcomes(lines).select("order_id", "late", "with_estimate")
-    late = (
-        seller_orders.join(outcomes, "order_id")
-        .groupBy("seller_id")
-        .agg(ratio(F.count_if("late"), F.count_if("with_estimate")).alias("late_share"))
+    """Sales, review scores and lateness per seller.
+
+    Lines are reduced once to one row per seller and order; all figures come from these rows."""
+    with_estimate = (
+        F.col("order_purchase_date").isNotNull() & F.col("delivered_customer_date").isNotNull() & F.col("estimated_delivery_date").isNotNull()
     )
-    return (
-        base.join(scores, "seller_id", "left")
-        .join(late, "seller_id", "left")
-        .select("seller_id", "orders", "lines", "revenue", "freight", "mean_review_score", "late_share")
+    late = with_estimate & (F.col("delivered_customer_date") > F.col("estimated_delivery_date"))
+    orders = with_seller(lines, sellers).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), money_sum(F.col("price")).alias("_rev"), money_sum(F.col("freight_value")).alias("_freight"),
+        F.bool_or(with_estimate).alias("_with_estimate"), F.bool_or(late).alias("_late"),
+    )
+    scores = reviews.groupBy("order_id").agg(F.sum("review_score").alias("_score"), F.count("review_score").alias("_scored"))
+    return orders.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        _double(F.sum("_rev")).alias("revenue"),
+        _double(F.sum("_freight")).alias("freight"),
+        ratio(F.sum("_score"), F.sum("_scored")).alias("mean_review_score"),
+        ratio(F.count_if("_late"), F.count_if("_with_estimate")).alias("late_share"),
     )
 
 

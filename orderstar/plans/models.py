@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.money import money_sum
 from orderstar.plans.measures import customer_rfm
+from orderstar.sources.store import TableStore
 
 SPLIT_DATE = dt.date(2019, 1, 1)
 _MISSING = -1.0
@@ -172,13 +173,16 @@ def _score(value: Column, cuts: list[float]) -> Column:
     return score
 
 
-def segment_customers(lines: DataFrame, customers: DataFrame, as_of: dt.date = dt.date(2019, 9, 1)) -> DataFrame:
+def segment_customers(lines: DataFrame, customers: DataFrame, as_of: dt.date = dt.date(2019, 9, 1), store: TableStore | None = None) -> DataFrame:
     """Every buying person with recency and spend quartile scores and a campaign segment.
 
     Quartile boundaries are approximate quantiles over the persons with a dated purchase, so
     scoring is a per-row comparison without any global sort.  Persons without one have no
-    recency score and form the segment ``undated``."""
+    recency score and form the segment ``undated``.  With a ``store``, the persons are kept there
+    instead of being computed for the boundaries and again for the result."""
     rfm = customer_rfm(lines, customers, as_of).withColumn("_neg_recency", -F.col("recency_days").cast("double"))
+    if store is not None:
+        rfm = store.write("persons", rfm)
     dated = rfm.where(F.col("recency_days").isNotNull())
     cuts = dated.approxQuantile(["_neg_recency", "monetary"], [0.25, 0.5, 0.75], 0.001)
     r, m = (_score(F.col(c), q) for c, q in zip(("_neg_recency", "monetary"), cuts))
