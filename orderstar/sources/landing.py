@@ -11,6 +11,9 @@ views, so every session sees them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +22,38 @@ from orderstar.operators.clean import clean
 from orderstar.sources.exports import read_export, route
 from orderstar.sources.store import TableStore
 
+# Exports of different entities are loaded side by side.
+SIDE_BY_SIDE = 4
+
 
 def load_exports(spark: SparkSession, export_paths: list[str], store: TableStore) -> DataFrame:
     """Land, clean and store each export; one row per entity with rows read and kept.
 
     Every path is routed before anything is written, so an unknown entity fails the run
     without a partial load."""
-    routed = [(p, route(p)) for p in export_paths]
-    parts = []
-    for path, entity in routed:
-        raw = read_export(spark, path, entity, file_column="source_file")
-        landed = store.write(f"raw_{entity.name}", raw)
-        processed = store.write(f"processed_{entity.name}", clean(landed.drop("source_file"), entity))
-        both = landed.select(F.lit(1).alias("r"), F.lit(0).alias("p")).unionByName(
-            processed.select(F.lit(0).alias("r"), F.lit(1).alias("p"))
-        )
-        counts = both.agg(F.sum("r").alias("raw_rows"), F.sum("p").alias("processed_rows"))
-        parts.append(
-            counts.select(
-                F.lit(entity.name).alias("entity"),
-                F.col("raw_rows").cast("bigint"),
-                F.col("processed_rows").cast("bigint"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    of_entity: dict[str, list[str]] = {}
+    for path in export_paths:
+        of_entity.setdefault(route(path).name, []).append(path)
+
+    def load(name: str) -> list[DataFrame]:
+        # A table has one writer: several exports of one entity are loaded in turn.
+        return [_load_export(spark, path, name, store) for path in of_entity[name]]
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        counts = [c for loaded in pool.map(load, of_entity) for c in loaded]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _load_export(spark: SparkSession, path: str, name: str, store: TableStore) -> DataFrame:
+    """Land, clean and store one export; its row counts, which Parquet keeps in its footers."""
+    raw = read_export(spark, path, ENTITIES[name], file_column="source_file")
+    landed = store.write(f"raw_{name}", raw)
+    processed = store.write(f"processed_{name}", clean(landed.drop("source_file"), ENTITIES[name]))
+    both = landed.select(F.lit(1).alias("r"), F.lit(0).alias("p")).unionByName(
+        processed.select(F.lit(0).alias("r"), F.lit(1).alias("p"))
+    )
+    counts = both.agg(F.coalesce(F.sum("r"), F.lit(0)).alias("raw_rows"), F.coalesce(F.sum("p"), F.lit(0)).alias("processed_rows"))
+    return counts.select(F.lit(name).alias("entity"), "raw_rows", "processed_rows")
 
 
 def _point_table(spark: SparkSession, table: str, location: str) -> None:

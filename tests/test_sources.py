@@ -93,6 +93,16 @@ def test_exports_load_from_csv_with_their_file_names(spark, tmp_path):
     assert {r.source_file for r in store.read("raw_order_payments").collect()} == {"part.csv"}
 
 
+def test_the_last_export_of_an_entity_counts(spark, tmp_path):
+    first = _payments(tmp_path / "order_payments.1.csv", ",", "\n", ["o1", "1", "card", "2", "10.5"], ["o2", "1", "card", "2", "1"])
+    last = _payments(tmp_path / "order_payments.2.csv", ",", "\n", ["o3", "1", "card", "2", "3"])
+    none = _payments(tmp_path / "order_payments.3.csv", ",", "\n")
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert [tuple(r) for r in load_exports(spark, [first, last], store).collect()] == [("order_payments", 2, 2), ("order_payments", 1, 1)]
+    assert [r.order_id for r in store.read("processed_order_payments").collect()] == ["o3"]
+    assert [tuple(r) for r in load_exports(spark, [none], store).collect()] == [("order_payments", 0, 0)]
+
+
 def test_csv_with_other_record_end_and_delimiter(spark, tmp_path):
     # Made-up payments: the file ends its records in CR LF and separates fields by semicolons.
     (tmp_path / "p.csv").write_bytes(
