@@ -120,7 +120,8 @@ def record_extract(
     Only open versions are read and rewritten; closed ones are added beside the earlier ones."""
     open_versions = store.read_or_none(table, [OPEN])
     versions = apply_extract(open_versions, extract, key, check_cols, run_time, check_time=False)
-    return store.write_parts(table, versions, version_part(), replace=[OPEN])
+    # All versions written are open or close in one month.
+    return store.write_parts(table, versions, version_part(), replace=[OPEN], rebalance=False)
 
 
 def extract_times(extracts: DataFrame, time_col: str) -> list[dt.datetime]:

@@ -58,7 +58,7 @@ def changed_since_last_build(dimension: DataFrame | None, rows: DataFrame) -> Da
 def update_dimension(store: TableStore, table: str, history: DataFrame, entity_name: str) -> DataFrame:
     """Merge the history's new and newly closed versions into the stored dimension by key."""
     rows = changed_since_last_build(store.read_or_none(table), dimension_rows(history, entity_name))
-    return upsert_table(store, table, rows, PK[entity_name], version_part())
+    return upsert_table(store, table, rows, PK[entity_name], version_part(), rebalance=False)
 
 
 def current_versions(dimension: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.operators.history import record_extract
-from orderstar.operators.merge import merge_by_key, upsert_table
+from orderstar.operators.merge import keyed_rows, merge_by_key, upsert_table
 from orderstar.sources.store import TableStore, month_part
 
 
@@ -79,3 +79,14 @@ def test_stored_history_keeps_the_files_of_closed_versions(spark, tmp_path):
     assert {tuple(r) for r in history.collect()} == {
         ("a", "x", jan, feb), ("b", "x", jan, mar), ("a", "y", feb, apr), ("a", "z", apr, None), ("b", "x", apr, None)
     }
+
+
+def test_creating_a_table_checks_keys_and_shuffles_rows_only_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="two rows with key a-1"):
+        upsert_table(store, "t", spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("a", 2, 1)], "k string, n int, v int"), ["k", "n"])
+    assert not store.exists("t")
+    rows = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "k string, v int")
+    planned = keyed_rows(rows, ["k"])
+    assert "Exchange" not in planned._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in upsert_table(store, "t", rows, "k").collect()] == [("a", 1)]
