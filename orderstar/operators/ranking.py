@@ -29,9 +29,12 @@ ORDER_RANKING = (
 )
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], ranking: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    df: DataFrame, key: str | Sequence[str], ranking: Sequence[Column | str], repeated_only: bool = False
+) -> DataFrame:
     """One row per non-NULL key: the row with the greatest ``ranking`` tuple, ties broken by
-    the greatest remaining columns in column order.  Output keeps ``df``'s columns."""
+    the greatest remaining columns in column order.  Output keeps ``df``'s columns.  With
+    ``repeated_only`` keys that only one row holds are left out."""
     keys = [key] if isinstance(key, str) else list(key)
     rank_cols = [F.col(r) if isinstance(r, str) else r for r in ranking]
     rank_fields = [c.alias(f"_r{i}") for i, c in enumerate(rank_cols)]
@@ -41,7 +44,10 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], ranking: Sequence[Col
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    out = df.where(not_null).groupBy(*keys).agg(best)
+    if repeated_only:
+        out = df.where(not_null).groupBy(*keys).agg(best, F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    else:
+        out = df.where(not_null).groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.`{c}`").alias(c) for c in payload]).select(*df.columns)
 
 

@@ -119,13 +119,13 @@ class Warehouse:
         """All steps of a load in build order."""
         out = {f"clean_{e}": Step((), lambda e=e: self._clean(e)) for e in ENTITIES}
         out["dim_dates"] = Step((), self._dates)
-        out["order_header"] = Step(("clean_orders",), self._order_header)
         out["snapshot_customers"] = Step(("clean_customers",), self._snapshot_customers)
         for entity in ("products", "sellers"):
             out[f"snapshot_{entity}"] = Step((), lambda e=entity: self._snapshot_extracts(e))
         for entity in dimensions.DIMENSION_ENTITIES:
             out[f"dim_{entity}"] = Step((f"snapshot_{entity}",), lambda e=entity: self._dimension(e))
         out["dim_category_translation"] = Step(("clean_product_category_name_translation",), self._translation)
+        out["order_header"] = Step(("clean_orders", "dim_customers"), self._order_header)
         shared = ("order_header", "dim_customers", "dim_dates")
         for fact in facts.FACT_KEYS:
             own = ("dim_products", "dim_sellers") if fact == "order_items" else ()
@@ -215,8 +215,9 @@ class Warehouse:
         return kept
 
     def _order_header(self) -> None:
-        # Stored, so that the facts join a plain table and frequent orders can be split.
-        self._write("order_header", facts.order_header(self.processed("orders")))
+        # Stored with the customer keys, so that the facts join one plain table and frequent orders can be split.
+        header = facts.order_header(self.processed("orders"))
+        self._write("order_header", facts.with_customer(header, self.table("dim_customers")))
 
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
         rows, total = extract.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*extract.columns).cast("decimal(20,0)"))).first()
@@ -255,6 +256,8 @@ class Warehouse:
             rows, rules = clean(one, dimensions.DIMENSION_ENTITIES[entity]), dimensions.DIMENSION_ENTITIES[entity]
             if self.config.tolerate_conflicts:
                 rows = self._set_conflicts_aside(entity, rows, rules.key, f"{t:%Y%m%dT%H%M%S%f}")
+            else:
+                rows = self.store.write(f"cleaned_extract_{entity}", rows)  # read twice
             self._apply(entity, rows, t)
 
     def _dimension(self, entity: str) -> None:
@@ -282,7 +285,9 @@ class Warehouse:
         if fact == "order_payments":
             return facts.order_payment_candidates(source, header, customers, dates)
         joined = self.store.write("reviews_with_orders", facts.reviews_with_orders(source, header, customers))
-        winners = self.store.write("winning_reviews", facts.winning_reviews(joined, source.columns))
+        repeated = self.store.write("repeated_reviews", facts.repeated_review_ids(joined))
+        contested = joined.join(repeated, "review_id", "left_semi")
+        winners = self.store.write("winning_reviews", facts.winning_reviews(contested, source.columns))
         return facts.order_review_candidates(joined, winners, dates)
 
     def _fact(self, fact: str) -> None:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.entities import ORDERS, ORDER_ITEMS, ORDER_REVIEWS
+from orderstar.entities import ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS
 from orderstar.operators.history import apply_extract
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources.store import TableStore
@@ -76,6 +76,15 @@ def test_item_fact_keeps_valid_lines_and_rejects_the_rest(spark):
     assert facts.kept(c, "order_items").columns == facts.ITEM_FACT_COLUMNS
 
 
+def test_a_stored_order_header_spares_the_facts_the_customer_join(spark, tmp_path):
+    cust, _, _ = _dims(spark)
+    header = TableStore(spark, str(tmp_path)).write("header", facts.with_customer(facts.order_header(_orders(spark)), cust))
+    payments = spark.createDataFrame([("o1", 1, "boleto", 1, 5.0), ("o3", 1, "boleto", 1, 6.0), ("o9", 1, "boleto", 1, 7.0)], ORDER_PAYMENTS.ddl)
+    c = facts.order_payment_candidates(payments, header, cust, calendar.dim_dates(spark))
+    assert c._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2  # order and calendar
+    assert {r.source_key: r.reason for r in c.collect()} == {"o1-1": None, "o3-1": "no_customer", "o9-1": "no_order"}
+
+
 def test_review_tie_break_and_null_ids(spark):
     cust, _, _ = _dims(spark)
     orders = _orders(spark).union(spark.createDataFrame(
