@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
-from orderstar.functions.keys import composite_key
+from orderstar.functions.keys import composite_key, pack_ids, packed_text, unpack_ids
 from orderstar.operators.clean import clean
 from orderstar.sources.exports import read_raw, read_table
 
@@ -56,9 +56,9 @@ def check_unique_keys(processed: Callable[[str], DataFrame]) -> DataFrame:
         cond = None
         for k in keys:
             cond = k.isNotNull() if cond is None else cond & k.isNotNull()
-        counts = df.where(cond).groupBy(*entity.key).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = pack_ids(df.where(cond).select(*entity.key)).groupBy(*entity.key).agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(
-            counts.where(F.col("row_count") > 1).select(
+            unpack_ids(counts.where(F.col("row_count") > 1)).select(
                 F.lit(name).alias("entity"),
                 composite_key(*[F.col(k) for k in entity.key]).alias("key_value"),
                 F.col("row_count").cast("bigint"),
@@ -94,10 +94,10 @@ def check_relationships(processed: Callable[[str], DataFrame]) -> DataFrame:
     """Child rows whose non-NULL key has no parent row, per link (exact text match)."""
     parts = []
     for child, ccol, parent, pcol in RELATIONSHIPS:
-        keys = processed(parent).select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        keys = processed(parent).select(packed_text(F.col(pcol)).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         orphans = (
             processed(child)
-            .select(F.col(ccol).alias("_k"))
+            .select(packed_text(F.col(ccol)).alias("_k"))
             .where(F.col("_k").isNotNull())
             .join(keys, "_k", "left_anti")
         )
