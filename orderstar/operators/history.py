@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.keys import packed_text, unpacked_text
+from orderstar.operators.repeats import split_repeated
 from orderstar.sources.store import TableStore, month_part
 
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
@@ -67,15 +69,17 @@ def apply_extract(
     check_cols: Sequence[str],
     run_time: dt.datetime,
     check_time: bool = True,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """The history after applying one complete extract taken at ``run_time``.
 
     ``extract`` holds cleaned rows with ``key`` and ``check_cols``.  With ``check_time`` the
-    run time must be later than every change already in the history.
+    run time must be later than every change already in the history.  ``records`` is the extract
+    after ``one_row_per_key``, if that is known.
     """
     cols = list(check_cols)
     t = F.lit(run_time).cast("timestamp_ntz")
-    x = one_row_per_key(extract, key, cols)
+    x = one_row_per_key(extract, key, cols) if records is None else records
     out_fields = [key, *cols, VALID_FROM, VALID_TO]
     if history is None:
         return x.select(
@@ -89,9 +93,9 @@ def apply_extract(
     history = history.select(*out_fields)
     closed = history.where(F.col(VALID_TO).isNotNull())
     open_ = history.where(F.col(VALID_TO).isNull()).select(
-        key, F.struct(*[F.col(c) for c in cols]).alias("_h"), VALID_FROM
+        packed_text(F.col(key)).alias(key), F.struct(*[F.col(c) for c in cols]).alias("_h"), VALID_FROM
     )
-    j = open_.join(x, key, "full_outer")
+    j = open_.join(x.withColumn(key, packed_text(F.col(key))), key, "full_outer").withColumn(key, unpacked_text(F.col(key)))
     has_open = F.col(VALID_FROM).isNotNull()
     has_row = F.col("_x").isNotNull()
     same = F.col("_h").eqNullSafe(F.col("_x"))
@@ -113,13 +117,18 @@ def apply_extract(
 
 
 def record_extract(
-    store: TableStore, table: str, extract: DataFrame, key: str, check_cols: Sequence[str], run_time: dt.datetime
+    store: TableStore, table: str, extract: DataFrame, key: str, check_cols: Sequence[str], run_time: dt.datetime,
+    stored: bool = False,
 ) -> DataFrame:
     """Apply an extract, later than all before it, to a stored history and return the history.
 
-    Only open versions are read and rewritten; closed ones are added beside the earlier ones."""
-    open_versions = store.read_or_none(table, [OPEN])
-    versions = apply_extract(open_versions, extract, key, check_cols, run_time, check_time=False)
+    Only open versions are read and rewritten; closed ones are added beside the earlier ones.  A ``stored``
+    extract is cheap to read again, so only its repeated keys are shuffled to compare their rows."""
+    open_versions, records = store.read_or_none(table, [OPEN]), None
+    if stored:
+        alone, others = split_repeated(store, f"keys_{table}", extract.where(F.col(key).isNotNull()), [key])
+        records = alone.select(key, F.struct(*check_cols).alias("_x")).unionByName(one_row_per_key(others, key, check_cols))
+    versions = apply_extract(open_versions, extract, key, check_cols, run_time, check_time=False, records=records)
     # All versions written are open or close in one month.
     return store.write_parts(table, versions, version_part(), replace=[OPEN], rebalance=False)
 

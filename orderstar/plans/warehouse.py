@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
-from orderstar.operators.clean import clean
+from orderstar.operators.clean import clean, typed
 from orderstar.operators.history import extract_times, latest_change, record_extract
 from orderstar.operators.merge import upsert_table
-from orderstar.operators.ranking import conflicting_rows, without_conflicts
+from orderstar.operators.ranking import conflicting_rows, latest_orders, without_conflicts
+from orderstar.operators.repeats import distinct_rows, split_repeated
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
 from orderstar.sources.exports import is_csv, read_raw, read_table, table_path
@@ -199,7 +200,11 @@ class Warehouse:
 
     # -- step bodies ---------------------------------------------------------------
     def _clean(self, entity: str) -> None:
-        rows = clean(read_raw(self.spark, self.exports, entity), ENTITIES[entity])
+        raw, rules = read_raw(self.spark, self.exports, entity), ENTITIES[entity]
+        if is_csv(table_path(self.exports, RAW_TABLES[entity])):  # parse the text once
+            rows = clean(raw, rules)
+        else:
+            rows = distinct_rows(self.store, f"rows_{entity}", typed(raw, rules))
         if self.config.tolerate_conflicts and entity in CONFLICT_KEYS:
             rows = self._set_conflicts_aside(entity, rows, CONFLICT_KEYS[entity], self.load_id)
         self._write(f"processed_{entity}", rows)
@@ -216,7 +221,9 @@ class Warehouse:
 
     def _order_header(self) -> None:
         # Stored with the customer keys, so that the facts join one plain table and frequent orders can be split.
-        header = facts.order_header(self.processed("orders"))
+        orders = self.processed("orders")
+        alone, others = split_repeated(self.store, "orders", orders.where(F.col("order_id").isNotNull()), ["order_id"])
+        header = facts.header_columns(alone.unionByName(latest_orders(others)))
         self._write("order_header", facts.with_customer(header, self.table("dim_customers")))
 
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
@@ -235,7 +242,7 @@ class Warehouse:
             raise ValueError(f"the {entity} of {t} are older than the latest change in the history, {last}")
         if last != t:  # else the history was written, but the process stopped before the marker
             key, columns = dimensions.natural_key(ent), dimensions.check_columns(ent)
-            self._tables[name] = record_extract(self.store, name, extract, key, columns, t)
+            self._tables[name] = record_extract(self.store, name, extract, key, columns, t, stored=True)
         fs.write_text(self.spark, marker, content)
 
     def _snapshot_customers(self) -> None:
@@ -253,7 +260,8 @@ class Warehouse:
             extracts = self._write(f"landed_{table}", extracts)
         for t in extract_times(extracts, EXTRACT_TIME):
             one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
-            rows, rules = clean(one, dimensions.DIMENSION_ENTITIES[entity]), dimensions.DIMENSION_ENTITIES[entity]
+            rules = dimensions.DIMENSION_ENTITIES[entity]
+            rows = distinct_rows(self.store, f"extract_rows_{entity}", typed(one, rules))
             if self.config.tolerate_conflicts:
                 rows = self._set_conflicts_aside(entity, rows, rules.key, f"{t:%Y%m%dT%H%M%S%f}")
             else:
@@ -293,13 +301,14 @@ class Warehouse:
     def _fact(self, fact: str) -> None:
         # The candidate rows are computed once and stored, so the fact merge and the
         # rejects table read them instead of repeating the joins.
-        staged = self._write(f"candidates_{fact}", self.candidates(fact))
+        # A row's key in its source is its key in the fact.
+        staged = self._write(f"candidates_{fact}", self.candidates(fact).drop("source_key"))
         self._tables[f"fact_{fact}"] = upsert_table(
             self.store, f"fact_{fact}", facts.kept(staged, fact), facts.FACT_KEYS[fact], month_part(facts.PURCHASE_DATE, "none")
         )
 
     def _rejects(self) -> None:
-        parts = [facts.rejected(self.table(f"candidates_{f}")) for f in facts.FACT_KEYS]
+        parts = [facts.rejected(self.table(f"candidates_{f}").withColumn("source_key", F.col(key))) for f, key in facts.FACT_KEYS.items()]
         self._write("fact_rejects", parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
     def _quality(self) -> None:
