@@ -8,7 +8,7 @@ rows are not shuffled for it.  NULL keys in the source never match and are not i
 
 A stored table is kept in parts, such as months.  Its merge first finds the source rows that
 are new or differ from the stored ones, and then rewrites only the parts these rows enter or
-leave.
+leave.  Rows are shuffled with packed ids.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.keys import pack_ids, unpack_ids
 from orderstar.sources.store import TableStore
 
 
@@ -91,15 +92,16 @@ def upsert_table(
     target = store.read_or_none(table)
     if target is None:
         return store.write_parts(table, source, part, rebalance=rebalance)
-    row = F.struct(*[F.col(f"`{c}`") for c in target.columns])
-    old = target.select(row.alias("old"), part.alias("old_part"))
-    new = source.select(row.alias("new"), part.alias("new_part"))
+    columns = [F.col(f"`{c}`") for c in target.columns]
+    old = pack_ids(target.select(*columns, part.alias("old_part"))).select(F.struct(*columns).alias("old"), "old_part")
+    new = pack_ids(source.select(*columns, part.alias("new_part"))).select(F.struct(*columns).alias("new"), "new_part")
     same_key = [F.col(f"new.`{k}`") == F.col(f"old.`{k}`") for k in keys]
     changed = new.join(old, same_key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
-    changes = store.write(f"{table}_changes", changed.select("new", "new_part", "old_part"))
+    changes = store.write(f"{table}_changes", unpack_ids(changed.select("new.*", "new_part", "old_part")))
     # As many names as the table has parts.
     touched = {name for r in changes.select("new_part", "old_part").distinct().collect() for name in r if name is not None}
     if not touched:
         return target
-    merged = merge_by_key(store.read(table, touched), changes.select("new.*"), keys)
+    stored, rows = (pack_ids(df, but=keys) for df in (store.read(table, touched), changes.select(*columns)))
+    merged = unpack_ids(merge_by_key(stored, rows, keys))
     return store.write_parts(table, merged, part, replace=touched)

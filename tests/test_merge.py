@@ -57,6 +57,17 @@ def test_merge_rewrites_only_the_months_that_change(spark, tmp_path):
     assert not _files(store.read("t"), "2018-02")
 
 
+def test_merge_of_packed_ids_keeps_their_text(spark, tmp_path):
+    store, schema = TableStore(spark, str(tmp_path / "store")), "row_pk string, order_id string, v int"
+    a, b = "0123456789abcdef" * 2, "0123456789ABCDEF" * 2
+    load = lambda rows: upsert_table(store, "t", spark.createDataFrame(rows, schema), "row_pk")
+    load([(f"{a}-1", a, 1), (f"{b}-1", b, 1), ("é", None, 1)])
+    merged = load([(f"{a}-1", b, 1), (f"{b}-1", b, 1), ("", "x", 2), (None, a, 3)])
+    assert {tuple(r) for r in merged.collect()} == {(f"{a}-1", b, 1), (f"{b}-1", b, 1), ("é", None, 1), ("", "x", 2)}
+    changes = store.read("t_changes")
+    assert {tuple(r) for r in changes.select("row_pk", "order_id").collect()} == {(f"{a}-1", b), ("", "x")}
+
+
 def test_merge_of_empty_tables(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     nothing = spark.createDataFrame([], "k string, v int")
