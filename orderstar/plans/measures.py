@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.keys import pack_ids, unpack_ids
 from orderstar.functions.money import MONEY, money, money_sum, ratio
 from orderstar.operators.clean import CLEAN_ORDERS_SQL as _CLEAN_ORDERS_SQL
 from orderstar.operators.ranking import latest_orders
@@ -363,9 +364,10 @@ def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.da
 
     Lines are first reduced to one row per (person, purchase day), so the join with each
     person's first day and the per-person sums see at most one row per day of a person, however
-    many lines a heavy buyer has; the join and the final aggregation share one partitioning.
+    many lines a heavy buyer has; the join and the final aggregation share one partitioning.  Ids are
+    packed until then.
     """
-    p = with_person(lines, customers).where(
+    p = with_person(pack_ids(lines), pack_ids(customers)).where(
         F.col("customer_unique_id").isNotNull() & F.col("order_purchase_date").isNotNull()
     )
     days = p.groupBy("customer_unique_id", "order_purchase_date").agg(
@@ -381,7 +383,7 @@ def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.da
         F.sum("_rev").alias("_all"),
     )
     end = F.lit(as_of) if as_of is not None else F.lit(p.agg(F.max("order_purchase_date")).first()[0])
-    return a.select(
+    return unpack_ids(a).select(
         "customer_unique_id", _month("first_purchase_date").alias("cohort_month"), "first_purchase_date", "orders",
         _double(F.col("_r90")).alias("revenue_90d"), _double(F.col("_r365")).alias("revenue_365d"),
         _double(F.col("_all")).alias("revenue_total"),
