@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from orderstar.functions.keys import composite_key, pack_ids, unpack_ids
 from orderstar.functions.text import lower_text
 from orderstar.operators.ranking import first_per_key, latest_orders, review_ranking
+from orderstar.operators.repeats import split_repeated
 from orderstar.plans.calendar import CALENDAR_COLUMNS, attach_calendar
 from orderstar.plans.dimensions import current_versions
+from orderstar.sources.store import TableStore
 
 ITEM_FACT_COLUMNS = [
     "order_item_pk", "customer_fk", "product_fk", "seller_fk", "order_id", "order_item_id",
@@ -54,6 +56,14 @@ def order_header(orders: DataFrame) -> DataFrame:
     return header_columns(latest_orders(orders))
 
 
+def stored_header(store: TableStore, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order header with customer keys, stored as ``order_header``.  Only orders that may have several
+    rows are shuffled to find the latest one, so give a stored table."""
+    alone, others = split_repeated(store, "orders", orders.where(F.col("order_id").isNotNull()), ["order_id"])
+    header = header_columns(alone.unionByName(latest_orders(others)))
+    return store.write("order_header", with_customer(header, customers))
+
+
 def header_columns(latest: DataFrame) -> DataFrame:
     """The order header from one row per order id."""
     return latest.select(

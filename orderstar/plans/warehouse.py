@@ -30,8 +30,8 @@ from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLE
 from orderstar.operators.clean import clean, typed
 from orderstar.operators.history import extract_times, latest_change, record_extract
 from orderstar.operators.merge import upsert_table
-from orderstar.operators.ranking import conflicting_rows, latest_orders, without_conflicts
-from orderstar.operators.repeats import distinct_rows, split_repeated
+from orderstar.operators.ranking import conflicting_rows, without_conflicts
+from orderstar.operators.repeats import distinct_rows
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
 from orderstar.sources.exports import is_csv, read_raw, read_table, table_path
@@ -221,10 +221,7 @@ class Warehouse:
 
     def _order_header(self) -> None:
         # Stored with the customer keys, so that the facts join one plain table and frequent orders can be split.
-        orders = self.processed("orders")
-        alone, others = split_repeated(self.store, "orders", orders.where(F.col("order_id").isNotNull()), ["order_id"])
-        header = facts.header_columns(alone.unionByName(latest_orders(others)))
-        self._write("order_header", facts.with_customer(header, self.table("dim_customers")))
+        self._tables["order_header"] = facts.stored_header(self.store, self.processed("orders"), self.table("dim_customers"))
 
     def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
         rows, total = extract.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*extract.columns).cast("decimal(20,0)"))).first()

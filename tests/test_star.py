@@ -85,6 +85,14 @@ def test_a_stored_order_header_spares_the_facts_the_customer_join(spark, tmp_pat
     assert {r.source_key: r.reason for r in c.collect()} == {"o1-1": None, "o3-1": "no_customer", "o9-1": "no_order"}
 
 
+def test_stored_header_has_the_latest_row_of_each_order(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    header = facts.stored_header(store, _orders(spark), _dims(spark)[0])
+    assert {r.order_id: (r.order_status, r._cust_pk is not None) for r in header.collect()} == {
+        "o1": ("delivered", True), "o2": ("delivered", True), "o3": ("shipped", False)}
+    assert header.count() == 3 and store.read("order_header").count() == 3
+
+
 def test_review_tie_break_and_null_ids(spark):
     cust, _, _ = _dims(spark)
     orders = _orders(spark).union(spark.createDataFrame(
