@@ -6,9 +6,10 @@ the first reason that applies.  Kept rows (reason NULL) are merged into the stor
 key; the others form the rejects table.  Kept plus rejected rows equal the cleaned source.
 
 Joins: the stored order header is about as large as the facts and is shuffled on its key.  It
-already holds each order's current customer key, so that the facts don't repeat that join.  Product
-and seller dimensions are left to adaptive execution, which broadcasts them when their measured
-size is small and splits skewed seller partitions otherwise, and so is the calendar.  Lines meet
+already holds each order's current customer key, so that the facts don't repeat that join.  Up to a
+million sellers are sent to every executor, so that lines aren't shuffled to meet them.  Otherwise sellers,
+products and the calendar are left to adaptive execution, which broadcasts them when their measured
+size is small and splits skewed partitions otherwise.  Lines meet
 them before the order, while their rows are still narrow.  Ids are packed while rows are joined.
 """
 
@@ -45,6 +46,7 @@ REVIEW_FACT_COLUMNS = [
 FACT_KEYS = {"order_items": "order_item_pk", "order_payments": "payment_pk", "order_reviews": "review_pk"}
 FACT_COLUMNS = {"order_items": ITEM_FACT_COLUMNS, "order_payments": PAYMENT_FACT_COLUMNS, "order_reviews": REVIEW_FACT_COLUMNS}
 PURCHASE_DATE = "order_purchase_date"  # facts are stored by the month of this column
+MOST_SELLERS = 1_000_000  # sent to every executor (some 100 MB)
 REJECT_COLUMNS = ["fact", "source_key", "reason"]
 
 
@@ -115,7 +117,10 @@ def order_item_candidates(
     """Every cleaned line with its fact columns, a reject reason (NULL when kept) and the
     composite key text."""
     j = pack_ids(items).join(_current_keys(products, "product_id", "product_pk", "prod"), F.col("product_id") == F.col("_prod_key"), "left")
-    j = j.join(_current_keys(sellers, "seller_id", "seller_pk", "sell"), F.col("seller_id") == F.col("_sell_key"), "left")
+    sell = _current_keys(sellers, "seller_id", "seller_pk", "sell")
+    if sell.count() <= MOST_SELLERS:
+        sell = F.broadcast(sell)
+    j = j.join(sell, F.col("seller_id") == F.col("_sell_key"), "left")
     j = _with_order(j.drop("product_id", "_prod_key", "seller_id", "_sell_key"), header, customers)
     j = attach_calendar(j, dates, "order_purchase_date")
     reason = _reason(

@@ -85,6 +85,14 @@ def test_a_stored_order_header_spares_the_facts_the_customer_join(spark, tmp_pat
     assert {r.source_key: r.reason for r in c.collect()} == {"o1-1": None, "o3-1": "no_customer", "o9-1": "no_order"}
 
 
+def test_lines_are_not_shuffled_to_meet_few_sellers(spark):
+    cust, prod, sell = _dims(spark)
+    items = spark.createDataFrame([("o1", 1, "p1", "s1", D(2017, 4, 1), 10.0, 1.0)], ORDER_ITEMS.ddl)
+    c = facts.order_item_candidates(items, facts.order_header(_orders(spark)), cust, prod, sell, calendar.dim_dates(spark))
+    joins = [x for x in c._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x and "_sell_key" in x]
+    assert len(joins) == 1 and "strategy=broadcast" in joins[0]
+
+
 def test_stored_header_has_the_latest_row_of_each_order(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     header = facts.stored_header(store, _orders(spark), _dims(spark)[0])
