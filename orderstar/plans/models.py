@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.keys import pack_ids, unpack_ids
 from orderstar.functions.money import money_sum
 from orderstar.plans.measures import customer_rfm
 from orderstar.sources.store import TableStore
@@ -33,11 +34,11 @@ def _num(c: Column) -> Column:
 
 
 def order_features(lines: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per order with values known at purchase time."""
+    """One row per order, its id packed, with values known at purchase time."""
     p = products.select(F.col("product_pk").alias("product_fk"), "product_weight_g", "product_photos_qty")
     c = customers.select(F.col("customer_pk").alias("customer_fk"), "customer_state")
     s = sellers.select(F.col("seller_pk").alias("seller_fk"), "seller_state")
-    j = lines.join(p, "product_fk", "left").join(c, "customer_fk", "left").join(s, "seller_fk", "left")
+    j = pack_ids(lines).join(pack_ids(p), "product_fk", "left").join(pack_ids(c), "customer_fk", "left").join(pack_ids(s), "seller_fk", "left")
     same_state = F.when(F.col("seller_state") == F.col("customer_state"), 1).otherwise(0)
     return j.groupBy("order_id").agg(
         F.max("order_purchase_date").alias("order_purchase_date"),
@@ -79,26 +80,28 @@ def predict_delivery_days(
     products: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
-    model_path: str,
+    store: TableStore,
     split: dt.date = SPLIT_DATE,
 ) -> DataFrame:
     """Predicted days from purchase to delivery for orders purchased on or after ``split``,
-    learned from delivered orders purchased before it; the fitted model is saved."""
+    learned from delivered orders purchased before it.
+
+    The features are stored, because fitting and scoring read them several times, and so is the model."""
     o = order_features(lines, products, customers, sellers).where(
         F.col("order_purchase_date").isNotNull() & F.col("delivered_customer_date").isNotNull()
     )
     feats = _purchase_features(o)
-    rows = o.select(
+    rows = store.write("features", unpack_ids(o).select(
         "order_id", "order_purchase_date",
         F.datediff("delivered_customer_date", "order_purchase_date").cast("double").alias("label"), *feats,
-    )
+    ))
     names = [c for c in rows.columns if c.startswith("f_")]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, lossType="absolute", seed=7),
     ])
     model = pipe.fit(rows.where(F.col("order_purchase_date") < F.lit(split)))
-    model.write().save(model_path)
+    model.write().save(store.path("model"))
     scored = model.transform(rows.where(F.col("order_purchase_date") >= F.lit(split)))
     return scored.select("order_id", F.col("prediction").cast("double").alias("predicted_days"))
 
@@ -109,18 +112,18 @@ def predict_low_review(
     products: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
-    model_path: str,
+    store: TableStore,
     split: dt.date = SPLIT_DATE,
 ) -> DataFrame:
     """Probability that a review scores 1 or 2, from order and delivery facts only (never
     the review's own text, score or answer).  Trained on orders purchased before ``split``;
-    returns review_pk and p_low for reviews of later orders."""
+    returns review_pk and p_low for reviews of later orders.  The model is stored."""
     o = order_features(lines, products, customers, sellers)
     r = reviews.where(F.col("review_score").isNotNull() & F.col("order_purchase_date").isNotNull()).select(
         "review_pk", "order_id", F.col("order_purchase_date").alias("_purchase"),
         F.col("order_status").alias("_status"), "review_score",
     )
-    j = r.join(o.drop("order_purchase_date", "order_status"), "order_id", "left").withColumnRenamed(
+    j = pack_ids(r).join(o.drop("order_purchase_date", "order_status"), "order_id", "left").withColumnRenamed(
         "_purchase", "order_purchase_date"
     )
     delivered = F.col("delivered_customer_date")
@@ -136,7 +139,7 @@ def predict_low_review(
         _num(F.datediff("delivered_carrier_date", "order_purchase_date")).alias("f_carrier_days"),
         F.when(F.col("n_lines").isNull(), 1.0).otherwise(0.0).alias("f_no_lines"),
     ]
-    rows = j.select(
+    rows = unpack_ids(j).select(
         "review_pk", "order_purchase_date",
         F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0).alias("label"), *feats,
     )
@@ -146,7 +149,7 @@ def predict_low_review(
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7),
     ])
     model = pipe.fit(rows.where(F.col("order_purchase_date") < F.lit(split)))
-    model.write().save(model_path)
+    model.write().save(store.path("model"))
     scored = model.transform(rows.where(F.col("order_purchase_date") >= F.lit(split)))
     return scored.select("review_pk", vector_to_array("probability")[1].cast("double").alias("p_low"))
 
