@@ -117,7 +117,7 @@ def predict_low_review(
 ) -> DataFrame:
     """Probability that a review scores 1 or 2, from order and delivery facts only (never
     the review's own text, score or answer).  Trained on orders purchased before ``split``;
-    returns review_pk and p_low for reviews of later orders.  The model is stored."""
+    returns review_pk and p_low for reviews of later orders.  Features and model are stored."""
     o = order_features(lines, products, customers, sellers)
     r = reviews.where(F.col("review_score").isNotNull() & F.col("order_purchase_date").isNotNull()).select(
         "review_pk", "order_id", F.col("order_purchase_date").alias("_purchase"),
@@ -139,10 +139,10 @@ def predict_low_review(
         _num(F.datediff("delivered_carrier_date", "order_purchase_date")).alias("f_carrier_days"),
         F.when(F.col("n_lines").isNull(), 1.0).otherwise(0.0).alias("f_no_lines"),
     ]
-    rows = unpack_ids(j).select(
+    rows = store.write("features", unpack_ids(j).select(
         "review_pk", "order_purchase_date",
         F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0).alias("label"), *feats,
-    )
+    ))
     names = [c for c in rows.columns if c.startswith("f_")]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
