@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.keys import packed_text, unpacked_text
-from orderstar.operators.repeats import split_repeated
+from orderstar.operators.repeats import split_by_hashes
 from orderstar.sources.store import TableStore, month_part
 
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
@@ -118,15 +118,15 @@ def apply_extract(
 
 def record_extract(
     store: TableStore, table: str, extract: DataFrame, key: str, check_cols: Sequence[str], run_time: dt.datetime,
-    stored: bool = False,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Apply an extract, later than all before it, to a stored history and return the history.
 
-    Only open versions are read and rewritten; closed ones are added beside the earlier ones.  A ``stored``
-    extract is cheap to read again, so only its repeated keys are shuffled to compare their rows."""
+    Only open versions are read and rewritten; closed ones are added beside the earlier ones.  With the
+    ``repeated`` hashes of its keys, only rows of these keys are shuffled to be compared; store the extract then."""
     open_versions, records = store.read_or_none(table, [OPEN]), None
-    if stored:
-        alone, others = split_repeated(store, f"keys_{table}", extract.where(F.col(key).isNotNull()), [key])
+    if repeated is not None:
+        alone, others = split_by_hashes(repeated, extract.where(F.col(key).isNotNull()), [key])
         records = alone.select(key, F.struct(*check_cols).alias("_x")).unionByName(one_row_per_key(others, key, check_cols))
     versions = apply_extract(open_versions, extract, key, check_cols, run_time, check_time=False, records=records)
     # All versions written are open or close in one month.

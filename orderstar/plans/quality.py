@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
 from orderstar.functions.keys import composite_key, pack_ids, packed_text, unpack_ids
 from orderstar.operators.clean import clean
+from orderstar.operators.repeats import split_by_hashes
 from orderstar.sources.exports import read_raw, read_table
 
 # Links of the order model: (child entity, child column, parent entity, parent column).
@@ -29,6 +30,8 @@ RELATIONSHIPS = [
     ("products", "product_category_name", "product_category_name_translation", "product_category_name"),
 ]
 
+MOST_PARENTS = 1_000_000  # sent to every executor (some 50 MB)
+
 ALL_RAW_TABLES = [*RAW_TABLES.values(), *EXTRACT_TABLES.values()]
 
 
@@ -47,11 +50,16 @@ def raw_tables(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, raw_folder, t) for t in ALL_RAW_TABLES}
 
 
-def check_unique_keys(processed: Callable[[str], DataFrame]) -> DataFrame:
-    """Key values held by more than one cleaned row, per entity (NULL key parts ignored)."""
+def check_unique_keys(processed: Callable[[str], DataFrame], repeated: Callable[[str], DataFrame | None] = lambda entity: None) -> DataFrame:
+    """Key values held by more than one cleaned row, per entity (NULL key parts ignored).
+
+    ``repeated`` gives the hashes of the keys that may be repeated, if they were counted before; the
+    other keys are then not shuffled."""
     parts = []
     for name, entity in ENTITIES.items():
-        df = processed(name)
+        df, hashes = processed(name), repeated(name)
+        if hashes is not None:
+            df = split_by_hashes(hashes, df, entity.key)[1]
         keys = [F.col(k) for k in entity.key]
         cond = None
         for k in keys:
@@ -91,10 +99,14 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_relationships(processed: Callable[[str], DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row, per link (exact text match)."""
+    """Child rows whose non-NULL key has no parent row, per link (exact text match).
+
+    Up to a million parents are sent to every executor, so that their child rows aren't shuffled."""
     parts = []
     for child, ccol, parent, pcol in RELATIONSHIPS:
         keys = processed(parent).select(packed_text(F.col(pcol)).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        if processed(parent).count() <= MOST_PARENTS:
+            keys = F.broadcast(keys)
         orphans = (
             processed(child)
             .select(packed_text(F.col(ccol)).alias("_k"))
@@ -225,12 +237,13 @@ def quality_report(
     spark: SparkSession,
     raw_folder: str,
     processed: Callable[[str], DataFrame] | None = None,
+    repeated: Callable[[str], DataFrame | None] = lambda entity: None,
 ) -> DataFrame:
     """One row per check and subject: check_name, subject, violations, passed."""
     processed = processed or cleaned_tables(spark, raw_folder)
     raws = raw_tables(spark, raw_folder)
     unique = (
-        check_unique_keys(processed)
+        check_unique_keys(processed, repeated)
         .groupBy("entity")
         .agg(F.count(F.lit(1)).alias("v"))
     )

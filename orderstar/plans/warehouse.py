@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, EXTRACT_TIME, RAW_TABLES
-from orderstar.operators.clean import clean, typed
+from orderstar.operators.clean import typed
 from orderstar.operators.history import extract_times, latest_change, record_extract
-from orderstar.operators.merge import upsert_table
+from orderstar.operators.merge import keyed_rows, upsert_table
 from orderstar.operators.ranking import conflicting_rows, without_conflicts
-from orderstar.operators.repeats import distinct_rows
+from orderstar.operators.repeats import distinct_rows, split_by_hashes
 from orderstar.plans import calendar, dimensions, facts
 from orderstar.sources import fs
 from orderstar.sources.exports import is_csv, read_raw, read_table, table_path
@@ -53,6 +53,9 @@ CONFLICT_KEYS = {
     "order_payments": ["order_id", "payment_sequential"],
 }
 
+# Candidate rows of a fact are stored by month, as the fact is, and those kept out of it here.
+REJECTED = "rejected"
+
 # Steps without needs run side by side at the start of a build.
 SIDE_BY_SIDE = 4
 
@@ -201,29 +204,36 @@ class Warehouse:
     # -- step bodies ---------------------------------------------------------------
     def _clean(self, entity: str) -> None:
         raw, rules = read_raw(self.spark, self.exports, entity), ENTITIES[entity]
+        rows = typed(raw, rules)
         if is_csv(table_path(self.exports, RAW_TABLES[entity])):  # parse the text once
-            rows = clean(raw, rules)
-        else:
-            rows = distinct_rows(self.store, f"rows_{entity}", typed(raw, rules))
+            rows = self.store.write(f"typed_{entity}", rows)
+        rows = distinct_rows(self.store, f"keys_{entity}", rows, rules.key)
         if self.config.tolerate_conflicts and entity in CONFLICT_KEYS:
-            rows = self._set_conflicts_aside(entity, rows, CONFLICT_KEYS[entity], self.load_id)
+            rows = self._set_conflicts_aside(entity, rows, CONFLICT_KEYS[entity], self.load_id, self.repeated_keys(entity))
         self._write(f"processed_{entity}", rows)
 
-    def _set_conflicts_aside(self, entity: str, rows: DataFrame, key: Sequence[str], delivery: str) -> DataFrame:
+    def repeated_keys(self, entity: str) -> DataFrame | None:
+        """Hashes of the keys that several rows of the cleaned export may hold."""
+        return self.store.read_or_none(f"repeated_keys_{entity}")
+
+    def _set_conflicts_aside(self, entity: str, rows: DataFrame, key: Sequence[str], delivery: str, repeated: DataFrame) -> DataFrame:
         """One row per key; the others go to ``set_aside_<entity>``, under the name of the delivery."""
-        every = self.store.write(f"cleaned_{entity}", rows)
-        kept = self.store.write(f"unique_{entity}", without_conflicts(every, key))
-        others = conflicting_rows(every, kept, key).select(
-            F.lit(entity).alias("source"), F.concat_ws("-", *key).alias("source_key"), F.struct(*every.columns).alias("record")
+        alone, others = split_by_hashes(repeated, rows, key)
+        others = self.store.write(f"cleaned_{entity}", others)
+        kept = self.store.write(f"unique_{entity}", without_conflicts(others, key))
+        aside = conflicting_rows(others, kept, key).select(
+            F.lit(entity).alias("source"), F.concat_ws("-", *key).alias("source_key"), F.struct(*others.columns).alias("record")
         )
-        self.store.write_parts(f"set_aside_{entity}", others, F.lit(delivery), replace=[delivery])
-        return kept
+        self.store.write_parts(f"set_aside_{entity}", aside, F.lit(delivery), replace=[delivery])
+        return alone.unionByName(kept)
 
     def _order_header(self) -> None:
         # Stored with the customer keys, so that the facts join one plain table and frequent orders can be split.
-        self._tables["order_header"] = facts.stored_header(self.store, self.processed("orders"), self.table("dim_customers"))
+        self._tables["order_header"] = facts.stored_header(
+            self.store, self.processed("orders"), self.table("dim_customers"), self.repeated_keys("orders")
+        )
 
-    def _apply(self, entity: str, extract: DataFrame, t: dt.datetime) -> None:
+    def _apply(self, entity: str, extract: DataFrame, t: dt.datetime, repeated: DataFrame | None) -> None:
         rows, total = extract.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*extract.columns).cast("decimal(20,0)"))).first()
         content = f"rows {rows} {total}"
         marker = f"{self.root}/_snapshots/{entity}/{t:%Y%m%dT%H%M%S%f}.done"
@@ -239,7 +249,7 @@ class Warehouse:
             raise ValueError(f"the {entity} of {t} are older than the latest change in the history, {last}")
         if last != t:  # else the history was written, but the process stopped before the marker
             key, columns = dimensions.natural_key(ent), dimensions.check_columns(ent)
-            self._tables[name] = record_extract(self.store, name, extract, key, columns, t, stored=True)
+            self._tables[name] = record_extract(self.store, name, extract, key, columns, t, repeated=repeated)
         fs.write_text(self.spark, marker, content)
 
     def _snapshot_customers(self) -> None:
@@ -248,7 +258,7 @@ class Warehouse:
         if t is None:
             first = self.store.read_or_none("history_customers") is None
             t = CUSTOMER_SNAPSHOT_TIME if first else fs.last_modified(self.spark, export)
-        self._apply("customers", self.processed("customers"), t)
+        self._apply("customers", self.processed("customers"), t, self.repeated_keys("customers"))
 
     def _snapshot_extracts(self, entity: str) -> None:
         table = EXTRACT_TABLES[entity]
@@ -258,12 +268,12 @@ class Warehouse:
         for t in extract_times(extracts, EXTRACT_TIME):
             one = extracts.where(F.col(EXTRACT_TIME) == F.lit(t).cast("timestamp_ntz"))
             rules = dimensions.DIMENSION_ENTITIES[entity]
-            rows = distinct_rows(self.store, f"extract_rows_{entity}", typed(one, rules))
+            rows = distinct_rows(self.store, f"extract_keys_{entity}", typed(one, rules), rules.key)
+            repeated = self.store.read(f"repeated_extract_keys_{entity}")
             if self.config.tolerate_conflicts:
-                rows = self._set_conflicts_aside(entity, rows, rules.key, f"{t:%Y%m%dT%H%M%S%f}")
-            else:
-                rows = self.store.write(f"cleaned_extract_{entity}", rows)  # read twice
-            self._apply(entity, rows, t)
+                rows = self._set_conflicts_aside(entity, rows, rules.key, f"{t:%Y%m%dT%H%M%S%f}", repeated)
+            rows = self.store.write(f"cleaned_extract_{entity}", rows)  # read twice
+            self._apply(entity, rows, t, repeated)
 
     def _dimension(self, entity: str) -> None:
         name = f"dim_{entity}"
@@ -290,8 +300,8 @@ class Warehouse:
         if fact == "order_payments":
             return facts.order_payment_candidates(source, header, customers, dates)
         joined = self.store.write("reviews_with_orders", facts.reviews_with_orders(source, header, customers))
-        repeated = self.store.write("repeated_reviews", facts.repeated_review_ids(joined))
-        contested = joined.join(repeated, "review_id", "left_semi")
+        repeated = self.repeated_keys(fact)
+        contested = joined if repeated is None else split_by_hashes(repeated, joined, ["review_id"])[1]
         winners = self.store.write("winning_reviews", facts.winning_reviews(contested, source.columns))
         return facts.order_review_candidates(joined, winners, dates)
 
@@ -299,10 +309,17 @@ class Warehouse:
         # The candidate rows are computed once and stored, so the fact merge and the
         # rejects table read them instead of repeating the joins.
         # A row's key in its source is its key in the fact.
-        staged = self._write(f"candidates_{fact}", self.candidates(fact).drop("source_key"))
-        self._tables[f"fact_{fact}"] = upsert_table(
-            self.store, f"fact_{fact}", facts.kept(staged, fact), facts.FACT_KEYS[fact], month_part(facts.PURCHASE_DATE, "none")
-        )
+        name, staged_name, key = f"fact_{fact}", f"candidates_{fact}", facts.FACT_KEYS[fact]
+        month = month_part(facts.PURCHASE_DATE, "none")
+        part = F.when(F.col("reason").isNull(), month).otherwise(REJECTED)
+        staged = self.store.write_parts(staged_name, self.candidates(fact).drop("source_key"), part, replace=None, rebalance=False)
+        self._tables[staged_name] = staged
+        kept = facts.kept(staged, fact)
+        if self.store.exists(name):
+            self._tables[name] = upsert_table(self.store, name, kept, key, month)
+        else:  # the first load's fact is made of the files just written
+            keyed_rows(kept, [key])
+            self._tables[name] = self.store.share_parts(name, staged_name, kept.columns, but=[REJECTED])
 
     def _rejects(self) -> None:
         parts = [facts.rejected(self.table(f"candidates_{f}").withColumn("source_key", F.col(key))) for f, key in facts.FACT_KEYS.items()]
@@ -311,6 +328,6 @@ class Warehouse:
     def _quality(self) -> None:
         from orderstar.plans import quality
 
-        report = quality.quality_report(self.spark, self.exports, processed=self.processed)
+        report = quality.quality_report(self.spark, self.exports, self.processed, self.repeated_keys)
         run_time = F.lit(dt.datetime.now()).cast("timestamp_ntz")
         self._write("quality_report", report.withColumn("run_time", run_time))

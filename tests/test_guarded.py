@@ -56,7 +56,9 @@ def test_tolerant_build(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
     rows = jobs.conflict_tolerant_build(spark, folder)
     assert rows.count() == rows.select("fact", "fact_pk").distinct().count() > 0
-    aside = TableStore(spark, jobs.folder_root(spark, "tolerant_warehouse", folder)).read("set_aside_customers")
+    store = TableStore(spark, jobs.folder_root(spark, "tolerant_warehouse", folder))
+    aside = store.read("set_aside_customers")
     customers = jobs.warehouse_for(spark, folder).processed("customers").where("customer_id is not null")
     assert aside.count() == customers.count() - customers.select("customer_id").distinct().count() > 0
     assert aside.where(F.col("record.customer_id") != F.col("source_key")).isEmpty()
+    assert store.read("cleaned_customers").count() < customers.count()  # only rows that may conflict are compared

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.entities import ENTITIES, EXTRACT_TABLES, RAW_TABLES
 from orderstar.operators.clean import clean
-from orderstar.plans import facts, jobs
+from orderstar.plans import facts, jobs, quality
 from orderstar.plans.warehouse import STORED_TABLES, BuildStepError, Warehouse, WarehouseConfig
 from orderstar.sources.exports import read_raw
 
@@ -46,6 +46,19 @@ def test_fact_keys_unique_and_dimension_keys_resolve(built):
     assert items.columns == facts.ITEM_FACT_COLUMNS
 
 
+def test_fact_rows_of_a_first_load_are_written_once(built):
+    wh, _ = built
+    for fact in facts.FACT_KEYS:
+        written = set(wh.table(f"fact_{fact}").inputFiles())
+        assert written and written <= set(wh.table(f"candidates_{fact}").inputFiles())
+
+
+def test_keys_counted_while_cleaning_find_all_repeated_keys(built):
+    wh, _ = built
+    known, every = quality.check_unique_keys(wh.processed, wh.repeated_keys), quality.check_unique_keys(wh.processed)
+    assert sorted(known.collect()) == sorted(every.collect())
+
+
 def test_history_laws_on_products(built):
     wh, _ = built
     h = wh.history("products")
