@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderstar.operators import merge
 from orderstar.operators.history import record_extract
 from orderstar.operators.merge import keyed_rows, merge_by_key, upsert_table
 from orderstar.sources.store import TableStore, month_part
@@ -101,3 +102,15 @@ def test_creating_a_table_checks_keys_and_shuffles_rows_only_once(spark, tmp_pat
     planned = keyed_rows(rows, ["k"])
     assert "Exchange" not in planned._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in upsert_table(store, "t", rows, "k").collect()] == [("a", 1)]
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_merge_finds_small_changes_in_any_number(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(merge, "MOST_CHANGES", most)
+    store, t = TableStore(spark, str(tmp_path / "store")), dt.datetime(2019, 1, 1)
+    load = lambda *rows: upsert_table(store, "t", spark.createDataFrame(rows, "v string, row_pk string, t timestamp_ntz"), "row_pk")
+    load(("", "a", t), (None, "b", t), ("x", "c", t), ("y", "d", t))
+    later = t + dt.timedelta(microseconds=1)
+    merged = load((None, "a", t), ("", "b", t), ("x", "c", later), ("y", "d", t))
+    assert {tuple(r) for r in merged.collect()} == {(None, "a", t), ("", "b", t), ("x", "c", later), ("y", "d", t)}
+    assert {r.row_pk for r in store.read("t_changes").collect()} == {"a", "b", "c"}
