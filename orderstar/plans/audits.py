@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.keys import pack_ids, unpack_ids
 from orderstar.functions.money import money_sum, ratio
 from orderstar.operators.history import VALID_FROM, VALID_TO
 from orderstar.plans.dimensions import category_labels, label_column
@@ -128,6 +129,7 @@ def restated_revenue(lines: DataFrame, products: DataFrame, history: DataFrame,
 
 def fact_amounts(items: DataFrame, payments: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The money of every line and payment, with the person, places and category it is booked on."""
+    items, payments, customers, products, sellers = map(pack_ids, (items, payments, customers, products, sellers))
     buyer = customers.select(F.col("customer_pk").alias("customer_fk"), "customer_unique_id", "customer_city")
     product = products.select(F.col("product_pk").alias("product_fk"), "product_category_name")
     seller = sellers.select(F.col("seller_pk").alias("seller_fk"), "seller_city")
@@ -136,7 +138,7 @@ def fact_amounts(items: DataFrame, payments: DataFrame, customers: DataFrame, pr
     )
     paid = payments.select(F.lit("order_payments").alias("fact"), F.col("payment_pk").alias("fact_pk"), F.col("payment_value").alias("amount"), "customer_fk")
     every = sold.unionByName(paid, allowMissingColumns=True).join(buyer, "customer_fk", "left")
-    return every.select("fact", "fact_pk", "amount", "customer_unique_id", "customer_city", "product_category_name", "seller_city")
+    return unpack_ids(every).select("fact", "fact_pk", "amount", "customer_unique_id", "customer_city", "product_category_name", "seller_city")
 
 
 def reconcile(candidates: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
