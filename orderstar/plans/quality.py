@@ -194,7 +194,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct values of every column of every table.
 
     Each value is counted once per column before columns are summed up, so a table is read
-    once and frequent values shrink before they are shuffled."""
+    once and frequent values shrink before they are shuffled.  Ids are shuffled as bytes."""
     parts = []
     for name, df in tables.items():
         named = []
@@ -202,9 +202,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             value = F.col(f"`{f.name}`")
             if isinstance(f.dataType, T.DoubleType):
                 value = value + F.lit(0.0)  # -0.0 equals 0.0
-            named.append(F.struct(F.lit(f.name).alias("column_name"), value.cast("string").alias("value")))
+            named.append(F.struct(F.lit(f.name).alias("column_name"), packed_text(value.cast("string")).alias("value")))
         cells = df.select(F.explode(F.array(*named)).alias("cell"))
-        no_rows = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, rows long")
+        no_rows = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value binary, rows long")
         values = cells.select("cell.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(values.unionByName(no_rows).select(F.lit(name).alias("table_name"), "*"))
     return _union(parts).groupBy("table_name", "column_name").agg(
