@@ -240,7 +240,7 @@ def delivery_percentiles(lines: DataFrame) -> DataFrame:
 
 def approx_delivery_percentiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile per month (rank error at most 1/accuracy)."""
-    o = order_outcomes(lines).where("delivered")
+    o = order_outcomes(pack_ids(lines)).where("delivered")
     q = F.percentile_approx("delivery_days", [0.5, 0.9], accuracy)
     a = o.groupBy(_month("order_purchase_date").alias("purchase_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"), q.alias("_q")
@@ -282,8 +282,9 @@ def category_monthly_rank(lines: DataFrame, products: DataFrame, translation: Da
 
 
 def review_score_by_category(lines: DataFrame, reviews: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    order_labels = with_label(lines, products, translation).select("order_id", "label").distinct()
-    r = reviews.where(F.col("review_score").isNotNull()).select("review_pk", "order_id", "review_score")
+    sold = pack_ids(lines.select("order_id", "product_fk"))
+    order_labels = with_label(sold, pack_ids(products), translation).select("order_id", "label").distinct()
+    r = pack_ids(reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score"))
     j = r.join(order_labels, "order_id")
     a = j.groupBy("label").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
